@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clickforge.functions.recode import range_code, range_flag
+from clickforge.functions.recode import cyclic_range_code, range_flag
 
 _DATE_TEXT = r"\A(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01]) ([01][0-9]|2[0-3]):[0-5][0-9]\z"
 
@@ -27,6 +27,11 @@ def calendar_date(text: Column) -> Column:
     return F.substring(valid_date_text(text), 1, 5)
 
 
+def minute_stamp(text: Column) -> Column:
+    """A valid date text as the number ``MMDDHHMM``, which sorts in time order."""
+    return F.translate(valid_date_text(text), "- :", "").cast("int")
+
+
 def hour_position_flags(minute: Column) -> dict[str, Column]:
     """0/1 flags for the start, middle and end of the hour."""
     return {name: range_flag(minute, *bounds) for name, bounds in HOUR_POSITIONS.items()}
@@ -34,12 +39,12 @@ def hour_position_flags(minute: Column) -> dict[str, Column]:
 
 def daypart_of_seven(hour: Column) -> Column:
     """Daypart 0 to 6."""
-    return range_code(hour, SEVEN_DAYPARTS)
+    return cyclic_range_code(hour, SEVEN_DAYPARTS, cycle=24)
 
 
 def daypart_of_four(hour: Column) -> Column:
     """Daypart 1 to 4."""
-    return range_code(hour, FOUR_DAYPARTS, first_code=1)
+    return cyclic_range_code(hour, FOUR_DAYPARTS, cycle=24, first_code=1)
 
 
 def hour_index(day: Column, hour: Column, origin_day: int) -> Column:
@@ -71,7 +76,3 @@ class TimeParts:
     def day_of_year(self) -> Column:
         """The day's number in a common year, which runs on across the ends of months."""
         return F.dayofyear(F.make_date(F.lit(2001), self.month, F.lit(1))) + self.day - 1
-
-    def minute_of_year(self) -> Column:
-        """A number that orders times within a year, to the minute."""
-        return ((self.month * 32 + self.day) * 24 + self.hour) * 60 + self.minute

@@ -38,7 +38,8 @@ class Key:
         """SQL for the key's value as text."""
         if not self.members:
             return f"CAST({quoted(self.name)} AS STRING)"
-        parts = (f"coalesce(CAST({quoted(name)} AS STRING), '{NULL_TEXT}')" for name in self.members)
+        members = map(quoted, self.members)
+        parts = (f"coalesce(CAST({name} AS STRING), '{NULL_TEXT}')" for name in members)
         return f"concat_ws({text_literal(self.separator)}, {', '.join(parts)})"
 
 

@@ -6,31 +6,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _first_match(cases: Sequence[tuple[Column, int]]) -> Column:
-    (condition, code), *others = cases
-    result = F.when(condition, code)
-    for condition, code in others:
-        result = result.when(condition, code)
-    return result
-
-
 def recode(value: Column, codes: Mapping[object, int], default: int) -> Column:
     """The code of ``value``, compared exactly; ``default`` for anything else, null included."""
-    return _first_match([(value == known, code) for known, code in codes.items()]).otherwise(default)
-
-
-def in_range(value: Column, low: int, high: int) -> Column:
-    """Whether ``value`` lies in the closed range. With ``low > high`` the range wraps around."""
-    return value.between(low, high) if low <= high else (value >= low) | (value <= high)
+    table = F.map_from_arrays(F.lit(list(codes)), F.lit(list(codes.values())))
+    return F.coalesce(F.try_element_at(table, value), F.lit(default))
 
 
 def range_flag(value: Column, low: int, high: int) -> Column:
     """1 inside the closed range, 0 outside and null for null."""
-    return in_range(value, low, high).cast("int")
+    return value.between(low, high).cast("int")
+
 
+def cyclic_range_code(
+    value: Column, ranges: Sequence[tuple[int, int]], cycle: int, first_code: int = 0
+) -> Column:
+    """The number of the closed range that holds ``value``, or null if none does.
 
-def range_code(value: Column, ranges: Sequence[tuple[int, int]], first_code: int = 0) -> Column:
-    """The number of the first range that holds ``value``, or null if none does."""
-    return _first_match(
-        [(in_range(value, *bounds), code) for code, bounds in enumerate(ranges, first_code)]
-    )
+    Values run from 0 to ``cycle - 1``, like hours, and a range may wrap around the end.
+    """
+    codes: list[int | None] = [None] * cycle
+    for code, (low, high) in enumerate(ranges, first_code):
+        for step in range((high - low) % cycle + 1):
+            codes[(low + step) % cycle] = code
+    return F.get(F.lit(codes), value)

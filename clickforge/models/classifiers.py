@@ -1,4 +1,4 @@
-"""Other learners for cross-validation: any MLlib classifier, and logistic regression on categories."""
+"""Other learners: any MLlib classifier, and logistic regression on categories."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickforge.functions.sql import quoted
-from clickforge.models.matrix import FEATURES, PROBABILITY
+from clickforge.models.matrix import FEATURES, PROBABILITY, training_partitions
 from clickforge.models.store import ModelStore
 from clickforge.runtime import checkpointed
 
@@ -81,7 +81,7 @@ class IndicatorRegression:
     def fit(self, rows: DataFrame, validation: DataFrame | None = None) -> ClassifierModel:
         """Fit on ``rows``; ``validation`` is not used.
 
-        Equal rows are merged into one weighted row, so iterations do not slow down as the log grows.
+        Equal rows are merged into one weighted row, so iterations stay quick as the log grows.
         """
         patterns = checkpointed(rows.groupBy(INDICATORS, self.label).count())
         size = patterns.agg(F.sum("count")).collect()[0][0]
@@ -99,7 +99,8 @@ class IndicatorRegression:
             maxIter=self.most_iterations,
             tol=self.tolerance,
         )
-        stages = Pipeline(stages=[encoder, regression]).fit(patterns)
+        compact = patterns.repartition(training_partitions(patterns))
+        stages = Pipeline(stages=[encoder, regression]).fit(compact)
         iterations = stages.stages[-1].summary.totalIterations
         report = {"iterations": iterations, "converged": iterations < self.most_iterations}
         return ClassifierModel(stages, report)

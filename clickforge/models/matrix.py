@@ -34,17 +34,21 @@ def assembled(rows: DataFrame, features: Sequence[str], kept: Sequence[str]) ->
     return rows.select(*kept, array_to_vector(feature_array(features, MISSING)).alias(FEATURES))
 
 
+def training_partitions(rows: DataFrame) -> int:
+    """How many tasks to train with: few, as each sends a full set of statistics on every pass."""
+    spark = rows.sparkSession
+    most = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return min(rows.count() // _ROWS_PER_PARTITION + 2, most)
+
+
 @contextlib.contextmanager
 def cached_for_training(rows: DataFrame) -> Iterator[DataFrame]:
     """``rows`` in even partitions and a fixed order, cached while the block runs.
 
-    The order makes seeded row sampling repeatable. Partitions are kept few because each one sends
-    a full set of histograms for every tree level.
+    The order makes seeded row sampling repeatable.
     """
-    spark = rows.sparkSession
-    most = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    partitions = min(rows.count() // _ROWS_PER_PARTITION + 2, most)
-    cached = rows.repartition(partitions, ROW_ID).sortWithinPartitions(ROW_ID).persist()
+    spread = rows.repartition(training_partitions(rows), ROW_ID)
+    cached = spread.sortWithinPartitions(ROW_ID).persist()
     try:
         yield cached
     finally:

@@ -7,10 +7,10 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clickforge.functions.keys import Keys
 from clickforge.operators.lookups import Lookup, attach
+from clickforge.operators.rows import not_null
 from clickforge.operators.tally import Features, key_lookups, with_key_features
 
 ROW_COUNT = "row_count"
@@ -34,7 +34,7 @@ def aggregate_lookup(
     if unknown := {method for _, method in statistics.values()} - set(METHODS):
         raise ValueError(f"Unknown methods {sorted(unknown)}; choose from {sorted(METHODS)}.")
     values = [METHODS[method](column).alias(name) for name, (column, method) in statistics.items()]
-    return Lookup(rows.dropna(subset=list(on)).groupBy(*on).agg(*values), on)
+    return Lookup(not_null(rows, *on).groupBy(*on).agg(*values), on)
 
 
 def aggregate_join(
@@ -54,8 +54,8 @@ def aggregate_join(
 
 
 def most_frequent(rows: DataFrame, entity: str, column: str) -> DataFrame:
-    """Per entity, its most frequent non-null value, the smallest on a tie, and that value's rows."""
-    counts = rows.dropna(subset=[entity, column]).groupBy(entity, column).count()
+    """Per entity, its most frequent non-null value, the smallest on a tie, with its row count."""
+    counts = not_null(rows, entity, column).groupBy(entity, column).count()
     best = F.min(F.struct((-F.col("count")).alias("rank"), F.col(column).alias("value")))
     return counts.groupBy(entity).agg(best["value"].alias(column), (-best["rank"]).alias(ROW_COUNT))
 
@@ -70,16 +70,16 @@ def count_features() -> Features:
     return {"{key}_count": F.col(ROW_COUNT)}
 
 
-def moment_sums(rows: DataFrame, measures: Sequence[str]) -> dict[str, Column]:
+def moment_sums(measures: Sequence[str]) -> dict[str, Column]:
     """What a tally must add up for :func:`moment_features`.
 
-    Integers are summed as decimals, which makes their variance exact up to its last division.
+    These sums are exact for codes and other small whole numbers. A measure whose spread is minute
+    against its size, such as a timestamp, should be centred first or go through ``aggregate_join``.
     """
     sums = {}
     for measure in measures:
-        is_integer = isinstance(rows.schema[measure].dataType, T.IntegralType)
-        value = F.col(measure).cast("decimal(19, 0)" if is_integer else "double")
-        sums[f"{measure}_values"] = F.col(measure).isNotNull().cast("int")
+        value = F.col(measure).cast("double")
+        sums[f"{measure}_values"] = value.isNotNull().cast("int")
         sums[f"{measure}_sum"] = value
         sums[f"{measure}_squares"] = value * value
     return sums
@@ -95,9 +95,9 @@ def moment_features(measures: Sequence[str]) -> Features:
     features = {}
     for measure in measures:
         size, total, squares = (F.col(f"{measure}_{part}") for part in ("values", "sum", "squares"))
-        scatter = F.greatest((size * squares - total * total).cast("double"), F.lit(0.0))
-        mean = F.try_divide(total.cast("double"), size)
-        deviation = F.sqrt(F.try_divide(scatter, size * (size - 1.0)))
+        mean = F.try_divide(total, size)
+        scatter = F.greatest(squares - total * mean, F.lit(0.0))
+        deviation = F.when(size > 1, F.sqrt(scatter / (size - 1)))
         features.update(zip(moment_templates(measure), (mean, deviation)))
     return features
 
@@ -109,11 +109,11 @@ def count_encode(rows: DataFrame, keys: Keys) -> DataFrame:
 
 def group_moments(rows: DataFrame, measures: Sequence[str], keys: Keys) -> DataFrame:
     """Append ``<measure>_by_<key>_mean`` and ``_std`` for every measure and key."""
-    return with_key_features(rows, keys, moment_sums(rows, measures), moment_features(measures))
+    return with_key_features(rows, keys, moment_sums(measures), moment_features(measures))
 
 
 def period_mean_lookups(rows: DataFrame, measure: str, keys: Keys, period: str) -> list[Lookup]:
     """``<period>_<measure>_<key>_mean``: the mean over the rows with the same period and key."""
     sums = {"total": F.col(measure).cast("double"), "size": F.col(measure).isNotNull().cast("int")}
     features = {f"{period}_{measure}_{{key}}_mean": F.try_divide("total", "size")}
-    return key_lookups(rows.dropna(subset=period), keys, sums, features, per=[period])
+    return key_lookups(not_null(rows, period), keys, sums, features, per=[period])

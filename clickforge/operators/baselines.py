@@ -35,7 +35,7 @@ def with_out_of_fold_scores(
     per_fold = _label_counts(rows, label, FOLD, weight=weight)
     overall = Lookup(per_fold.select(FOLD, label_mean(*others).alias("_overall")), [FOLD])
     rates = feature_names(keys, target_templates(label)[:1])
-    lookups = [part.only(rates) for part in out_of_fold_lookups(rows, keys, label, weight=weight)]
+    lookups = out_of_fold_lookups(rows, keys, label, weight=weight)
     scores = [
         F.coalesce(rate, "_overall").alias(name)
         for rate, name in zip(rates, feature_names(keys, [SCORE_TEMPLATE]))
@@ -47,10 +47,10 @@ def _with_rates(
     rows: DataFrame, counts: DataFrame, key: str, models: dict[str, Column]
 ) -> DataFrame:
     """Append one prediction per model; a model is a condition on ``counts`` that picks its rows."""
-    rates = [
-        label_mean(*(F.sum(F.when(is_used, F.col(part))) for part in (LABELLED, CLICKS))).alias(name)
-        for name, is_used in models.items()
-    ]
+    rates = []
+    for name, is_used in models.items():
+        labelled, clicks = (F.sum(F.when(is_used, F.col(part))) for part in (LABELLED, CLICKS))
+        rates.append(label_mean(labelled, clicks).alias(name))
     counts = checkpointed(counts)
     overall = counts.agg(*rates).collect()[0]
     scored = lookup_join(rows, counts.groupBy(key).agg(*rates), [key])
@@ -67,7 +67,7 @@ def with_rate_prediction(
 def with_fold_predictions(
     rows: DataFrame, known: DataFrame, key: str, label: str, folds: int, name: str
 ) -> DataFrame:
-    """Append ``<name>_<k>`` from the baseline fitted outside each fold, and ``name``, their mean."""
+    """Append ``<name>_<k>`` from the baseline fitted outside fold k, and their mean, ``name``."""
     models = {f"{name}_{number}": F.col(FOLD) != number for number in range(folds)}
     scored = _with_rates(rows, _label_counts(known, label, key, FOLD), key, models)
     return scored.withColumn(name, sum(map(F.col, models)) / folds)

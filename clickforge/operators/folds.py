@@ -1,34 +1,48 @@
 """Repeatable, class-balanced cross-validation folds."""
 
 import math
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickforge.operators import ordered
 from clickforge.operators.joins import ROW_ID
+from clickforge.operators.lookups import Lookup, attach
+from clickforge.operators.ordered import SLICES_PER_PARTITION
 from clickforge.runtime import shuffle_partitions
 
 FOLD = "fold"
 
 
 def with_folds(
-    rows: DataFrame, label: str, folds: int, seed: int, name: str = FOLD, row_id: str = ROW_ID
+    rows: DataFrame, label: str, folds: int, seeds: Mapping[str, int], row_id: str = ROW_ID
 ) -> DataFrame:
-    """Append a fold number to labelled rows, and null to the others.
+    """Append one fold column per entry ``name: seed``; it is null on rows without a label.
 
     The rows of each class are shuffled by the MD5 of ``<seed>:<id>`` and dealt out in turn, so
     their folds differ in size by at most one and do not depend on the order of the input.
+
+    No class is sorted in one task. Digests are uniform, so their leading digits cut a class into
+    even, consecutive slices, and each slice deals on from where the one before it stopped.
     """
     if folds < 2:
         raise ValueError("Cross-validation needs at least two folds.")
-    slices = ordered.SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    shuffled = rows.withColumn("_draw", F.md5(F.concat(F.lit(f"{seed}:"), F.col(row_id).cast("string"))))
-    # Digests are uniform, so their leading digits cut a class into even, consecutive slices.
-    leading_digits = F.substring("_draw", 1, math.ceil(math.log(slices, 16)))
-    dealt = ordered.positions_in_slices(shuffled, [label], ["_draw", row_id], leading_digits, name)
-    fold = F.when(F.col(label).isNotNull(), (F.col(name) % folds).cast("int"))
-    return dealt.withColumn(name, fold).drop("_draw")
+    digits = math.ceil(math.log(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), 16))
+    id_text = F.col(row_id).cast("string")
+    draws = {f"_{name}_draw": F.md5(F.concat(F.lit(f"{seeds[name]}:"), id_text)) for name in seeds}
+    slices = {f"_{name}_slice": F.substring(draw, 1, digits) for name, draw in zip(seeds, draws)}
+    shuffled = rows.withColumns(draws).withColumns(slices)
+
+    starts, numbers = {}, {}
+    for name, draw, part in zip(seeds, draws, slices):
+        start = f"_{name}_start"
+        before = F.sum("count").over(Window.partitionBy(label).orderBy(part)) - F.col("count")
+        sizes = shuffled.groupBy(part, label).count()
+        starts[start] = Lookup(sizes.select(part, label, before.alias(start)), [part, label])
+        place = F.row_number().over(Window.partitionBy(part, label).orderBy(draw, row_id)) - 1
+        numbers[name] = ((F.col(start) + place) % folds).cast("int")
+    dealt = attach(shuffled, list(starts.values())).withColumns(numbers)
+    return dealt.drop(*draws, *slices, *starts)
 
 
 def fold_slice(rows: DataFrame, number: int, fold: str = FOLD) -> tuple[DataFrame, DataFrame]:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,11 +22,6 @@ _PROBES_PER_PIECE = 200
 _FIELD_BYTES = 8
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The measured size in bytes up to which a table is broadcast."""
-    return int(spark.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
-
-
 def _bytes_sql(values: Sequence[tuple[str, T.DataType]]) -> str:
     """SQL for the uncompressed size of ``values``, given as pairs of SQL and type."""
     fixed, varying, pending = 0, [], list(values)
@@ -52,11 +47,16 @@ def measured_bytes(table: DataFrame) -> int:
     return table.selectExpr(f"coalesce(sum({row}), 0)").collect()[0][0]
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether the measured size of a stored table is within the session's broadcast limit."""
+    limit = int(stored.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+    return measured_bytes(stored) <= limit
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Store and measure ``table``; mark it for broadcast within the limit, for a shuffle beyond."""
     stored = checkpointed(table)
-    is_small = measured_bytes(stored) <= broadcast_limit(table.sparkSession)
-    return stored.hint("broadcast" if is_small else "merge")
+    return stored.hint("broadcast" if fits_broadcast(stored) else "merge")
 
 
 def left_join(
@@ -70,11 +70,6 @@ def left_join(
     return joined.drop(*own_names.values())
 
 
-def rows_matching(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``wanted``. While those keys are few, ``rows`` only is scanned."""
-    return rows.join(broadcast_if_small(distinct_keys(wanted, *on)), list(on), "left_semi")
-
-
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The keys, null included, that are too frequent for one task, and how many salts each needs.
 
@@ -107,3 +102,12 @@ def salted_left_join(
     copies = with_salts(table).withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     joined = left_join(spread, copies.drop(_SALTS).hint("merge"), [*on, _SALT], match_nulls)
     return joined.drop(_SALT)
+
+
+def rows_matching(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``wanted``. They are not shuffled while those keys are few."""
+    keys = checkpointed(distinct_keys(wanted, *on))
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), list(on), "left_semi")
+    marked = salted_left_join(rows, keys.withColumn("_wanted", F.lit(True)), on, hot_keys(rows, on))
+    return marked.where("_wanted").drop("_wanted")

@@ -4,7 +4,7 @@ Every group feature is made in two steps: aggregate a narrow table into a :class
 :func:`attach` it. No feature needs a window over the raw rows of a group.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickforge.functions.sql import quoted
 from clickforge.operators import joins
-from clickforge.operators.rows import union_by_name
+from clickforge.operators.rows import not_null, union_by_name
 from clickforge.runtime import checkpointed, map_concurrently
 
 
@@ -36,11 +36,6 @@ class Lookup:
             return self.unpack
         return {name: quoted(name) for name in self.table.columns if name not in self.on}
 
-    def only(self, names: Collection[str]) -> "Lookup":
-        """This lookup, before any bundling, with just those values that are among ``names``."""
-        kept = [*self.on, *(name for name in self.values if name in names)]
-        return replace(self, table=self.table.selectExpr(*map(quoted, kept)))
-
 
 def bundle(lookups: Sequence[Lookup], on: Sequence[str]) -> list[Lookup]:
     """Merge the lookups whose keys include ``on`` into one, so that they cost a single join.
@@ -60,7 +55,7 @@ def bundle(lookups: Sequence[Lookup], on: Sequence[str]) -> list[Lookup]:
             inner_key = f"struct({', '.join(further)})"
             packed = f"struct({inner_key}, {packed})"
             merge, entry = f"map_from_entries(collect_list({part}))", f"{part}[{inner_key}]"
-        table = lookup.table if lookup.match_nulls else lookup.table.dropna(subset=list(lookup.on))
+        table = lookup.table if lookup.match_nulls else not_null(lookup.table, *lookup.on)
         parts.append(table.selectExpr(*map(quoted, on), f"{packed} AS {part}"))
         merges.append(F.expr(f"{merge} AS {part}"))
         unpack.update({name: f"{entry}.{quoted(name)}" for name in lookup.values})
@@ -83,7 +78,6 @@ def attach(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     Each lookup is stored and measured. Small ones are broadcast; the others are shuffle-joined
     with their hot keys salted, and go first, while the rows are still narrow.
     """
-    spark = rows.sparkSession
     values = [(name, sql) for lookup in lookups for name, sql in lookup.values.items()]
     names = [*rows.columns, *(name for name, _ in values)]
     if len(set(names)) < len(names):
@@ -92,12 +86,12 @@ def attach(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
 
     def measure(lookup: Lookup) -> _Measured:
         stored = replace(lookup, table=checkpointed(lookup.table))
-        if joins.measured_bytes(stored.table) <= joins.broadcast_limit(spark):
+        if joins.fits_broadcast(stored.table):
             return _Measured(stored, None)
         return _Measured(stored, joins.hot_keys(rows, lookup.on))
 
     joined = rows
-    measured = map_concurrently(spark, measure, lookups)
+    measured = map_concurrently(rows.sparkSession, measure, lookups)
     for step in sorted(measured, key=lambda step: (step.hot is None, len(step.lookup.values))):
         table, on, match_nulls = step.lookup.table, step.lookup.on, step.lookup.match_nulls
         if step.hot is None:

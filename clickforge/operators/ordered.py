@@ -8,7 +8,7 @@ The input is read more than once, so pass a stored table or a cheap view of one.
 columns should tell the rows of a group apart.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,28 +21,30 @@ SLICE_SETTING = "spark.clickforge.rowsPerSlice"
 _ROWS_PER_SLICE = 20_000
 SLICES_PER_PARTITION = 16
 
-SLICE = "_slice"
+_SLICE = "_slice"
 
 
 def positions(rows: DataFrame, groups: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Append ``name``, the zero-based position of each row within its group."""
-    return totals_before(rows, groups, order, {name: F.lit(1)})
+    return total_before(rows, groups, order, F.lit(1), name)
 
 
-def totals_before(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[str], totals: Mapping[str, Column]
+def total_before(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], value: Column, name: str
 ) -> DataFrame:
-    """Append each of ``totals``, summed over the earlier rows of the group; 0 on its first row."""
+    """Append ``name``, the sum of ``value`` over the earlier rows of the group; 0 on its first."""
     sliced, cut_groups = _slice(rows, groups, order)
-    return _totals_before(sliced, cut_groups, groups, order, totals)
-
-
-def positions_in_slices(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[str], slices: Column, name: str
-) -> DataFrame:
-    """Like :func:`positions`, for callers who know even ``slices`` that rise with ``order``."""
-    sliced = rows.withColumn(SLICE, slices)
-    return _totals_before(sliced, sliced, groups, order, {name: F.lit(1)})
+    in_slice = Window.partitionBy(*groups, _SLICE).orderBy(*order)
+    result = sliced.withColumn(name, _sum_before(value, in_slice))
+    if cut_groups is None:
+        return result.drop(_SLICE)
+    per_slice = cut_groups.groupBy(*groups, _SLICE).agg(F.sum(value).alias("_carry"))
+    carried = per_slice.withColumn("_carry", _sum_before(F.col("_carry"), _across_slices(groups)))
+    return (
+        left_join(result, broadcast_if_small(carried), [*groups, _SLICE], match_nulls=True)
+        .withColumn(name, F.col(name) + F.coalesce("_carry", F.lit(0)))
+        .drop(_SLICE, "_carry")
+    )
 
 
 def previous_values(
@@ -50,50 +52,26 @@ def previous_values(
 ) -> DataFrame:
     """Append ``name``, the ``value`` of the row before in the group; null on its first row."""
     sliced, cut_groups = _slice(rows, groups, order)
-    in_slice = Window.partitionBy(*groups, SLICE).orderBy(*order)
+    in_slice = Window.partitionBy(*groups, _SLICE).orderBy(*order)
     if cut_groups is None:
-        return sliced.withColumn(name, F.lag(value).over(in_slice)).drop(SLICE)
-    ends = cut_groups.groupBy(*groups, SLICE).agg(F.max_by(value, F.struct(*order)).alias(name))
+        return sliced.withColumn(name, F.lag(value).over(in_slice)).drop(_SLICE)
+    ends = cut_groups.groupBy(*groups, _SLICE).agg(F.max_by(value, F.struct(*order)).alias(name))
     carried = ends.withColumn(name, F.lag(name).over(_across_slices(groups)))
-    joined = left_join(sliced, broadcast_if_small(carried), [*groups, SLICE], match_nulls=True)
+    joined = left_join(sliced, broadcast_if_small(carried), [*groups, _SLICE], match_nulls=True)
     is_first = F.row_number().over(in_slice) == 1
     previous = F.when(is_first, F.col(name)).otherwise(F.lag(value).over(in_slice))
-    return joined.withColumn(name, previous).drop(SLICE)
+    return joined.withColumn(name, previous).drop(_SLICE)
 
 
 def _across_slices(groups: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*groups).orderBy(SLICE)
+    return Window.partitionBy(*groups).orderBy(_SLICE)
 
 
-def _sum_before(value: Column | str, window: WindowSpec) -> Column:
+def _sum_before(value: Column, window: WindowSpec) -> Column:
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
 
-def _totals_before(
-    sliced: DataFrame,
-    cut_groups: DataFrame | None,
-    groups: Sequence[str],
-    order: Sequence[str],
-    totals: Mapping[str, Column],
-) -> DataFrame:
-    in_slice = Window.partitionBy(*groups, SLICE).orderBy(*order)
-    result = sliced.withColumns({name: _sum_before(v, in_slice) for name, v in totals.items()})
-    if cut_groups is None:
-        return result.drop(SLICE)
-    carries = {name: f"_carry_{place}" for place, name in enumerate(totals)}
-    carried = (
-        cut_groups.groupBy(*groups, SLICE)
-        .agg(*(F.sum(totals[name]).alias(carry) for name, carry in carries.items()))
-        .withColumns({c: _sum_before(c, _across_slices(groups)) for c in carries.values()})
-    )
-    return (
-        left_join(result, broadcast_if_small(carried), [*groups, SLICE], match_nulls=True)
-        .withColumns({name: F.col(name) + F.coalesce(c, F.lit(0)) for name, c in carries.items()})
-        .drop(SLICE, *carries.values())
-    )
-
-
 def _slice(
     rows: DataFrame, groups: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -109,19 +87,19 @@ def _slice(
         size // (SLICES_PER_PARTITION * shuffle_partitions(spark)),
     )
     if size <= rows_per_slice:
-        return rows.withColumn(SLICE, F.lit(0)), None
+        return rows.withColumn(_SLICE, F.lit(0)), None
     is_cut = F.pmod(F.xxhash64(*groups, *order), F.lit(rows_per_slice)) == 0
     cuts = checkpointed(rows.where(is_cut).select(*groups, *order).distinct())
     point = F.struct(*groups, *order)
     sorted_cuts = cuts.agg(F.sort_array(F.collect_list(point))).scalar()
 
     # Binary search, unrolled into one projection per step so that it stays in generated code.
-    sliced = rows.withColumn(SLICE, F.lit(0))
+    sliced = rows.withColumn(_SLICE, F.lit(0))
     for power in reversed(range(cuts.count().bit_length())):
-        further = F.col(SLICE) + 2**power
+        further = F.col(_SLICE) + 2**power
         is_reached = F.try_element_at(sorted_cuts, further) <= point
-        sliced = sliced.withColumn(SLICE, F.when(is_reached, further).otherwise(F.col(SLICE)))
+        sliced = sliced.withColumn(_SLICE, F.when(is_reached, further).otherwise(F.col(_SLICE)))
     if not groups:
         return sliced, sliced
-    is_cut_group = same_values("sliced", "cuts", groups)
-    return sliced, sliced.alias("sliced").join(F.broadcast(cuts).alias("cuts"), is_cut_group, "semi")
+    has_cut = same_values("sliced", "cuts", groups)
+    return sliced, sliced.alias("sliced").join(F.broadcast(cuts).alias("cuts"), has_cut, "semi")

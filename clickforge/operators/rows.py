@@ -40,6 +40,11 @@ def name_list(spark: SparkSession, column: str, names: Iterable[str]) -> DataFra
     return report_table(spark, zip(names), f"{column} string")
 
 
+def not_null(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows that have all ``columns``. Unlike ``dropna``, this filter reaches Parquet scans."""
+    return rows.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
+
+
 def distinct_keys(rows: DataFrame, *columns: str) -> DataFrame:
     """The distinct combinations of ``columns``."""
     return rows.select(*map(quoted, columns)).distinct()
@@ -77,7 +82,8 @@ def with_time_features(
     trained on the legacy feature layout expect.
     """
     day, hour = F.col("day"), F.col("hour")
-    return rows.withColumns({"day": time.day, "hour": time.hour, "minute": time.minute}).withColumns(
+    parts = {"day": time.day, "hour": time.hour, "minute": time.minute}
+    return rows.withColumns(parts).withColumns(
         {
             "time_id": clock.hour_index(day, hour, origin_day),
             **clock.hour_position_flags(F.col(flags_from)),

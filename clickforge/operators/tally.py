@@ -71,6 +71,7 @@ def key_lookups(
     return [
         _family_lookup(rows, family, tally(rows, family, sums, per), features, per, only)
         for family in families(keys)
+        if only is None or any(name in only for name in feature_names(family, features))
     ]
 
 

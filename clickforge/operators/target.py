@@ -11,7 +11,7 @@ from clickforge.functions.keys import Keys, as_keys, feature_names
 from clickforge.functions.sql import quoted
 from clickforge.operators.folds import FOLD
 from clickforge.operators.lookups import Lookup, attach
-from clickforge.operators.rows import union_by_name
+from clickforge.operators.rows import not_null, union_by_name
 from clickforge.operators.tally import (
     KEY_NAME,
     KEY_VALUE,
@@ -58,7 +58,7 @@ def _target_features(label: str, labelled: Column, clicks: Column) -> Features:
 
 def target_statistics(rows: DataFrame, keys: Keys, label: str) -> DataFrame:
     """The tally of labelled rows and clicks per key value, to be stored and applied later."""
-    return tally(rows.dropna(subset=label), keys, label_sums(label))
+    return tally(not_null(rows, label), keys, label_sums(label))
 
 
 def target_encode(rows: DataFrame, statistics: DataFrame, keys: Keys, label: str) -> DataFrame:
@@ -118,7 +118,7 @@ def target_encode_nested(
 
 def support_report(known: DataFrame, new: DataFrame, keys: Keys, label: str) -> DataFrame:
     """Per key, how many ``new`` rows have a null value, or one with 0, 1 or more known labels."""
-    both = union_by_name([known.withColumn("_new", F.lit(0)), new.drop(label).withColumn("_new", F.lit(1))])
+    both = union_by_name([known, new.drop(label).withColumn("_new", F.lit(1))])
     values = tally(both, keys, {"rows": F.col("_new"), "support": label_sums(label)[LABELLED]})
     names = F.explode(F.lit([key.name for key in as_keys(keys)]))
     sizes = new.agg(F.count("*").alias("size")).withColumn(KEY_NAME, names)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickforge.functions.clock import TimeParts
+from clickforge.functions.clock import minute_stamp
 from clickforge.functions.keys import Keys
 from clickforge.operators import target
 from clickforge.operators.history import TrailingRates, past_only_lookups
@@ -41,7 +41,7 @@ def trailing_rate_grid(
 
 def past_only_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and click rates as they stood in the minute before each ad was shown."""
-    shown_at = TimeParts.of_text(F.col(DATE)).minute_of_year()
+    shown_at = minute_stamp(F.col(DATE))
     rows = preset.read_impressions(spark, data_dir).withColumn("shown_at", shown_at)
     # Per minute, the combinations of these keys are too many to be worth handling as a family.
     keys = [key.name for key in ENTITY_KEYS]

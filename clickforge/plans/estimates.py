@@ -22,7 +22,7 @@ def approx_hourly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_count_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count encodings of users and user-product pairs from a sketch that does not grow with them."""
+    """Count encodings of users and user-product pairs from a sketch of fixed size."""
     rows = preset.read_impressions(spark, data_dir)
     return preset.new_columns(sketches.approx_count_encode(rows, [[USER], [USER, PRODUCT]]), rows)
 

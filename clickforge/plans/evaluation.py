@@ -10,6 +10,7 @@ from clickforge.operators import aggregates, baselines, metrics
 from clickforge.operators.folds import FOLD
 from clickforge.operators.metrics import AUC, UNSCORED
 from clickforge.operators.rows import name_list, union_by_name
+from clickforge.operators.tally import KEY_NAME
 from clickforge.plans import preset
 from clickforge.plans.preset import CAMPAIGN, ENTITY_KEYS, ID, LABEL, PAGE, PRODUCT, USER
 from clickforge.runtime import checkpointed
@@ -51,14 +52,14 @@ def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user, product, campaign and page baselines, by mean and spread of their fold AUCs."""
     keys = [key.name for key in ENTITY_KEYS]
     scores = [F.col(f"{key}_score").alias(key) for key in keys]
-    scored = _scored(spark, data_dir, keys).unpivot([FOLD, LABEL, _WEIGHT], scores, "key_name", "score")
-    aucs = metrics.roc_auc(scored, LABEL, "score", ["key_name", FOLD], F.col(_WEIGHT))
-    every_key = name_list(spark, "key_name", keys)
-    return metrics.cv_summary(union_by_name([aucs, every_key]), ["key_name"])
+    scored = _scored(spark, data_dir, keys)
+    entries = scored.unpivot([FOLD, LABEL, _WEIGHT], scores, KEY_NAME, "score")
+    aucs = metrics.roc_auc(entries, LABEL, "score", [KEY_NAME, FOLD], F.col(_WEIGHT))
+    return metrics.cv_summary(union_by_name([aucs, name_list(spark, KEY_NAME, keys)]), [KEY_NAME])
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold AUCs to within 0.001 for a score with very many values: user and product rate blended."""
+    """Fold AUCs to within 0.001 for a many-valued score: the mean of user and product rate."""
     blend = (F.col("user_id_score") + F.col("product_score")) / 2
     scored = _scored(spark, data_dir, [USER, PRODUCT]).withColumn("score", blend)
     return metrics.approx_roc_auc(scored, LABEL, "score", [FOLD], weight=F.col(_WEIGHT))

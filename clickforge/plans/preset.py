@@ -137,17 +137,17 @@ def timed(rows: DataFrame, origin_day: int = ORIGIN_DAY, legacy: bool = False) -
 
 def with_encoding_folds(rows: DataFrame, name: str = FOLD) -> DataFrame:
     """Append the folds over which labels are encoded."""
-    return with_folds(rows, LABEL, FOLDS, ENCODING_SEED, name)
+    return with_folds(rows, LABEL, FOLDS, {name: ENCODING_SEED})
 
 
 def with_model_folds(rows: DataFrame, name: str = FOLD) -> DataFrame:
     """Append the folds over which models are validated."""
-    return with_folds(rows, LABEL, FOLDS, MODEL_SEED, name)
+    return with_folds(rows, LABEL, FOLDS, {name: MODEL_SEED})
 
 
 def with_both_folds(rows: DataFrame) -> DataFrame:
     """Append ``encoding_fold`` and ``model_fold``."""
-    return with_model_folds(with_encoding_folds(rows, ENCODING_FOLD), MODEL_FOLD)
+    return with_folds(rows, LABEL, FOLDS, {ENCODING_FOLD: ENCODING_SEED, MODEL_FOLD: MODEL_SEED})
 
 
 def new_columns(result: DataFrame, rows: DataFrame, *kept: str) -> DataFrame:

@@ -102,7 +102,7 @@ def user_period_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How busy the impression's hour was: its rows with a known user, product, campaign and page."""
+    """How busy the impression's hour was: its rows with a user, product, campaign and page."""
     return _with_statistics(_read_prepared(spark, data_dir), HOURLY_TRAFFIC, "time_id")
 
 
@@ -122,7 +122,7 @@ def count_and_moment_lookups(
     rows: DataFrame, keys: Sequence[Key], names: Sequence[str]
 ) -> list[Lookup]:
     """The count and moment features among ``names``, all from one tally over ``keys``."""
-    sums = {**aggregates.count_sums(), **aggregates.moment_sums(rows, MEASURES)}
+    sums = {**aggregates.count_sums(), **aggregates.moment_sums(MEASURES)}
     features = {**aggregates.count_features(), **aggregates.moment_features(MEASURES)}
     return key_lookups(rows, keys, sums, features, only=set(names))
 
@@ -177,7 +177,8 @@ def product_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     :func:`product_share_lookups` gives them as columns on every impression.
     """
     rows = preset.read_impressions(spark, data_dir)
-    return _as_feature_shares(shares.shares(rows, PRODUCT, PRODUCT_SHARE_FEATURES), PRODUCT, "bigint")
+    long_form = shares.shares(rows, PRODUCT, PRODUCT_SHARE_FEATURES)
+    return _as_feature_shares(long_form, PRODUCT, "bigint")
 
 
 def context_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,20 +199,22 @@ def context_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_share_lookups(rows: DataFrame) -> list[Lookup]:
     """Columns ``user_<feature>_<value>_ratio`` to attach to timed impressions."""
-    return [shares.wide_share_lookup(rows, USER, USER_SHARE_FEATURES, "user")]
+    return shares.wide_share_lookups(rows, USER, USER_SHARE_FEATURES, "user")
 
 
 def product_share_lookups(rows: DataFrame) -> list[Lookup]:
     """Columns ``product_<feature>_<value>_ratio`` to attach to impressions."""
-    return [shares.wide_share_lookup(rows, PRODUCT, PRODUCT_SHARE_FEATURES, "product")]
+    return shares.wide_share_lookups(rows, PRODUCT, PRODUCT_SHARE_FEATURES, "product")
 
 
 def context_share_lookups(rows: DataFrame) -> list[Lookup]:
     """Columns ``<context>_<feature>_<value>_ratio`` to attach to cleaned impressions."""
-    vocabulary = shares.share_vocabulary(rows, CONTEXT_SHARE_FEATURES)
+    features = CONTEXT_SHARE_FEATURES
+    vocabulary = shares.share_vocabulary(rows, features)
     return [
-        shares.wide_share_lookup(rows, entity, CONTEXT_SHARE_FEATURES, context, vocabulary)
+        lookup
         for context, entity in CONTEXTS.items()
+        for lookup in shares.wide_share_lookups(rows, entity, features, context, vocabulary)
     ]
 
 
@@ -239,15 +242,16 @@ def user_profile(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def store_training_lookups(train: DataFrame, folder: OutputFolder) -> None:
     """Store the counts, depth sums and product shares that :func:`with_training_lookups` needs."""
     rows = preset.cleaned(train)
-    sums = {**aggregates.count_sums(), **aggregates.moment_sums(rows, ["user_depth"])}
+    sums = {**aggregates.count_sums(), **aggregates.moment_sums(["user_depth"])}
     product_mix = shares.shares(rows, USER, [PRODUCT]).select(
         USER, F.col(KEY_VALUE).cast("bigint").alias(PRODUCT), shares.RATIO
     )
-    folder.replace_all({"key_totals": tally(rows, preset.ID_KEYS, sums), "product_mix": product_mix})
+    key_totals = tally(rows, preset.ID_KEYS, sums)
+    folder.replace_all({"key_totals": key_totals, "product_mix": product_mix})
 
 
 def with_training_lookups(rows: DataFrame, folder: OutputFolder) -> DataFrame:
-    """Append counts, depth moments and the user's share of the product, from stored lookups only."""
+    """Append counts, depth moments and the user's share of the product, from stored lookups."""
     features = {**aggregates.count_features(), **aggregates.moment_features(["user_depth"])}
     lookups = lookups_from(folder.table("key_totals").read(), rows, preset.ID_KEYS, features)
     attached = attach(rows, [*lookups, Lookup(folder.table("product_mix").read(), [USER, PRODUCT])])

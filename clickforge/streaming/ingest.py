@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickforge.operators.rows import union_by_name
+from clickforge.operators.rows import not_null, union_by_name
 from clickforge.plans import ingest, preset
 from clickforge.plans.maintenance import REPORT_ORDER
 from clickforge.plans.preset import ID, LABEL, PRODUCT, USER
@@ -17,17 +17,18 @@ CLEAN_TIME_COLUMNS = ("day", "hour", "minute", "time_id", "time_bin_7")
 
 def csv_ingest_job(landing_dir: str, folder: OutputFolder) -> StreamJob:
     """Append each file that lands to the typed tables, the ``quarantine`` and the ``ledger``."""
+    spark = folder.spark
 
     def store(judged: DataFrame, tag: str) -> None:
         tables = ingest.delivery_tables(judged)
-        map_concurrently(folder.spark, lambda name: folder.table(name).add(tables[name], tag), tables)
+        map_concurrently(spark, lambda name: folder.table(name).add(tables[name], tag), tables)
 
     def ledger() -> DataFrame:
         # The pieces of one file may have come in different batches.
         entries = folder.table(ingest.LEDGER).read()
         return entries.groupBy(delivery.KIND, delivery.FILE_NAME).sum().toDF(*entries.columns)
 
-    return StreamJob(delivery.read_stream(folder.spark, landing_dir), store, ledger, folder)
+    return StreamJob(delivery.read_stream(spark, landing_dir), store, ledger, folder)
 
 
 def clean_impressions_job(feed: DataFrame, folder: OutputFolder) -> StreamJob:
@@ -45,7 +46,7 @@ def label_join_job(feed: DataFrame, updates: DataFrame, folder: OutputFolder) ->
     limit, so either side may come first and arbitrarily late.
     """
     impressions = feed.select(ID, USER, PRODUCT, LABEL, F.lit(True).alias("was_shown"))
-    reports = once_per_id(updates.dropna(subset=LABEL), "update_id").select(
+    reports = once_per_id(not_null(updates, LABEL), "update_id").select(
         ID, F.struct(*REPORT_ORDER, LABEL).alias("report")
     )
     labelled = (
@@ -61,7 +62,9 @@ def label_join_job(feed: DataFrame, updates: DataFrame, folder: OutputFolder) ->
     return StreamJob.into(labelled.where("was_shown").drop("was_shown"), table, folder)
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_csv_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Take in the archived delivery's files exactly once each, and return the ledger per file."""
     folder = OutputFolder(spark, output_dir)
     return csv_ingest_job(ingest.unpacked_delivery(data_dir, folder), folder).drain()
@@ -75,7 +78,9 @@ def stream_clean_impressions(
     return clean_impressions_job(feed, OutputFolder(spark, output_dir)).drain()
 
 
-def stream_label_join(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_label_join(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Live impressions joined with their label reports, as labelled rows for the next training."""
     feed = inputs.read_stream(spark, data_dir, inputs.FEED)
     updates = inputs.read_stream(spark, data_dir, inputs.LABEL_UPDATES)

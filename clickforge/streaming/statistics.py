@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clickforge.operators import shares, target
 from clickforge.operators.aggregates import aggregate_lookup
 from clickforge.operators.joins import rows_matching
+from clickforge.operators.rows import not_null
 from clickforge.plans import preset
 from clickforge.plans.preset import CAMPAIGN, CATEGORY, ID, LABEL, PAGE, PRODUCT, USER
 from clickforge.plans.statistics import HOURLY_TRAFFIC
@@ -37,7 +38,7 @@ def hourly_traffic_job(feed: DataFrame, folder: OutputFolder) -> StreamJob:
 def user_period_counts_job(feed: DataFrame, folder: OutputFolder) -> StreamJob:
     """Upsert the counts per user and day or daypart that changed into ``user_period_counts``."""
     grains, key = ["day", "time_bin_7"], [USER, "grain", "period_id"]
-    periods = _dated(feed.dropna(subset=USER), USER, *grains).unpivot(USER, grains, *key[1:])
+    periods = _dated(not_null(feed, USER), USER, *grains).unpivot(USER, grains, *key[1:])
     counts = periods.groupBy(*key).agg(F.count("*").alias(IMPRESSIONS))
     return StreamJob.into(counts, folder.table("user_period_counts", key), folder)
 
@@ -53,7 +54,7 @@ def trailing_click_rate_job(
     An impression marks its own day as active and is history for the ``window`` days after it, so a
     late one corrects exactly the days that it affects.
     """
-    rows = _dated(feed.dropna(subset=USER), USER, "day", LABEL)
+    rows = _dated(not_null(feed, USER), USER, "day", LABEL)
     reaching = rows.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(window))))
     history_label = F.when(F.col("ahead") > 0, F.col(LABEL))
     size, clicks = F.count(history_label), F.coalesce(F.sum(history_label), F.lit(0))
@@ -79,7 +80,7 @@ def user_shares_job(feed: DataFrame, folder: OutputFolder) -> StreamJob:
     """
     key = [USER, "feature", "feature_value"]
     table = folder.table("user_shares", key)
-    rows = once_per_id(feed.dropna(subset=USER).select(ID, USER, *SHARE_FEATURES))
+    rows = once_per_id(not_null(feed, USER).select(ID, USER, *SHARE_FEATURES))
     values = rows.unpivot(USER, list(SHARE_FEATURES), *key[1:])
 
     def store(changed: DataFrame, tag: str) -> None:
@@ -94,7 +95,8 @@ def user_shares_job(feed: DataFrame, folder: OutputFolder) -> StreamJob:
     def current() -> DataFrame:
         return table.read().dropna(subset="feature_value")
 
-    return StreamJob(values.groupBy(*key).agg(F.count("*").alias(IMPRESSIONS)), store, current, folder)
+    running_counts = values.groupBy(*key).agg(F.count("*").alias(IMPRESSIONS))
+    return StreamJob(running_counts, store, current, folder)
 
 
 def stream_hourly_traffic(

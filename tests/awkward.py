@@ -1,4 +1,4 @@
-"""Small input tables full of edge cases. All of it, the corrupt text too, is made up for the tests."""
+"""Small input tables full of edge cases. All of it, corrupt text too, is made up for tests."""
 
 import datetime
 import random

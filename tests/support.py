@@ -1,7 +1,5 @@
 """Reading tables into pandas and comparing results regardless of row order."""
 
-import importlib
-import pkgutil
 from pathlib import Path
 
 import duckdb
@@ -10,20 +8,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
-from clickforge import plans, streaming
 from clickforge.sources import inputs
 
 
-def job_named(name):
-    """The batch or streaming job called ``name``."""
-    for package in (plans, streaming):
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            job = getattr(importlib.import_module(found.name), name, None)
-            if getattr(job, "__module__", None) == found.name:
-                return job
-    raise LookupError(name)
-
-
 def run_sql(data_dir, sql):
     """The result of DuckDB ``sql`` over the input tables, as an Arrow table."""
     with duckdb.connect() as database:
