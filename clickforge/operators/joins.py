@@ -108,6 +108,6 @@ def rows_matching(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> Data
     """The rows whose key occurs in ``wanted``. They are not shuffled while those keys are few."""
     keys = checkpointed(distinct_keys(wanted, *on))
     if fits_broadcast(keys):
-        return rows.join(F.broadcast(keys), list(on), "left_semi")
+        return rows.join(F.broadcast(keys), list(on), "semi").select(*map(quoted, rows.columns))
     marked = salted_left_join(rows, keys.withColumn("_wanted", F.lit(True)), on, hot_keys(rows, on))
     return marked.where("_wanted").drop("_wanted")

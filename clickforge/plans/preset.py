@@ -140,9 +140,9 @@ def with_encoding_folds(rows: DataFrame, name: str = FOLD) -> DataFrame:
     return with_folds(rows, LABEL, FOLDS, {name: ENCODING_SEED})
 
 
-def with_model_folds(rows: DataFrame, name: str = FOLD) -> DataFrame:
+def with_model_folds(rows: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Append the folds over which models are validated."""
-    return with_folds(rows, LABEL, FOLDS, {name: MODEL_SEED})
+    return with_folds(rows, LABEL, folds, {FOLD: MODEL_SEED})
 
 
 def with_both_folds(rows: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ class StoredTable:
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         write = self._write(rows, self._writes(), is_full=True)
-        return self.spark.read.schema(rows.schema).parquet(write.path)
+        return self.spark.read.schema(rows.schema).parquet(files.escape_glob(write.path))
 
     def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored rows; ``build`` is called and stored only if there are none yet."""
@@ -108,7 +108,7 @@ class StoredTable:
         return writes[max(place for place, write in enumerate(writes) if write.is_full) :]
 
     def _load(self, writes: list[_Write]) -> DataFrame:
-        return self.spark.read.parquet(*(write.path for write in writes))
+        return self.spark.read.parquet(*(files.escape_glob(write.path) for write in writes))
 
     def _write(
         self, rows: DataFrame, earlier: list[_Write], is_full: bool, tag: str = ""

@@ -21,7 +21,11 @@ def names() -> list[str]:
     return sorted(set(_files()) - {_COMMON})
 
 
+def with_common_tables(query: str) -> str:
+    """``query`` with the common table expressions in front of it."""
+    return f"{_files()[_COMMON].read_text()}SELECT * FROM (\n{query})"
+
+
 def statement(name: str) -> str:
     """The complete SQL for the job ``name``, over views named after the input tables."""
-    files = _files()
-    return f"{files[_COMMON].read_text()}SELECT * FROM (\n{files[name].read_text()})"
+    return with_common_tables(_files()[name].read_text())

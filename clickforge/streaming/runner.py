@@ -5,6 +5,7 @@ number, and stored tables accept a tag only once.
 """
 
 import contextlib
+import threading
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -20,6 +21,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 # Receives a micro-batch and its tag.
 Sink = Callable[[DataFrame, str], object]
@@ -52,7 +54,7 @@ class StreamJob:
             .trigger(**trigger)
             .foreachBatch(self._write)
         )
-        with _state_defaults(self.folder.spark):
+        with _STARTING, _state_defaults(self.folder.spark):
             return writer.start()
 
     def drain(self) -> DataFrame:

@@ -5,12 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from clickforge.operators.joins import BROADCAST_SETTING
-from clickforge.operators.ordered import SLICE_SETTING
 from clickforge.runtime import build_session
-from tests import awkward
-
-pytest.register_assert_rewrite("tests.support")
+from clickforge.sources.stored import OutputFolder
+from tests import awkward, support
 
 
 @pytest.fixture(scope="session")
@@ -47,9 +44,10 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small inputs take the routes of large ones: salted shuffle joins and sliced windows."""
-    spark.conf.set(BROADCAST_SETTING, "0")
-    spark.conf.set(SLICE_SETTING, "10")
-    yield
-    spark.conf.unset(BROADCAST_SETTING)
-    spark.conf.unset(SLICE_SETTING)
+    with support.large_table_routes(spark):
+        yield
+
+
+@pytest.fixture
+def folder(spark, tmp_path):
+    return OutputFolder(spark, str(tmp_path / "output"))

@@ -1,5 +1,7 @@
 """Reading tables into pandas and comparing results regardless of row order."""
 
+import contextlib
+import io
 from pathlib import Path
 
 import duckdb
@@ -7,8 +9,61 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from clickforge.operators.joins import BROADCAST_SETTING
+from clickforge.operators.ordered import SLICE_SETTING
 from clickforge.sources import inputs
+from clickforge.sources.stored import StoredTable
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextlib.contextmanager
+def large_table_routes(spark):
+    """Make small inputs take the routes of large ones: salted shuffle joins and sliced windows."""
+    spark.conf.set(BROADCAST_SETTING, "0")
+    spark.conf.set(SLICE_SETTING, "10")
+    try:
+        yield
+    finally:
+        spark.conf.unset(BROADCAST_SETTING)
+        spark.conf.unset(SLICE_SETTING)
+
+
+@contextlib.contextmanager
+def stopped_at(table, after_writing=False):
+    """Expect the block to be killed just before, or just after, it adds rows to ``table``."""
+    add = StoredTable.add
+
+    def add_or_stop(self, rows, tag=""):
+        is_target = self.path.endswith(f"/{table}")
+        if after_writing or not is_target:
+            add(self, rows, tag)
+        if is_target:
+            raise Stopped("Stopped on purpose")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
+        patch.setattr(StoredTable, "add", add_or_stop)
+        yield
+
+
+def frame(spark, schema, rows):
+    """A DataFrame of tuples, sent as Arrow so that no Python workers are needed."""
+    struct = StructType.fromDDL(schema)
+    named = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+
+
+def plan_of(rows):
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
 
 
 def run_sql(data_dir, sql):
