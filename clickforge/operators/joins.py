@@ -11,7 +11,7 @@ from clickforge.operators.rows import distinct_keys
 from clickforge.runtime import checkpointed, shuffle_partitions
 
 BROADCAST_SETTING = "spark.clickforge.broadcastBytes"
-_BROADCAST_BYTES = 128 * 1024 * 1024
+_BROADCAST_BYTES = 64 * 1024 * 1024
 
 ROW_ID = "id"
 _SALT = "_salt"
@@ -88,15 +88,16 @@ def salted_left_join(
 ) -> DataFrame:
     """Shuffle join in which the rows of each of the :func:`hot_keys` are spread over many tasks.
 
-    Only the hot entries of ``table`` are copied. The salt is a hash of the row's ``id``, or of the
-    whole row if it has none, so a retried task sends every row to the same place again.
+    Only the hot entries of ``table`` are copied. The salt is a hash of the row's own ``id``, or of
+    the whole row if it has none, so a retried task sends every row to the same place again.
     """
 
     def with_salts(side: DataFrame) -> DataFrame:
         return left_join(side, F.broadcast(hot), on, match_nulls=True)
 
     hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind]
-    row_hash = F.xxhash64(*([ROW_ID] if ROW_ID in rows.columns else hashable))
+    has_own_id = ROW_ID in rows.columns and ROW_ID not in on
+    row_hash = F.xxhash64(*([ROW_ID] if has_own_id else hashable))
     salts = F.coalesce(_SALTS, F.lit(1))
     spread = with_salts(rows).withColumn(_SALT, F.pmod(row_hash, salts)).drop(_SALTS)
     copies = with_salts(table).withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -62,7 +62,7 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold AUCs to within 0.001 for a many-valued score: the mean of user and product rate."""
     blend = (F.col("user_id_score") + F.col("product_score")) / 2
     scored = _scored(spark, data_dir, [USER, PRODUCT]).withColumn("score", blend)
-    return metrics.approx_roc_auc(scored, LABEL, "score", [FOLD], weight=F.col(_WEIGHT))
+    return metrics.approx_roc_auc(scored, LABEL, "score", [FOLD], F.col(_WEIGHT)).drop(UNSCORED)
 
 
 def fold_average(spark: SparkSession, data_dir: str) -> DataFrame:

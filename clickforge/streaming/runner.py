@@ -9,9 +9,12 @@ import threading
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from clickforge.sources import files
 from clickforge.sources.stored import OutputFolder, StoredTable
 
 # Deduplication has no time limit, so its state grows with the feed and must not live on the heap.
@@ -50,7 +53,7 @@ class StreamJob:
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.changes.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.folder.path}/_progress")
+            .option("checkpointLocation", self._progress)
             .trigger(**trigger)
             .foreachBatch(self._write)
         )
@@ -58,14 +61,20 @@ class StreamJob:
             return writer.start()
 
     def drain(self) -> DataFrame:
-        """Work off all input that has arrived, and return the outcome."""
-        query = self.start()
+        """Work off all input that has arrived, and return the outcome; empty if none ever has."""
+        spark, query = self.folder.spark, self.start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
+        if not files.glob(spark, f"{files.escape_glob(self._progress)}/commits/[0-9]*"):
+            self.sink(spark.createDataFrame([], self.changes.schema), "no-input")
         return self.result()
 
+    @property
+    def _progress(self) -> str:
+        return f"{self.folder.path}/_progress"
+
     def _write(self, batch: DataFrame, number: int) -> None:
         batch.persist()
         try:
@@ -77,8 +86,19 @@ class StreamJob:
 
 
 def once_per_id(rows: DataFrame, column: str = "id") -> DataFrame:
-    """Drop redelivered rows. There is no watermark: no row is lost or doubled for being late."""
-    return rows.dropDuplicates([column])
+    """Drop redelivered rows. There is no watermark: no row is lost or doubled for being late.
+
+    Streaming deduplication sends all copies of an id to one task, without combining them first.
+    Copies that lie near each other are therefore dropped before the shuffle, so that a sender stuck
+    on one row cannot flood a task.
+    """
+
+    def without_near_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(column)
+            yield batch.take(pc.index_in(ids.unique(), ids))
+
+    return rows.mapInArrow(without_near_copies, rows.schema).dropDuplicates([column])
 
 
 @contextlib.contextmanager
