@@ -15,7 +15,7 @@ from clickforge.functions.keys import Key, Keys, as_keys, columns_of, families,
 from clickforge.functions.sql import quoted, text_literal
 from clickforge.operators.joins import left_join, rows_matching
 from clickforge.operators.lookups import Lookup, attach
-from clickforge.operators.rows import distinct_keys, union_by_name
+from clickforge.operators.rows import distinct_keys, spread, union_by_name
 
 KEY_NAME = "key_name"
 KEY_VALUE = "key_value"
@@ -113,25 +113,20 @@ def _family_lookup(
     only: Collection[str] | None = None,
 ) -> Lookup:
     """The features of all keys of ``family``, side by side for each cell of ``rows``."""
+    names = [key.name for key in family]
     slots = {f"_value_{place}": value for place, value in enumerate(features.values())}
-    values = totals.where(F.col(KEY_NAME).isin([key.name for key in family])).select(
+    values = totals.where(F.col(KEY_NAME).isin(names)).select(
         KEY_NAME, KEY_VALUE, *per, *(value.alias(slot) for slot, value in slots.items())
     )
-    wanted = [
-        (text_literal(key.name), slot, quoted(name))
-        for key in family
-        for slot, name in zip(slots, feature_names([key], features))
-        if only is None or name in only
-    ]
     on = columns_of([*family, *per])
     if _is_plain(family):
-        value = F.col(KEY_VALUE).try_cast(rows.schema[on[0]].dataType).alias(on[0])
-        named = (F.expr(f"{slot} AS {name}") for _, slot, name in wanted)
-        return Lookup(values.select(value, *on[1:], *named), on, match_nulls=bool(per))
-    entries = distinct_keys(rows, *on).select("*", key_entries(family))
-    matched = left_join(entries, values, [KEY_NAME, KEY_VALUE, *per], match_nulls=True)
-    named = (
-        F.expr(f"max({slot}) FILTER (WHERE {KEY_NAME} = {key}) AS {name}")
-        for key, slot, name in wanted
-    )
-    return Lookup(matched.groupBy(*map(quoted, on)).agg(*named), on, match_nulls=True)
+        value = F.col(KEY_VALUE).try_cast(rows.schema[on[0]].dataType)
+        wide = values.select(value, *on[1:], *slots)
+    else:
+        entries = spread(distinct_keys(rows, *on), on).select("*", key_entries(family))
+        matched = left_join(entries, values, [KEY_NAME, KEY_VALUE, *per], match_nulls=True)
+        wide = matched.groupBy(*map(quoted, on)).pivot(KEY_NAME, names).agg(*map(F.max, slots))
+    columns = feature_names(family, features)
+    unwanted = [] if only is None else [name for name in columns if name not in only]
+    table = wide.toDF(*on, *columns).drop(*unwanted)
+    return Lookup(table, on, match_nulls=bool(per) or not _is_plain(family))

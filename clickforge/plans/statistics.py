@@ -162,31 +162,41 @@ def _as_feature_shares(long_form: DataFrame, entity: str, value_type: str) -> Da
     return long_form.select(entity, F.col(KEY_NAME).alias("feature"), value, shares.RATIO)
 
 
-def user_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def _on_every_impression(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+    return preset.new_columns(attach(rows, lookups), rows)
+
+
+def user_shares(spark: SparkSession, data_dir: str, wide: bool = False) -> DataFrame:
     """Each user's preferences: shares per product, category, campaign, page, placement and daypart.
 
-    :func:`user_share_lookups` gives them as columns on every impression.
+    With ``wide``, they come as columns on every impression instead of one row per user and value.
     """
-    long_form = shares.shares(_read_prepared(spark, data_dir), USER, USER_SHARE_FEATURES)
-    return _as_feature_shares(long_form, USER, "string")
+    rows = _read_prepared(spark, data_dir)
+    if wide:
+        return _on_every_impression(rows, user_share_lookups(rows))
+    return _as_feature_shares(shares.shares(rows, USER, USER_SHARE_FEATURES), USER, "string")
 
 
-def product_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_shares(spark: SparkSession, data_dir: str, wide: bool = False) -> DataFrame:
     """Where each product is advertised: its shares per campaign and page.
 
-    :func:`product_share_lookups` gives them as columns on every impression.
+    With ``wide``, they come as columns on every impression.
     """
     rows = preset.read_impressions(spark, data_dir)
+    if wide:
+        return _on_every_impression(rows, product_share_lookups(rows))
     long_form = shares.shares(rows, PRODUCT, PRODUCT_SHARE_FEATURES)
     return _as_feature_shares(long_form, PRODUCT, "bigint")
 
 
-def context_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def context_shares(spark: SparkSession, data_dir: str, wide: bool = False) -> DataFrame:
     """The audience mix of each campaign and page by gender, group and ``var_1``, zeros included.
 
-    :func:`context_share_lookups` gives it as columns on every impression.
+    With ``wide``, it comes as columns on every impression.
     """
     rows = preset.cleaned(preset.read_impressions(spark, data_dir))
+    if wide:
+        return _on_every_impression(rows, context_share_lookups(rows))
     columns = [key.name for key in CONTEXT_SHARE_FEATURES]
 
     def mix(entity: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -29,23 +30,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return location.system.exists(location.path)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match ``pattern``, in name order."""
+def _matches(spark: SparkSession, pattern: str) -> Sequence[object]:
     location = _locate(spark, pattern)
-    matches = location.system.globStatus(location.path) or []
-    return sorted(status.getPath().toString() for status in matches)
+    return location.system.globStatus(location.path) or []
+
+
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches ``pattern``."""
+    return len(_matches(spark, pattern)) > 0
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the entries of ``folder``; none if it does not exist."""
+    entries = _matches(spark, f"{escape_glob(folder)}/*")
+    return sorted(status.getPath().getName() for status in entries)
 
 
 def fingerprint(spark: SparkSession, *patterns: str) -> str:
     """A short digest of the names, sizes and modification times of all files under ``patterns``."""
-    entries = []
-    for match in (path for pattern in patterns for path in glob(spark, pattern)):
-        location = _locate(spark, match)
-        listing = location.system.listFiles(location.path, True)
-        while listing.hasNext():
-            file = listing.next()
-            entries.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
-    return digest(sorted(entries))
+    present = [pattern for pattern in patterns if matches_any(spark, pattern)]
+    listing = spark.read.load(present, "binaryFile", recursiveFileLookup=True)
+    (combined,) = listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").collect()
+    return digest(combined[0])
 
 
 def digest(*values: object) -> str:

@@ -5,10 +5,9 @@ there. A write may carry a tag, such as a micro-batch or delivery name; a tag is
 which makes retries harmless. Nothing is overwritten or deleted. One job writes a table at a time.
 """
 
-import itertools
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,7 +19,7 @@ from clickforge.sources import files
 
 _VERSION = "_version"
 _TAG = r"[\w-]*"
-_WRITE_NAME = re.compile(rf"(\d+)\.(full|delta)\.({_TAG})\.\w+")
+_WRITE_NAME = re.compile(rf"(\d+)-(full|delta)-?({_TAG})")
 # Readers combine at most this many upserts; the next one triggers a compaction.
 _MOST_DELTAS = 16
 
@@ -43,18 +42,22 @@ class StoredTable:
 
     def exists(self, before: str | None = None) -> bool:
         """Whether any write has finished, or had finished before the one tagged ``before``."""
-        return bool(self._writes(before))
+        return any(self._newest_first(before))
 
-    def tags(self) -> list[str]:
-        """The tags of the finished writes, oldest first."""
-        return [write.tag for write in self._writes() if write.tag]
+    def has(self, tag: str) -> bool:
+        """Whether a write with ``tag`` has finished."""
+        return self._tagged(self._attempts(), tag) is not None
+
+    def last_tag(self) -> str | None:
+        """The tag of the newest write that has one."""
+        return next((write.tag for write in self._newest_first() if write.tag), None)
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the write tagged ``before``.
 
         The result is a snapshot: later writes do not change it.
         """
-        full, *deltas = self._live(self._writes(before))
+        *deltas, full = self._live(before)
         if not (self.key and deltas):
             return self._load([full, *deltas]).drop(_VERSION)
         changes = self._load(deltas)
@@ -71,55 +74,67 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        write = self._write(rows, self._writes(), is_full=True)
-        return self.spark.read.schema(rows.schema).parquet(files.escape_glob(write.path))
+        folder = self._write(rows, "full")
+        return self.spark.read.schema(rows.schema).parquet(files.escape_glob(folder))
 
     def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored rows; ``build`` is called and stored only if there are none yet."""
         return self.read() if self.exists() else self.replace(build())
 
-    def add(self, rows: DataFrame, tag: str = "") -> bool:
+    def add(self, rows: DataFrame, tag: str) -> bool:
         """Append ``rows``, or upsert them if the table has a key, at the cost of those rows only.
 
         Returns False, and does nothing, if ``tag`` was written before.
         """
-        if not re.fullmatch(_TAG, tag):
-            raise ValueError(f"A tag may hold only letters, digits, '_' and '-', not {tag!r}.")
-        writes = self._writes()
-        if tag and any(write.tag == tag for write in writes):
+        if not (tag and re.fullmatch(_TAG, tag)):
+            raise ValueError(f"A tag consists of letters, digits, '_' and '-', unlike {tag!r}.")
+        if self.has(tag):
             return False
-        writes.append(self._write(rows, writes, is_full=not writes, tag=tag))
-        if self.key and len(self._live(writes)) > _MOST_DELTAS + 1:
+        self._write(rows, f"{'delta' if self.exists() else 'full'}-{tag}")
+        if self.key and len(self._live()) > _MOST_DELTAS + 1:
             self.replace(self.read())
         return True
 
-    def _writes(self, before: str | None = None) -> list[_Write]:
-        writes = []
-        for marker in files.glob(self.spark, f"{files.escape_glob(self.path)}/*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            if name := _WRITE_NAME.fullmatch(folder.rsplit("/", 1)[1]):
-                writes.append(_Write(int(name[1]), name[2] == "full", name[3], folder))
-        return list(itertools.takewhile(lambda write: write.tag != before, writes))
-
-    def _live(self, writes: list[_Write]) -> list[_Write]:
-        """The last full write and everything after it."""
-        if not writes:
-            raise FileNotFoundError(f"No table has been stored in {self.path}.")
-        return writes[max(place for place, write in enumerate(writes) if write.is_full) :]
+    def _attempts(self) -> list[_Write]:
+        """All writes that were ever started, oldest first."""
+        names = map(_WRITE_NAME.fullmatch, files.names_in(self.spark, self.path))
+        return [
+            _Write(int(name[1]), name[2] == "full", name[3], f"{self.path}/{name[0]}")
+            for name in names
+            if name
+        ]
+
+    def _is_finished(self, write: _Write) -> bool:
+        return files.exists(self.spark, f"{write.path}/_SUCCESS")
+
+    def _tagged(self, attempts: list[_Write], tag: str | None) -> _Write | None:
+        return next((w for w in attempts if w.tag == tag and self._is_finished(w)), None)
+
+    def _newest_first(self, before: str | None = None) -> Iterator[_Write]:
+        """The finished writes. Markers are looked up lazily, since a stream leaves very many."""
+        attempts = self._attempts()
+        if limit := self._tagged(attempts, before):
+            attempts = attempts[: attempts.index(limit)]
+        return filter(self._is_finished, reversed(attempts))
+
+    def _live(self, before: str | None = None) -> list[_Write]:
+        """The writes that make up the table, from the newest back to the last full one."""
+        live = []
+        for write in self._newest_first(before):
+            live.append(write)
+            if write.is_full:
+                return live
+        raise FileNotFoundError(f"No table has been stored in {self.path}.")
 
     def _load(self, writes: list[_Write]) -> DataFrame:
         return self.spark.read.parquet(*(files.escape_glob(write.path) for write in writes))
 
-    def _write(
-        self, rows: DataFrame, earlier: list[_Write], is_full: bool, tag: str = ""
-    ) -> _Write:
-        version = earlier[-1].version + 1 if earlier else 0
-        kind = "full" if is_full else "delta"
-        # The random ending keeps a retry apart from what a failed attempt left behind.
-        folder = f"{self.path}/{version:010d}.{kind}.{tag}.{uuid.uuid4().hex[:8]}"
+    def _write(self, rows: DataFrame, name: str) -> str:
+        version = max((write.version + 1 for write in self._attempts()), default=0)
+        folder = f"{self.path}/{version:010d}-{name}"
         writer = rows.withColumn(_VERSION, F.lit(version)).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-        return _Write(version, is_full, tag, folder)
+        return folder
 
 
 class OutputFolder:

@@ -67,7 +67,7 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
-        if not files.glob(spark, f"{files.escape_glob(self._progress)}/commits/[0-9]*"):
+        if not files.matches_any(spark, f"{files.escape_glob(self._progress)}/commits/[0-9]*"):
             self.sink(spark.createDataFrame([], self.changes.schema), "no-input")
         return self.result()
 

@@ -40,7 +40,7 @@ def stopped_at(table, after_writing=False):
     """Expect the block to be killed just before, or just after, it adds rows to ``table``."""
     add = StoredTable.add
 
-    def add_or_stop(self, rows, tag=""):
+    def add_or_stop(self, rows, tag):
         is_target = self.path.endswith(f"/{table}")
         if after_writing or not is_target:
             add(self, rows, tag)
