@@ -18,14 +18,14 @@ class Key:
     A plain key is one column, and rows in which it is null belong to no group. A cross combines
     ``members``, and null is an ordinary value within it.
 
-    Keys of the same ``family`` are aggregated in one pass and attached with one join. That pays
-    when their columns, taken together, have far fewer combinations than the table has rows. It
-    never changes a result. A key without a family is handled by itself.
+    Keys that name the same ``cube`` are rolled up from one aggregate over all their columns and
+    attached with one join. That pays when those columns have far fewer combinations than the table
+    has rows, and it never changes a result. A key without a cube is handled by itself.
     """
 
     name: str
     members: tuple[str, ...] = ()
-    family: str | None = None
+    cube: str | None = None
     separator: str = SEPARATOR
 
     @property
@@ -51,16 +51,16 @@ def as_keys(keys: Iterable[Key | str]) -> tuple[Key, ...]:
     return tuple(Key(key) if isinstance(key, str) else key for key in keys)
 
 
-def in_family(family: str, keys: Iterable[Key | str]) -> tuple[Key, ...]:
-    """``keys`` as members of ``family``."""
-    return tuple(replace(key, family=family) for key in as_keys(keys))
+def in_cube(cube: str, keys: Iterable[Key | str]) -> tuple[Key, ...]:
+    """``keys`` as members of ``cube``."""
+    return tuple(replace(key, cube=cube) for key in as_keys(keys))
 
 
-def families(keys: Keys) -> list[tuple[Key, ...]]:
+def cubes(keys: Keys) -> list[tuple[Key, ...]]:
     """``keys`` split into the groups that are computed together."""
     groups: dict[object, list[Key]] = {}
     for key in as_keys(keys):
-        groups.setdefault(key.family or key, []).append(key)
+        groups.setdefault(key.cube or key, []).append(key)
     return [tuple(group) for group in groups.values()]
 
 

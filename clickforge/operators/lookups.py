@@ -4,7 +4,7 @@ Every group feature is made in two steps: aggregate a narrow table into a :class
 :func:`attach` it. No feature needs a window over the raw rows of a group.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -36,6 +36,10 @@ class Lookup:
             return self.unpack
         return {name: quoted(name) for name in self.table.columns if name not in self.on}
 
+    def only(self, names: Collection[str]) -> "Lookup":
+        """This lookup, which must not be a bundle, with just the values among ``names``."""
+        return replace(self, table=self.table.drop(*(set(self.values) - set(names))))
+
 
 def bundle(lookups: Sequence[Lookup], on: Sequence[str]) -> list[Lookup]:
     """Merge the lookups whose keys include ``on`` into one, so that they cost a single join.
@@ -72,8 +76,10 @@ class _Measured:
     hot: DataFrame | None
 
 
-def attach(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
-    """Append the values of ``lookups`` to ``rows``; a row without a match gets nulls.
+def attach(
+    rows: DataFrame, lookups: Sequence[Lookup], order: Sequence[str] | None = None
+) -> DataFrame:
+    """Append the values of ``lookups``, in ``order`` if given; a row without a match gets nulls.
 
     Each lookup is stored and measured. Small ones are broadcast; the others are shuffle-joined
     with their hot keys salted, and go first, while the rows are still narrow.
@@ -98,9 +104,9 @@ def attach(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
             joined = joins.left_join(joined, F.broadcast(table), on, match_nulls)
         else:
             joined = joins.salted_left_join(joined, table, on, step.hot, match_nulls)
-    return joined.selectExpr(
-        *map(quoted, rows.columns), *(f"{sql} AS {quoted(name)}" for name, sql in values)
-    )
+    sql_of = dict(values)
+    appended = (f"{sql_of[name]} AS {quoted(name)}" for name in order or sql_of)
+    return joined.selectExpr(*map(quoted, rows.columns), *appended)
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:

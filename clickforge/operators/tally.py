@@ -1,21 +1,22 @@
 """Sums per value of many keys at once, and their way back onto the rows.
 
-A tally is a long table ``(key_name, key_value, *per, *sums)``. For a family of keys, rows are
-first summed per *cell*, a distinct combination of all the family's columns, and every key is then
+A tally is a long table ``(key_name, key_value, *per, *sums)``. For a cube of keys, rows are
+first summed per *cell*, a distinct combination of all the cube's columns, and every key is then
 rolled up from the cells. Features travel back the same way. So thirty keys cost the large table
 hardly more than one key does.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clickforge.functions.keys import Key, Keys, as_keys, columns_of, families, feature_names
+from clickforge.functions.keys import Key, Keys, as_keys, columns_of, cubes, feature_names
 from clickforge.functions.sql import quoted, text_literal
-from clickforge.operators.joins import left_join, rows_matching
+from clickforge.operators.joins import broadcast_if_small, left_join, rows_matching
 from clickforge.operators.lookups import Lookup, attach
-from clickforge.operators.rows import distinct_keys, spread, union_by_name
+from clickforge.operators.rows import distinct_keys, not_null, spread, union_by_name
+from clickforge.runtime import checkpointed, map_concurrently
 
 KEY_NAME = "key_name"
 KEY_VALUE = "key_value"
@@ -42,18 +43,9 @@ def tally(
     rows: DataFrame, keys: Keys, sums: Mapping[str, Column], per: Sequence[str] = ()
 ) -> DataFrame:
     """Add up ``sums`` per non-null value of each key, and within it per the columns ``per``."""
-    parts = []
-    for family in families(keys):
-        cells = rows.groupBy(*map(quoted, columns_of([*family, *per]))).agg(
-            *(F.sum(value).alias(name) for name, value in sums.items())
-        )
-        totals = cells.select(key_entries(family), *per, *sums).dropna(subset=KEY_VALUE)
-        if not _is_plain(family):
-            totals = totals.groupBy(KEY_NAME, KEY_VALUE, *per).agg(
-                *(F.sum(name).alias(name) for name in sums)
-            )
-        parts.append(totals)
-    return union_by_name(parts)
+    return union_by_name(
+        _roll_up(_cells(rows, cube, sums, per), cube, list(sums), per) for cube in cubes(keys)
+    )
 
 
 def key_lookups(
@@ -62,25 +54,28 @@ def key_lookups(
     sums: Mapping[str, Column],
     features: Features,
     per: Sequence[str] = (),
-    only: Collection[str] | None = None,
+    extend: Callable[[DataFrame], DataFrame] = lambda totals: totals,
 ) -> list[Lookup]:
-    """Lookups that give each row ``features`` of the tally of ``rows`` itself.
+    """Lookups that give each row ``features`` of the tally of ``rows``, in one pass per cube.
 
-    ``only`` restricts them to some of the feature names.
+    ``extend`` may add columns to the tally for the features to read.
     """
-    return [
-        _family_lookup(rows, family, tally(rows, family, sums, per), features, per, only)
-        for family in families(keys)
-        if only is None or any(name in only for name in feature_names(family, features))
-    ]
+
+    def lookup_of(cube: Sequence[Key]) -> Lookup:
+        cells = _cells(rows, cube, sums, per)
+        if not _is_plain(cube):
+            cells = checkpointed(cells)
+        totals = extend(_roll_up(cells, cube, list(sums), per))
+        return _cube_lookup(cells.drop(*sums), cube, totals, features, per)
+
+    return map_concurrently(rows.sparkSession, lookup_of, cubes(keys))
 
 
 def with_key_features(
     rows: DataFrame, keys: Keys, sums: Mapping[str, Column], features: Features
 ) -> DataFrame:
     """Append the features of :func:`key_lookups`, in the order of ``keys``."""
-    attached = attach(rows, key_lookups(rows, keys, sums, features))
-    return attached.selectExpr(*map(quoted, [*rows.columns, *feature_names(keys, features)]))
+    return attach(rows, key_lookups(rows, keys, sums, features), feature_names(keys, features))
 
 
 def lookups_from(
@@ -90,43 +85,56 @@ def lookups_from(
 
     They hold only the entries that ``rows`` need, so a small batch gets small lookups.
     """
-    lookups = []
-    for family in families(keys):
-        lookup = _family_lookup(rows, family, totals, features)
-        if _is_plain(family):
-            lookup = Lookup(rows_matching(lookup.table, rows, lookup.on), lookup.on)
-        lookups.append(lookup)
-    return lookups
 
+    def lookup_of(cube: Sequence[Key]) -> Lookup:
+        lookup = _cube_lookup(distinct_keys(rows, *columns_of(cube)), cube, totals, features)
+        if _is_plain(cube):
+            return Lookup(rows_matching(lookup.table, rows, lookup.on), lookup.on)
+        return lookup
 
-def _is_plain(family: Sequence[Key]) -> bool:
-    """Whether the family is a single column, whose cells already are its tally."""
-    return len(family) == 1 and not family[0].members
+    return map_concurrently(rows.sparkSession, lookup_of, cubes(keys))
 
 
-def _family_lookup(
-    rows: DataFrame,
-    family: Sequence[Key],
+def _is_plain(cube: Sequence[Key]) -> bool:
+    """Whether the cube is a single column, whose cells already are its tally."""
+    return len(cube) == 1 and not cube[0].members
+
+
+def _cells(
+    rows: DataFrame, cube: Sequence[Key], sums: Mapping[str, Column], per: Sequence[str]
+) -> DataFrame:
+    groups = rows.groupBy(*map(quoted, columns_of([*cube, *per])))
+    return groups.agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+
+
+def _roll_up(
+    cells: DataFrame, cube: Sequence[Key], sums: Sequence[str], per: Sequence[str]
+) -> DataFrame:
+    entries = not_null(cells.select(key_entries(cube), *per, *sums), KEY_VALUE)
+    if _is_plain(cube):
+        return entries
+    return entries.groupBy(KEY_NAME, KEY_VALUE, *per).agg(*(F.sum(n).alias(n) for n in sums))
+
+
+def _cube_lookup(
+    cells: DataFrame,
+    cube: Sequence[Key],
     totals: DataFrame,
     features: Features,
     per: Sequence[str] = (),
-    only: Collection[str] | None = None,
 ) -> Lookup:
-    """The features of all keys of ``family``, side by side for each cell of ``rows``."""
-    names = [key.name for key in family]
+    """The features of all keys of ``cube``, side by side for each of the distinct ``cells``."""
+    on, names = cells.columns, [key.name for key in cube]
     slots = {f"_value_{place}": value for place, value in enumerate(features.values())}
     values = totals.where(F.col(KEY_NAME).isin(names)).select(
         KEY_NAME, KEY_VALUE, *per, *(value.alias(slot) for slot, value in slots.items())
     )
-    on = columns_of([*family, *per])
-    if _is_plain(family):
-        value = F.col(KEY_VALUE).try_cast(rows.schema[on[0]].dataType)
-        wide = values.select(value, *on[1:], *slots)
+    if _is_plain(cube):
+        wide = values.select(F.col(KEY_VALUE).try_cast(cells.schema[0].dataType), *on[1:], *slots)
     else:
-        entries = spread(distinct_keys(rows, *on), on).select("*", key_entries(family))
-        matched = left_join(entries, values, [KEY_NAME, KEY_VALUE, *per], match_nulls=True)
+        entries = spread(cells, on).select("*", key_entries(cube))
+        entry = [KEY_NAME, KEY_VALUE, *per]
+        matched = left_join(entries, broadcast_if_small(values), entry, match_nulls=True)
         wide = matched.groupBy(*map(quoted, on)).pivot(KEY_NAME, names).agg(*map(F.max, slots))
-    columns = feature_names(family, features)
-    unwanted = [] if only is None else [name for name in columns if name not in only]
-    table = wide.toDF(*on, *columns).drop(*unwanted)
-    return Lookup(table, on, match_nulls=bool(per) or not _is_plain(family))
+    table = wide.toDF(*on, *feature_names(cube, features))
+    return Lookup(table, on, match_nulls=bool(per) or not _is_plain(cube))

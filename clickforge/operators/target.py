@@ -64,7 +64,8 @@ def target_statistics(rows: DataFrame, keys: Keys, label: str) -> DataFrame:
 def target_encode(rows: DataFrame, statistics: DataFrame, keys: Keys, label: str) -> DataFrame:
     """Encode ``rows`` with the :func:`target_statistics` of other rows; unseen keys get nulls."""
     features = _target_features(label, F.col(LABELLED), F.col(CLICKS))
-    return attach(rows, lookups_from(statistics, rows, keys, features))
+    lookups = lookups_from(statistics, rows, keys, features)
+    return attach(rows, lookups, feature_names(keys, features))
 
 
 def out_of_fold_lookups(
@@ -80,7 +81,8 @@ def target_encode_out_of_fold(
     rows: DataFrame, keys: Keys, label: str, fold: str = FOLD
 ) -> DataFrame:
     """Append ``<key>_<label>_mean`` and ``_std`` such that no row sees its own label."""
-    return attach(rows, out_of_fold_lookups(rows, keys, label, fold))
+    lookups = out_of_fold_lookups(rows, keys, label, fold)
+    return attach(rows, lookups, feature_names(keys, target_templates(label)))
 
 
 def target_encode_nested(

@@ -43,7 +43,7 @@ def past_only_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and click rates as they stood in the minute before each ad was shown."""
     shown_at = minute_stamp(F.col(DATE))
     rows = preset.read_impressions(spark, data_dir).withColumn("shown_at", shown_at)
-    # Per minute, the combinations of these keys are too many to be worth handling as a family.
+    # Per minute, the combinations of these keys are too many to be worth handling as a cube.
     keys = [key.name for key in ENTITY_KEYS]
     return preset.new_columns(attach(rows, past_only_lookups(rows, keys, LABEL, "shown_at")), rows)
 

@@ -1,7 +1,6 @@
 """Row-wise preparation of impressions: cleaning, time features, crosses, codes and folds."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickforge.functions.clock import HOUR_POSITIONS
 from clickforge.functions.keys import feature_names
@@ -9,7 +8,7 @@ from clickforge.models.matrix import feature_array
 from clickforge.operators import aggregates, dictionaries
 from clickforge.operators.lookups import attach
 from clickforge.operators.rows import report_table, split_by_label, stack, with_crosses
-from clickforge.operators.tally import lookups_from, tally
+from clickforge.operators.tally import key_lookups
 from clickforge.plans import preset
 from clickforge.plans.preset import CAMPAIGN, CATEGORY, ID, LABEL, PAGE, PRODUCT, ROW_KEY
 from clickforge.sources.stored import OutputFolder
@@ -57,11 +56,12 @@ def compat_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = preset.timed(preset.read_impressions(spark, data_dir), legacy=True)
     crosses = preset.ad_viewer_crosses(legacy=True)
-    values = dictionaries.with_codes(tally(rows, crosses, aggregates.count_sums()))
-    features = {"{key}": F.col(dictionaries.CODE), **aggregates.count_features()}
+    features = {**dictionaries.code_features(), **aggregates.count_features()}
+    sums = aggregates.count_sums()
+    lookups = key_lookups(rows, crosses, sums, features, extend=dictionaries.with_codes)
     names = [name for template in features for name in feature_names(crosses, [template])]
-    encoded = attach(rows, lookups_from(values, rows, crosses, features))
-    return encoded.select(*ROW_KEY, *HOUR_POSITIONS, *names)
+    encoded = attach(rows, lookups).select(*ROW_KEY, *HOUR_POSITIONS, *names)
+    return dictionaries.codes_as_keys(encoded, crosses)
 
 
 def one_hot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

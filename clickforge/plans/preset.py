@@ -1,12 +1,13 @@
 """What the generic operators need to know about the ad tables: columns, codes, keys and seeds."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickforge.functions.clock import TimeParts
-from clickforge.functions.keys import Key, cross, crosses_between, crosses_within, in_family
+from clickforge.functions.keys import Key, as_keys, cross, crosses_between, crosses_within, in_cube
 from clickforge.functions.recode import recode
 from clickforge.operators.folds import FOLD, with_folds
 from clickforge.operators.rows import stack, with_time_features
@@ -60,9 +61,17 @@ ENCODING_FOLD = "encoding_fold"
 MODEL_FOLD = "model_fold"
 
 
+def _cube_of(key: Key) -> str | None:
+    """Users grow with the log and share no cube. The other attributes have few combinations."""
+    if USER in key.columns:
+        return None
+    sides = {"ad" if name in (*AD_COLUMNS, CATEGORY) else "viewer" for name in key.columns}
+    return " and ".join(sorted(sides))
+
+
 def keys(*wanted: Key | str) -> tuple[Key, ...]:
-    """Keys over the attributes. Users grow with the log; all other attributes form one family."""
-    return tuple(Key(USER) if key == USER else in_family("catalogue", [key])[0] for key in wanted)
+    """Keys over the attributes, in cubes that stay small enough to broadcast."""
+    return tuple(replace(key, cube=_cube_of(key)) for key in as_keys(wanted))
 
 
 PLACEMENT = cross(*AD_COLUMNS, name="product_campaign_webpage_id")
@@ -74,7 +83,7 @@ ID_KEYS = keys(USER, *AD_COLUMNS, CATEGORY)
 CATEGORY_KEYS = ID_KEYS + keys("gender", "user_group_id")
 BASE_KEYS = CATEGORY_KEYS + keys("age_level", "user_depth", "var_1")
 TARGET_KEYS = BASE_KEYS + keys(PLACEMENT, AUDIENCE)
-CLOCK_KEYS = in_family("clock", ["day", "hour", "time_bin_7"])
+CLOCK_KEYS = in_cube("clock", ["day", "hour", "time_bin_7"])
 TRIPLES = keys(*crosses_within(AD_COLUMNS + VIEWER_COLUMNS, size=3))
 
 

@@ -4,8 +4,8 @@ WITH entries AS (
     UNION ALL SELECT dataset, is_click, 'campaign_id', campaign_id::TEXT FROM raw
     UNION ALL SELECT dataset, is_click, 'webpage_id', webpage_id::TEXT FROM raw
     UNION ALL SELECT dataset, is_click, 'product_category_id', product_category_id::TEXT FROM raw
-    UNION ALL SELECT dataset, is_click, 'product_campaign_webpage_id', product_campaign_webpage_id::TEXT
-        FROM raw
+    UNION ALL SELECT dataset, is_click, 'product_campaign_webpage_id',
+        product_campaign_webpage_id::TEXT FROM raw
 ), supported AS (
     SELECT *, count(is_click) OVER (PARTITION BY key_name, value) AS support
     FROM entries QUALIFY dataset = 'test'

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickforge.functions.keys import Key, feature_names
+from clickforge.functions.keys import Key, feature_names, in_cube
 from clickforge.operators import aggregates, shares
 from clickforge.operators.aggregates import ROW_COUNT, aggregate_lookup
 from clickforge.operators.lookups import Lookup, attach, bundle
@@ -60,7 +60,9 @@ USER_PRODUCT_HISTORY = {
 
 MEASURES = ("user_depth", "user_group_id", "var_1")
 
-USER_SHARE_FEATURES = preset.keys(PRODUCT, CATEGORY, CAMPAIGN, PAGE, preset.PLACEMENT, "time_bin_7")
+USER_SHARE_FEATURES = in_cube(
+    "exposure", [PRODUCT, CATEGORY, CAMPAIGN, PAGE, preset.PLACEMENT, "time_bin_7"]
+)
 PRODUCT_SHARE_FEATURES = preset.keys(CAMPAIGN, PAGE)
 CONTEXT_SHARE_FEATURES = preset.keys("gender", "user_group_id", "var_1")
 CONTEXTS = {"campaign": CAMPAIGN, "webpage": PAGE}
@@ -118,21 +120,13 @@ def moment_names(crosses: Sequence[Key]) -> list[str]:
     ]
 
 
-def count_and_moment_lookups(
-    rows: DataFrame, keys: Sequence[Key], names: Sequence[str]
-) -> list[Lookup]:
-    """The count and moment features among ``names``, all from one tally over ``keys``."""
-    sums = {**aggregates.count_sums(), **aggregates.moment_sums(MEASURES)}
-    features = {**aggregates.count_features(), **aggregates.moment_features(MEASURES)}
-    return key_lookups(rows, keys, sums, features, only=set(names))
-
-
 def group_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical audience of each key value: mean and deviation of depth, group and ``var_1``."""
     rows, crosses = _read_prepared(spark, data_dir), preset.crosses()
     names = moment_names(crosses)
-    lookups = count_and_moment_lookups(rows, preset.CATEGORY_KEYS + crosses, names)
-    return attach(rows, lookups).select(*ROW_KEY, *names)
+    sums, features = aggregates.moment_sums(MEASURES), aggregates.moment_features(MEASURES)
+    lookups = key_lookups(rows, preset.CATEGORY_KEYS + crosses, sums, features)
+    return attach(rows, [lookup.only(names) for lookup in lookups]).select(*ROW_KEY, *names)
 
 
 def daily_mean_lookups(rows: DataFrame) -> list[Lookup]:

@@ -20,6 +20,8 @@ _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM never compiles longer methods, and stages with about 80 columns generate them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression dominates planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from clickforge.functions.keys import cross, in_family
+from clickforge.functions.keys import cross, in_cube
 from clickforge.operators import aggregates, joins, ordered, sequences
 from clickforge.operators.folds import with_folds
 from clickforge.operators.lookups import Lookup, attach, bundle, lookup_join
@@ -105,10 +105,10 @@ def test_bundling_changes_no_value(skewed):
     assert_same_rows(attach(rows, bundle(lookups, ["key"])), attach(rows, lookups))
 
 
-def test_families_change_no_value(skewed):
+def test_sharing_a_cube_changes_no_value(skewed):
     rows = skewed.withColumn("name", F.concat(F.lit("n"), F.nullif(F.col("id") % 4, F.lit(0))))
     keys = ["key", "name", cross("key", "name")]
-    together = aggregates.count_encode(rows, in_family("all", keys))
+    together = aggregates.count_encode(rows, in_cube("all", keys))
     assert_same_rows(together, aggregates.count_encode(rows, keys))
 
 
@@ -117,8 +117,8 @@ def test_a_lookup_may_not_hide_a_column(skewed):
         lookup_join(skewed, skewed, ["key"])
 
 
-def test_thirty_two_count_keys_cost_three_joins(spark, small_dir):
-    assert plan_of(statistics.count_encode(spark, small_dir)).count(") BroadcastHashJoin") == 3
+def test_thirty_two_count_keys_cost_one_join_per_cube(spark, small_dir):
+    assert plan_of(statistics.count_encode(spark, small_dir)).count(") BroadcastHashJoin") == 5
 
 
 def test_a_salted_join_reads_only_the_columns_it_needs(spark, small_dir, as_if_large):

@@ -10,7 +10,7 @@ from clickforge.plans.scoring import Scorer
 from clickforge.sources import delivery, inputs
 from clickforge.streaming import ingest, serving
 from tests import awkward
-from tests.support import assert_same_rows, column, run_sql, stopped_at
+from tests.support import assert_same_rows, column, pairwise_auc, run_sql, stopped_at, to_pandas
 
 TABLES = {
     "stream_clean_impressions": "clean_impressions",
@@ -66,6 +66,16 @@ def test_streamed_scores_equal_the_stored_models_scores(spark, awkward_dir, tmp_
     assert scores.where("probability > 0 AND probability < 1").count() == new.count()
 
 
+def test_streamed_scores_rank_the_clicks_of_new_impressions(spark, medium_dir):
+    scores = serving.stream_click_scoring(spark, medium_dir, settings=BoostingSettings(rounds=2))
+    labelled = to_pandas(scores).dropna()
+    assert pairwise_auc(labelled.is_click, labelled.probability) > 0.65
+
+
+def test_a_stream_without_input_has_an_empty_outcome(tmp_path, folder):
+    assert ingest.csv_ingest_job(str(tmp_path), folder).drain().collect() == []
+
+
 def test_each_landed_file_is_taken_in_once(tmp_path, folder):
     landing = tmp_path / "landing"
     (landing / "template").mkdir(parents=True)
