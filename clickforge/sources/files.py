@@ -2,7 +2,6 @@
 
 import hashlib
 import re
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -30,26 +29,27 @@ def exists(spark: SparkSession, path: str) -> bool:
     return location.system.exists(location.path)
 
 
-def _matches(spark: SparkSession, pattern: str) -> Sequence[object]:
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match ``pattern``, sorted."""
     location = _locate(spark, pattern)
-    return location.system.globStatus(location.path) or []
+    matches = location.system.globStatus(location.path) or []
+    return sorted(status.getPath().toString() for status in matches)
 
 
-def matches_any(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches ``pattern``."""
-    return len(_matches(spark, pattern)) > 0
+def readable_paths(spark: SparkSession, *patterns: str) -> list[str]:
+    """What matches ``patterns``, for a reader, which would refuse a pattern without matches."""
+    return [escape_glob(path) for pattern in patterns for path in glob(spark, pattern)]
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the entries of ``folder``; none if it does not exist."""
-    entries = _matches(spark, f"{escape_glob(folder)}/*")
-    return sorted(status.getPath().getName() for status in entries)
+    return [path.rsplit("/", 1)[1] for path in glob(spark, f"{escape_glob(folder)}/*")]
 
 
 def fingerprint(spark: SparkSession, *patterns: str) -> str:
     """A short digest of the names, sizes and modification times of all files under ``patterns``."""
-    present = [pattern for pattern in patterns if matches_any(spark, pattern)]
-    listing = spark.read.load(present, "binaryFile", recursiveFileLookup=True)
+    paths = readable_paths(spark, *patterns)
+    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
     (combined,) = listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").collect()
     return digest(combined[0])
 
