@@ -42,13 +42,17 @@ def training_partitions(rows: DataFrame) -> int:
 
 
 @contextlib.contextmanager
-def cached_for_training(rows: DataFrame) -> Iterator[DataFrame]:
-    """``rows`` in even partitions and a fixed order, cached while the block runs.
+def cached_for_training(rows: DataFrame, reorder: bool = True) -> Iterator[DataFrame]:
+    """``rows`` in :func:`training_partitions`, cached while the block runs.
 
-    The order makes seeded row sampling repeatable.
+    ``reorder`` deals and sorts them by id, which makes seeded row sampling repeatable. Rows of a
+    stored table have a fixed order already and are better spared that shuffle.
     """
-    spread = rows.repartition(training_partitions(rows), ROW_ID)
-    cached = spread.sortWithinPartitions(ROW_ID).persist()
+    partitions = training_partitions(rows)
+    if reorder:
+        cached = rows.repartition(partitions, ROW_ID).sortWithinPartitions(ROW_ID).persist()
+    else:
+        cached = rows.coalesce(partitions).persist()
     try:
         yield cached
     finally:

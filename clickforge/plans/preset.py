@@ -45,8 +45,18 @@ UNKNOWN = -1
 GENDER_CODES = {"Female": 0, "Male": 1}
 USER_GROUP_CODES = {
     0: 0,
-    **{group: 2 * group - 1 for group in range(1, 7)},
-    **{group: 2 * (group - 6) for group in range(7, 13)},
+    1: 1,
+    2: 3,
+    3: 5,
+    4: 7,
+    5: 9,
+    6: 11,
+    7: 2,
+    8: 4,
+    9: 6,
+    10: 8,
+    11: 10,
+    12: 12,
 }
 
 # The log starts on day 2 of the month. Trailing rates are given from the next day to the last.
