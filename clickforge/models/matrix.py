@@ -54,6 +54,8 @@ def cached_for_training(rows: DataFrame, reorder: bool = True) -> Iterator[DataF
     else:
         cached = rows.coalesce(partitions).persist()
     try:
+        # Fill the cache now, or fits that start together would each compute the same partitions.
+        cached.count()
         yield cached
     finally:
         cached.unpersist()

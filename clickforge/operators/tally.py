@@ -15,7 +15,7 @@ from clickforge.functions.keys import Key, Keys, as_keys, columns_of, cubes, fea
 from clickforge.functions.sql import quoted, text_literal
 from clickforge.operators.joins import broadcast_if_small, left_join, rows_matching
 from clickforge.operators.lookups import Lookup, attach
-from clickforge.operators.rows import distinct_keys, not_null, spread, union_by_name
+from clickforge.operators.rows import distinct_keys, not_null, union_by_name
 from clickforge.runtime import checkpointed, map_concurrently
 
 KEY_NAME = "key_name"
@@ -132,7 +132,8 @@ def _cube_lookup(
     if _is_plain(cube):
         wide = values.select(F.col(KEY_VALUE).try_cast(cells.schema[0].dataType), *on[1:], *slots)
     else:
-        entries = spread(cells, on).select("*", key_entries(cube))
+        # With the cells partitioned first, the pivot needs no shuffle of their many entries.
+        entries = cells.repartition(*map(quoted, on)).select("*", key_entries(cube))
         entry = [KEY_NAME, KEY_VALUE, *per]
         matched = left_join(entries, broadcast_if_small(values), entry, match_nulls=True)
         wide = matched.groupBy(*map(quoted, on)).pivot(KEY_NAME, names).agg(*map(F.max, slots))
