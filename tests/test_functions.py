@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickforge.functions import clock
-from clickforge.functions.keys import cross, crosses_between, crosses_within
+from clickforge.functions.keys import cross, crosses_between, crosses_within, in_cube
 from clickforge.functions.recode import recode
-from clickforge.operators import aggregates, narrowing
+from clickforge.operators import aggregates, folds, metrics, narrowing, target
 from clickforge.operators.history import TrailingRates
 from clickforge.operators.rows import with_crosses, with_time_features
 from clickforge.plans import preset
@@ -59,6 +59,22 @@ def test_cross_lists():
     assert len(preset.count_keys()) == 32
 
 
+def test_operators_work_on_tables_that_are_not_about_ads(spark):
+    purchases = spark.range(200).selectExpr(
+        "id",
+        "concat('customer ', id % 9) AS customer",
+        "if(id % 2 = 0, \"Bo's\", 'Åby') AS store",
+        "id % 3 / 2 AS aisle",
+        "int(id % 2) AS returned",
+    )
+    keys = ["customer", *in_cube("shop", ["store", "aisle", cross("store", "aisle")])]
+    rows = folds.with_folds(purchases, "returned", folds=5, seeds={"fold": 7})
+    rows = target.target_encode_out_of_fold(aggregates.count_encode(rows, keys), keys, "returned")
+    assert set(column(rows, "store_aisle_count")) == {33, 34}
+    aucs = metrics.roc_auc(rows, "returned", "store_returned_mean", groups=["fold"])
+    assert column(aucs, "auc", "fold") == [1] * 5
+
+
 def test_unknown_aggregate_methods_are_named(spark):
     with pytest.raises(ValueError, match="median"):
         aggregates.aggregate_join(spark.range(1), spark.range(1), ["id"], {"id": ["median"]})

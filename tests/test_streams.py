@@ -76,6 +76,30 @@ def test_a_stream_without_input_has_an_empty_outcome(tmp_path, folder):
     assert ingest.csv_ingest_job(str(tmp_path), folder).drain().collect() == []
 
 
+def test_a_running_stream_takes_files_as_they_come_and_sheds_floods_of_copies(
+    spark, tmp_path, folder
+):
+    landing = Path(inputs.location(tmp_path, inputs.FEED))
+    landing.mkdir()
+    feed = inputs.read_stream(spark, str(tmp_path), inputs.FEED)
+    job, settings = ingest.clean_impressions_job(feed, folder), spark.conf.getAll
+    query = job.start(every="200 milliseconds")
+    try:
+        for number in (1, 2):
+            rows = awkward.impressions(range(number)) * 2000
+            awkward.write_table(tmp_path / "incoming", inputs.FEED, rows)
+            (tmp_path / "incoming").rename(landing / f"{number}.parquet")
+            query.processAllAvailable()
+            assert column(job.result(), "id") == list(range(number))
+        batches = [progress for progress in query.recentProgress if progress.numInputRows]
+    finally:
+        query.stop()
+    state = batches[-1].stateOperators[0].customMetrics
+    assert state["numDroppedDuplicateRows"] == 1
+    assert any(name.startswith("rocksdb") for name in state)
+    assert spark.conf.getAll == settings
+
+
 def test_each_landed_file_is_taken_in_once(tmp_path, folder):
     landing = tmp_path / "landing"
     (landing / "template").mkdir(parents=True)
