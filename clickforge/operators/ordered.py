@@ -63,6 +63,32 @@ def previous_values(
     return joined.withColumn(name, previous).drop(_SLICE)
 
 
+def filled_forward(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Replace each null in ``columns`` by the column's latest earlier value in the group, if any."""
+    sliced, cut_groups = _slice(rows, groups, order)
+    in_slice = Window.partitionBy(*groups, _SLICE).orderBy(*order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    result = sliced.withColumns({name: F.last(name, True).over(so_far) for name in columns})
+    if cut_groups is None:
+        return result.drop(_SLICE)
+    carries = {name: f"_carry_{place}" for place, name in enumerate(columns)}
+    ends = cut_groups.groupBy(*groups, _SLICE).agg(
+        *(
+            F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order))).alias(carry)
+            for name, carry in carries.items()
+        )
+    )
+    earlier = _across_slices(groups).rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.withColumns({name: F.last(name, True).over(earlier) for name in carries.values()})
+    return (
+        left_join(result, broadcast_if_small(carried), [*groups, _SLICE], match_nulls=True)
+        .withColumns({name: F.coalesce(name, carry) for name, carry in carries.items()})
+        .drop(_SLICE, *carries.values())
+    )
+
+
 def _across_slices(groups: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*groups).orderBy(_SLICE)
 

@@ -75,6 +75,12 @@ def remove_on_exit(spark: SparkSession, own_folder: str) -> None:
     location.system.deleteOnExit(location.path)
 
 
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a scratch folder that this application made."""
+    location = _locate(spark, own_folder)
+    location.system.delete(location.path, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new text file."""
     location = _locate(spark, path)
