@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickforge.llm.arrays import Ragged, find, mix, ranges, runs
-from clickforge.llm.keyed import without_keys
+from clickforge.llm.keyed import SideTable
 from clickforge.llm.text import BATCH_BYTES, bare_words, map_texts, shingles
 from clickforge.operators.ordered import total_before
 from clickforge.runtime import checkpointed
@@ -85,7 +85,7 @@ def find_contamination(
 
 def remove_contaminated(documents: DataFrame, found: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     """``documents`` without those that :func:`find_contamination` has ``found``."""
-    return without_keys(documents, found.select(F.col("doc_id").alias(doc_id)), doc_id)
+    return SideTable(found.select(F.col("doc_id").alias(doc_id))).missing(documents, doc_id)
 
 
 class ItemIndex:

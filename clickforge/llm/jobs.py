@@ -1,14 +1,25 @@
 """The corpus jobs. Each applies one operator, with its production settings, to whole tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickforge.llm import tables
+from clickforge.llm import pii, tables
 from clickforge.llm.bpe import BytePairCodec
 from clickforge.llm.contamination import find_contamination
+from clickforge.llm.jaccard import JaccardSettings, jaccard_join
+from clickforge.llm.urls import ALLOW, BLOCK, judge_urls
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 
+# The crawl's rules, as host, path and verdict.
+URL_RULES = (
+    ("com", "/", ALLOW),
+    ("example.com", "/en/", BLOCK),
+    ("www.example.com", "/en/", ALLOW),
+    ("net", "/es/", BLOCK),
+    ("net", "/fr/", BLOCK),
+)
+
 
 def token_digests(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
@@ -28,3 +39,36 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the benchmark items that each document contains."""
     documents = tables.read(spark, data_dir, tables.DOCUMENTS)
     return find_contamination(documents, tables.read(spark, data_dir, tables.BENCHMARK))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by the longest rule that fits its URL."""
+    listed = spark.range(1).select(F.explode(F.lit([list(rule) for rule in URL_RULES])).alias("rule"))
+    rules = listed.selectExpr("rule[0] AS host", "rule[1] AS path", "rule[2] AS verdict")
+    return judge_urls(tables.read(spark, data_dir, tables.PAGES), rules)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and locate the personal data in every document."""
+
+    def listing(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
+
+    def of_kinds(*names: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*names))
+
+    known = [kind.name for kind in pii.SEED_KINDS]
+    documents = tables.read(spark, data_dir, tables.DOCUMENTS).select("doc_id", "text")
+    return pii.with_personal_data(documents).select(
+        "doc_id",
+        *(F.size(of_kinds(name)).cast("long").alias(f"n_{name}") for name in known),
+        F.sha2(listing(of_kinds(*known)), 256).alias("base_sha256"),
+        listing(F.col("spans")).alias("spans"),
+    )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose four-word shingles are at least 85% alike."""
+    settings = JaccardSettings(shingle_words=4, threshold_percent=85)
+    return jaccard_join(tables.read(spark, data_dir, tables.DOCUMENTS), settings)

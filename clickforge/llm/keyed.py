@@ -1,6 +1,4 @@
-"""Bringing a narrow table to many rows by key: broadcast if measured small, else a salted join."""
-
-from collections.abc import Sequence
+"""Bringing a narrow table to many rows by key: broadcast if measured small, else a shuffle join."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,25 +7,34 @@ from clickforge.functions.sql import quoted
 from clickforge.operators import joins
 from clickforge.runtime import checkpointed
 
+# These tables have few columns, so their hash tables take many times their measured size.
+_BROADCAST_BYTES = 8 << 20
 
-def attach(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left-join ``table`` to ``rows``, of which one key may hold any share."""
-    stored = checkpointed(table)
-    if joins.fits_broadcast(stored):
-        return joins.left_join(rows, F.broadcast(stored), on)
-    return joins.salted_left_join(rows, stored, on, joins.hot_keys(rows, on))
 
+class SideTable:
+    """A table that is stored and measured once, and then joined as often as needed."""
 
-def with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose id ``key`` occurs in ``wanted``."""
-    return _filtered(rows, wanted, key, "semi")
+    def __init__(self, table: DataFrame):
+        self.rows = checkpointed(table)
+        limit = table.sparkSession.conf.get(joins.BROADCAST_SETTING, str(_BROADCAST_BYTES))
+        self.bytes = joins.measured_bytes(self.rows)
+        self._is_small = self.bytes <= int(limit)
 
+    def attach(self, rows: DataFrame, *on: str, **renamed: str) -> DataFrame:
+        """Left-join the table, with columns ``renamed``, to ``rows``. Hot keys are salted."""
+        table = self.rows.withColumnsRenamed(renamed)
+        if self._is_small:
+            return joins.left_join(rows, F.broadcast(table), on)
+        return joins.salted_left_join(rows, table, on, joins.hot_keys(rows, on))
 
-def without_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose id ``key`` is null or does not occur in ``unwanted``."""
-    return _filtered(rows, unwanted, key, "anti")
+    def matching(self, rows: DataFrame, row_id: str) -> DataFrame:
+        """The rows whose id occurs in the table."""
+        return self._filtered(rows, row_id, "semi")
 
+    def missing(self, rows: DataFrame, row_id: str) -> DataFrame:
+        """The rows whose id is null or does not occur in the table."""
+        return self._filtered(rows, row_id, "anti")
 
-def _filtered(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
-    listed = joins.broadcast_if_small(keys.select(quoted(key)))
-    return rows.join(listed, key, how).select(*map(quoted, rows.columns))
+    def _filtered(self, rows: DataFrame, row_id: str, how: str) -> DataFrame:
+        ids = self.rows.select(quoted(row_id)).hint("broadcast" if self._is_small else "merge")
+        return rows.join(ids, row_id, how).select(*map(quoted, rows.columns))
