@@ -3,13 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickforge.llm import pii, tables
+from clickforge.llm import lattice, pii, tables, toxicity
 from clickforge.llm.bpe import BytePairCodec
 from clickforge.llm.contamination import find_contamination
 from clickforge.llm.jaccard import JaccardSettings, jaccard_join
+from clickforge.llm.language import fit_language_model
 from clickforge.llm.urls import ALLOW, BLOCK, judge_urls
+from clickforge.llm.word_counts import count_words, unigram_scores
 
 WORD_VOCABULARY = "word_bpe_49k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 # The crawl's rules, as host, path and verdict.
 URL_RULES = (
@@ -27,23 +30,18 @@ def token_digests(
     """Encode and decode every document; return its token count and a digest of either result."""
     codec = BytePairCodec(tables.vocabulary_path(WORD_VOCABULARY, tokenizer_dir))
     documents = tables.read(spark, data_dir, tables.DOCUMENTS)
+    decimals = F.array_join(F.col("coded.ids").cast("array<string>"), " ")
     return documents.select("doc_id", codec.round_trip("text").alias("coded")).select(
         "doc_id",
         F.size("coded.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(decimals, 256).alias("ids_sha256"),
         F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
-def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the benchmark items that each document contains."""
-    documents = tables.read(spark, data_dir, tables.DOCUMENTS)
-    return find_contamination(documents, tables.read(spark, data_dir, tables.BENCHMARK))
-
-
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the longest rule that fits its URL."""
-    listed = spark.range(1).select(F.explode(F.lit([list(rule) for rule in URL_RULES])).alias("rule"))
+    listed = spark.range(1).select(F.explode(F.lit(list(map(list, URL_RULES)))).alias("rule"))
     rules = listed.selectExpr("rule[0] AS host", "rule[1] AS path", "rule[2] AS verdict")
     return judge_urls(tables.read(spark, data_dir, tables.PAGES), rules)
 
@@ -68,7 +66,59 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language with a model that a quarter of them are kept from."""
+    documents, held_out = tables.read(spark, data_dir, tables.DOCUMENTS), _is_in_fold(2, 4)
+    model = fit_language_model(documents.where(~held_out))
+    return documents.withColumn("guess", model.predict("text")).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("guess.lang").alias("lang_pred"),
+        "guess.score",
+        "guess.rejected",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity with a model that a fifth of them are kept from."""
+    documents, held_out = tables.read(spark, data_dir, tables.DOCUMENTS), _is_in_fold(0, 5)
+    labels = tables.read(spark, data_dir, tables.LABELS)
+    model = toxicity.fit_toxicity_model(documents.where(~held_out), labels.where(~held_out))
+    score = model.score("text").alias("score")
+    scored = documents.select("doc_id", held_out.alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose four-word shingles are at least 85% alike."""
     settings = JaccardSettings(shingle_words=4, threshold_percent=85)
     return jaccard_join(tables.read(spark, data_dir, tables.DOCUMENTS), settings)
+
+
+def likelihood_scores(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Score every document by a subword model and a word baseline, both blind to a seventh."""
+    documents, held_out = tables.read(spark, data_dir, tables.DOCUMENTS), _is_in_fold(2, 7)
+    prior = lattice.read_vocabulary(tables.vocabulary_path(PIECE_VOCABULARY, tokenizer_dir))
+    counts = count_words(documents.where(~held_out))
+    score = lattice.adapt(prior, counts).score("text").alias("score")
+    return unigram_scores(documents, counts, "doc_id", score).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "unigram.n_tokens",
+        "unigram.n_known",
+        F.lit(counts.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram.score").alias("base_score"),
+        "score",
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the benchmark items that each document contains."""
+    documents = tables.read(spark, data_dir, tables.DOCUMENTS)
+    return find_contamination(documents, tables.read(spark, data_dir, tables.BENCHMARK))
+
+
+def _is_in_fold(fold: int, folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
