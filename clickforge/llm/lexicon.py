@@ -14,6 +14,7 @@ from clickforge.llm.arrays import Ragged
 from clickforge.llm.text import BATCH_BYTES, bare_words, map_texts
 from clickforge.runtime import briefly_written
 
+_ENDINGS = {"*": "", "+": "."}
 _STEM_LENGTHS = range(3, 8)
 _LONGEST_TERM = 40
 _SHORTLIST = 3000
@@ -22,15 +23,17 @@ _LEAST_LIFT = 50
 # and chance must be this unlikely, in nats, to have put its occurrences there.
 _LEAST_SURPRISE = 10
 _MOST_USES_PER_TEXT = 4
+# Of terms that explain at least this share of what the best one does, the narrowest is taken.
+_AS_GOOD = 0.95
 
 
 class Lexicon:
-    """Lower-case terms. One that ends in ``*`` is a stem and matches every word starting with it."""
+    """Lower-case terms. A final ``*`` stands for any ending or none, a final ``+`` for any."""
 
     def __init__(self, terms: Sequence[str]):
         self.terms = list(dict.fromkeys(terms))
         self._numbers = {term: number for number, term in enumerate(self.terms)}
-        forms = (re.escape(term[:-1]) if term[-1] == "*" else re.escape(term) + "$" for term in terms)
+        forms = (re.escape(_root(term)) + _ENDINGS.get(term[-1], "$") for term in self.terms)
         self._pattern = f"^(?:{'|'.join(sorted(forms)) or '$'})"
 
     def find(self, words: Ragged) -> Ragged:
@@ -42,8 +45,9 @@ class Lexicon:
         return Ragged.of_lists(matching).take(coded.indices.to_numpy()).joined(hits)
 
     def _matching(self, word: str) -> list[int]:
-        stems = (word[: length + 1] + "*" for length in range(min(len(word), _LONGEST_TERM)))
-        return [self._numbers[term] for term in (word, *stems) if term in self._numbers]
+        roots = (word[:length] for length in range(1, min(len(word), _LONGEST_TERM)))
+        terms = (word, word + "*", *(root + ending for root in roots for ending in _ENDINGS))
+        return [self._numbers[term] for term in terms if term in self._numbers]
 
 
 def induce_terms(sample: DataFrame) -> list[str]:
@@ -68,18 +72,26 @@ def induce_terms(sample: DataFrame) -> list[str]:
     texts, terms, uses = (column.to_numpy() for column in table.columns)
     surprise = np.minimum(uses, _MOST_USES_PER_TEXT) * -math.log(marked_share)
     weights, picked = np.ones(texts.max() + 1), []
+    lengths = np.array([len(_root(term)) for term in shortlist.terms])
     while (gains := np.bincount(terms, surprise * weights[texts])).max() >= _LEAST_SURPRISE:
-        is_best = terms == gains.argmax()
-        picked.append(shortlist.terms[gains.argmax()])
-        weights[texts[is_best]] *= 0.5 ** uses[is_best]
-        is_nested = [covers(term, picked[-1]) or covers(picked[-1], term) for term in shortlist.terms]
+        rivals = np.flatnonzero(gains >= _AS_GOOD * gains.max())
+        best = rivals[lengths[rivals].argmax()]
+        picked.append(term := shortlist.terms[best])
+        weights[texts[terms == best]] *= 0.5 ** uses[terms == best]
+        is_nested = [covers(term, other) or covers(other, term) for other in shortlist.terms]
         surprise[np.take(is_nested, terms)] = 0
     return picked
 
 
 def covers(term: str, other: str) -> bool:
     """Whether ``term`` matches every word that ``other`` does."""
-    return other.startswith(term[:-1]) if term.endswith("*") else term == other
+    if term == other or term[-1] not in _ENDINGS:
+        return term == other
+    return other.startswith(_root(term)) and (term[-1] == "*" or _root(other) != _root(term))
+
+
+def _root(term: str) -> str:
+    return term.rstrip("*+")
 
 
 def _shortlist(sample: DataFrame) -> tuple[Lexicon, float]:
@@ -88,7 +100,7 @@ def _shortlist(sample: DataFrame) -> tuple[Lexicon, float]:
     partial = map_texts(sample, "label", "text", _term_counts, schema, 3 * BATCH_BYTES)
     sums = (F.sum(side).alias(side) for side in ("marked", "other"))
     with briefly_written(partial.groupBy("term").agg(*sums).where("marked > 1")) as counts:
-        totals = counts.where("term = '*'").first()
+        totals = counts.where("term = '+'").first()
         if not totals or not totals.other:
             return Lexicon([]), 1.0
         share = totals.marked / (totals.marked + totals.other)
@@ -96,13 +108,13 @@ def _shortlist(sample: DataFrame) -> tuple[Lexicon, float]:
         excess, lack = marked / (marked + other) / share, other / (marked + other) / (1 - share)
         telling = counts.where((excess >= _LEAST_LIFT * lack) & (F.length("term") <= _LONGEST_TERM))
         strength = marked * F.log(excess) + other * F.log(lack)
-        narrowest = F.col("term").endswith("*"), -F.length("term"), "term"
+        narrowest = F.col("term").endswith("+"), -F.length("term"), "term"
         best = telling.orderBy(strength.desc(), *narrowest).limit(_SHORTLIST)
         return Lexicon([row.term for row in best.collect()]), share
 
 
 def _term_counts(labels: pa.Array, texts: pa.Array) -> dict:
-    """The occurrences of a batch's words and stems. The empty stem ``*`` counts all words."""
+    """The occurrences of a batch's words and stems. The empty stem ``+`` counts all words."""
     words = bare_words(texts)
     coded = words.values.dictionary_encode()
     codes, is_marked = coded.indices.to_numpy(), np.repeat(labels.to_numpy() == 1, words.sizes)
@@ -110,8 +122,8 @@ def _term_counts(labels: pa.Array, texts: pa.Array) -> dict:
     counts = {side: np.bincount(codes, chosen).astype(float) for side, chosen in sides.items()}
     tables = [pa.table({"term": coded.dictionary, **counts})]
     for length in (0, *_STEM_LENGTHS):
-        stems = pc.utf8_replace_slice(coded.dictionary, length, 2**31 - 1, "*")
-        is_long_enough = pc.greater_equal(pc.utf8_length(coded.dictionary), length)
+        stems = pc.utf8_replace_slice(coded.dictionary, length, 2**31 - 1, "+")
+        is_long_enough = pc.greater(pc.utf8_length(coded.dictionary), length)
         tables.append(pa.table({"term": stems, **counts}).filter(is_long_enough))
     grouped = pa.concat_tables(tables).group_by("term", use_threads=False)
     summed = grouped.aggregate([(side, "sum") for side in sides])

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from clickforge.llm.arrays import Ragged
-from clickforge.llm.lexicon import Lexicon
+from clickforge.llm.lexicon import Lexicon, covers
 
 # Everyday words of abuse, by sort and language, and words of courtesy. A final * marks a stem.
 WORD_LISTS = {

@@ -39,7 +39,7 @@ def test_unlisted_abuse_is_learned_by_its_stem_despite_odd_rows(spark):
     documents = samples.numbered(spark, texts + samples.ODD_TEXTS)
     documents = documents.union(documents).selectExpr("*", "1 AS label", "2 AS votes", "3 AS toxic")
     model = fit_toxicity_model(documents, spark.createDataFrame(labels, LABELS))
-    assert model.panel.induced == ("zorg*",)
+    assert model.panel.induced == ("zorg+",)
 
     kept = remove_toxic(documents, model)
     clean = [number for number in range(410) if number % 5 or number >= 400]
