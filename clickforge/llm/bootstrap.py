@@ -62,5 +62,5 @@ def discover(contexts: DataFrame, settings: BootstrapSettings = BootstrapSetting
         # Scores never fall, so tables of unchanged size hold the same members.
         if not accepted.bytes or sizes == (trusted.bytes, accepted.bytes):
             break
-        scored, sizes = accepted.attach(pairs, "value"), (trusted.bytes, accepted.bytes)
+        scored, sizes = written(accepted.attach(pairs, "value")), (trusted.bytes, accepted.bytes)
     return accepted

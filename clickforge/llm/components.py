@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickforge.llm.keyed import SideTable
-from clickforge.runtime import checkpointed
+from clickforge.runtime import written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,13 +15,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     smallest neighbour, and hands its other edges to that neighbour. Paths thereby halve and the
     edges never grow in number, until only stars are left.
     """
-    current = checkpointed(_downhill(edges, *map(F.col, edges.columns)).distinct())
+    current = written(_downhill(edges, *map(F.col, edges.columns)).distinct())
     while True:
         lowest = SideTable(current.groupBy("node").agg(F.min("parent").alias("lowest")))
         steps = lowest.attach(current.distinct(), "node")
-        steps = checkpointed(lowest.attach(steps, "parent", node="parent", lowest="grandparent"))
+        # A checkpoint would keep the joins' size estimate, whose digits multiply with every pass.
+        steps = written(lowest.attach(steps, "parent", node="parent", lowest="grandparent"))
         is_kept = F.col("parent") == F.col("lowest")
-        if not steps.where(~is_kept | F.col("grandparent").isNotNull()).count():
+        if steps.where(~is_kept | F.col("grandparent").isNotNull()).isEmpty():
             return steps.select("node", F.col("parent").alias("component"))
         holder = F.when(is_kept, F.col("node")).otherwise(F.col("lowest"))
         current = _downhill(steps, holder, F.coalesce("grandparent", "parent"))
