@@ -59,6 +59,18 @@ def digest(*values: object) -> str:
     return hashlib.sha256(repr(values).encode()).hexdigest()[:16]
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under ``folder``."""
+    location = _locate(spark, folder)
+    return location.system.getContentSummary(location.path).getLength()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, unless it is there."""
+    location = _locate(spark, path)
+    location.system.mkdirs(location.path)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move ``source`` to ``target``, which must not exist yet."""
     origin, destination = _locate(spark, source), _locate(spark, target)

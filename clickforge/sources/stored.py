@@ -1,14 +1,17 @@
 """Parquet tables that jobs can replace, extend and upsert without ever showing half a write.
 
-Each write goes to a new numbered subfolder and counts once Spark has put its ``_SUCCESS`` marker
-there. A write may carry a tag, such as a micro-batch or delivery name; a tag is written only once,
-which makes retries harmless. Nothing is overwritten or deleted. One job writes a table at a time.
+Each write goes to a new subfolder and counts once a numbered *manifest* lists it among the table's
+live writes. A write may carry a tag, such as a micro-batch or delivery name; a tag is written only
+once, which makes retries harmless. No step lists a table's history, and small writes are merged as
+they pile up, so neither writing nor reading slows down with age. Nothing is overwritten or deleted.
+One job writes a table at a time.
 """
 
+import json
 import re
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,64 +21,51 @@ from clickforge.runtime import map_concurrently, scratch_folder
 from clickforge.sources import files
 
 _VERSION = "_version"
-_TAG = r"[\w-]*"
-_WRITE_NAME = re.compile(rf"(\d+)-(full|delta)-?({_TAG})")
-# Readers combine at most this many upserts; the next one triggers a compaction.
+# Readers combine at most this many writes with the oldest; one more triggers a compaction.
 _MOST_DELTAS = 16
 
 
 @dataclass(frozen=True)
-class _Write:
-    version: int
-    is_full: bool
-    tag: str
-    path: str
+class _Manifest:
+    """One state of a table: the folder and bytes of each live write, oldest first."""
+
+    version: int = -1
+    writes: Mapping[str, int] = field(default_factory=dict)
+    last_tag: str | None = None
 
 
-@dataclass(frozen=True)
 class StoredTable:
     """A table in the folder ``path``. With a ``key``, later rows supersede earlier ones."""
 
-    spark: SparkSession
-    path: str
-    key: Sequence[str] = ()
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+        self.spark, self.path, self.key = spark, path, key
+        self._newest_seen = -1
 
     def exists(self, before: str | None = None) -> bool:
         """Whether any write has finished, or had finished before the one tagged ``before``."""
-        return any(self._newest_first(before))
+        return bool(self._state(before).writes)
 
     def has(self, tag: str) -> bool:
         """Whether a write with ``tag`` has finished."""
-        return self._tagged(self._attempts(), tag) is not None
+        return self._version_of(tag) is not None
 
     def last_tag(self) -> str | None:
         """The tag of the newest write that has one."""
-        return next((write.tag for write in self._newest_first() if write.tag), None)
+        return self._state().last_tag
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the write tagged ``before``.
 
         The result is a snapshot: later writes do not change it.
         """
-        *deltas, full = self._live(before)
-        if not (self.key and deltas):
-            return self._load([full, *deltas]).drop(_VERSION)
-        changes = self._load(deltas)
-        untouched = (
-            self._load([full])
-            .alias("old")
-            .join(changes.alias("new"), same_values("old", "new", self.key), "left_anti")
-        )
-        if len(deltas) > 1:
-            newest = F.max(_VERSION).over(Window.partitionBy(*self.key))
-            changes = changes.withColumn("_is_newest", F.col(_VERSION) == newest)
-            changes = changes.where("_is_newest").drop("_is_newest")
-        return untouched.unionByName(changes).drop(_VERSION)
+        if writes := self._state(before).writes:
+            return self._combined(*writes)
+        raise FileNotFoundError(f"No table has been stored in {self.path}.")
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        folder = self._write(rows, "full")
-        return self.spark.read.schema(rows.schema).parquet(files.escape_glob(folder))
+        (name,) = self._write(rows, self._state(), kept=[]).writes
+        return self.spark.read.schema(rows.schema).parquet(files.escape_glob(f"{self.path}/{name}"))
 
     def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored rows; ``build`` is called and stored only if there are none yet."""
@@ -86,55 +76,87 @@ class StoredTable:
 
         Returns False, and does nothing, if ``tag`` was written before.
         """
-        if not (tag and re.fullmatch(_TAG, tag)):
+        if not re.fullmatch(r"[\w-]+", tag):
             raise ValueError(f"A tag consists of letters, digits, '_' and '-', unlike {tag!r}.")
         if self.has(tag):
             return False
-        self._write(rows, f"{'delta' if self.exists() else 'full'}-{tag}")
-        if self.key and len(self._live()) > _MOST_DELTAS + 1:
-            self.replace(self.read())
+        state = self._state()
+        state = self._write(rows, state, list(state.writes), tag)
+        if len(state.writes) > _MOST_DELTAS + 1:
+            self._compact(state)
         return True
 
-    def _attempts(self) -> list[_Write]:
-        """All writes that were ever started, oldest first."""
-        names = map(_WRITE_NAME.fullmatch, files.names_in(self.spark, self.path))
-        return [
-            _Write(int(name[1]), name[2] == "full", name[3], f"{self.path}/{name[0]}")
-            for name in names
-            if name
-        ]
-
-    def _is_finished(self, write: _Write) -> bool:
-        return files.exists(self.spark, f"{write.path}/_SUCCESS")
-
-    def _tagged(self, attempts: list[_Write], tag: str | None) -> _Write | None:
-        return next((w for w in attempts if w.tag == tag and self._is_finished(w)), None)
-
-    def _newest_first(self, before: str | None = None) -> Iterator[_Write]:
-        """The finished writes. Markers are looked up lazily, since a stream leaves very many."""
-        attempts = self._attempts()
-        if limit := self._tagged(attempts, before):
-            attempts = attempts[: attempts.index(limit)]
-        return filter(self._is_finished, reversed(attempts))
-
-    def _live(self, before: str | None = None) -> list[_Write]:
-        """The writes that make up the table, from the newest back to the last full one."""
-        live = []
-        for write in self._newest_first(before):
-            live.append(write)
-            if write.is_full:
-                return live
-        raise FileNotFoundError(f"No table has been stored in {self.path}.")
+    def _compact(self, state: _Manifest) -> None:
+        """Merge the newest writes, back to the first that is over twice their size together.
+
+        A large write is thus rewritten only once half as much again has been added after it.
+        """
+        kept, merged, size = list(state.writes), [], 0
+        while kept and (len(merged) < 2 or state.writes[kept[-1]] <= 2 * size):
+            merged.insert(0, kept.pop())
+            size += state.writes[merged[0]]
+        self._write(self._combined(*merged).hint("rebalance"), state, kept)
 
-    def _load(self, writes: list[_Write]) -> DataFrame:
-        return self.spark.read.parquet(*(files.escape_glob(write.path) for write in writes))
+    def _combined(self, oldest: str, *deltas: str) -> DataFrame:
+        if not (self.key and deltas):
+            return self._load(oldest, *deltas).drop(_VERSION)
+        changes = self._load(*deltas)
+        untouched = (
+            self._load(oldest)
+            .alias("old")
+            .join(changes.alias("new"), same_values("old", "new", self.key), "left_anti")
+        )
+        if len(deltas) > 1:
+            newest = F.max(_VERSION).over(Window.partitionBy(*self.key))
+            changes = changes.withColumn("_is_newest", F.col(_VERSION) == newest)
+            changes = changes.where("_is_newest").drop("_is_newest")
+        return untouched.unionByName(changes).drop(_VERSION)
 
-    def _write(self, rows: DataFrame, name: str) -> str:
-        version = max((write.version + 1 for write in self._attempts()), default=0)
-        folder = f"{self.path}/{version:010d}-{name}"
-        writer = rows.withColumn(_VERSION, F.lit(version)).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-        return folder
+    def _load(self, *writes: str) -> DataFrame:
+        return self.spark.read.parquet(*(files.escape_glob(f"{self.path}/{w}") for w in writes))
+
+    def _write(
+        self, rows: DataFrame, state: _Manifest, kept: Sequence[str], tag: str | None = None
+    ) -> _Manifest:
+        """Make the table the ``kept`` writes of ``state`` followed by ``rows``."""
+        version = state.version + 1
+        name = f"{version:010d}-{'delta' if kept else 'full'}-{uuid.uuid4().hex[:12]}"
+        folder = f"{self.path}/{name}"
+        rows.withColumn(_VERSION, F.lit(version)).write.parquet(folder)
+        writes = {write: state.writes[write] for write in kept}
+        writes[name] = files.size(self.spark, folder)
+        content = {"writes": writes, "last_tag": tag or state.last_tag}
+        if tag:
+            files.make_folder(self.spark, f"{self.path}/_tags/{tag}/{version}")
+        files.write_text(self.spark, f"{folder}/_manifest", json.dumps(content))
+        files.rename(self.spark, f"{folder}/_manifest", self._manifest_path(version))
+        return _Manifest(version, **content)
+
+    def _state(self, before: str | None = None) -> _Manifest:
+        if before and (tagged := self._version_of(before)) is not None:
+            return self._manifest(tagged - 1)
+        # Versions have no gaps, so doubling strides from the last one seen find the newest.
+        stride = 1
+        while stride:
+            if files.exists(self.spark, self._manifest_path(self._newest_seen + stride)):
+                self._newest_seen, stride = self._newest_seen + stride, 2 * stride
+            else:
+                stride //= 2
+        return self._manifest(self._newest_seen)
+
+    def _version_of(self, tag: str) -> int | None:
+        """A tag notes the version it is about to write; the manifest says whether it got there."""
+        claimed = sorted(map(int, files.names_in(self.spark, f"{self.path}/_tags/{tag}")))
+        return next((version for version in claimed if self._manifest(version).last_tag == tag), None)
+
+    def _manifest(self, version: int) -> _Manifest:
+        path = self._manifest_path(version)
+        if not files.exists(self.spark, path):
+            return _Manifest()
+        return _Manifest(version, **json.loads(files.read_text(self.spark, path)))
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/_manifests/{version:010d}.json"
 
 
 class OutputFolder:

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from clickforge.runtime import shared_folder
-from clickforge.sources import stored
+from clickforge.sources import files, stored
 from tests.support import frame
 
 
@@ -68,6 +68,56 @@ def test_compaction_keeps_rows_and_tags(spark, folder, monkeypatch):
     assert content(table.read()) == [(0, "v3"), *((n, "new") for n in range(1, 5))]
 
 
+@pytest.mark.parametrize("key", [[], ["key"]])
+def test_compaction_leaves_a_large_write_in_place(spark, folder, monkeypatch, key):
+    monkeypatch.setattr(stored, "_MOST_DELTAS", 2)
+    table = folder.table("t", key)
+    large = table.replace(spark.range(5000).selectExpr("int(id) AS key", "md5(string(id)) AS value"))
+    for n in range(3):
+        table.add(pairs(spark, (0, f"v{n}")), f"batch-{n}")
+    assert set(large.inputFiles()) < set(table.read().inputFiles())
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    added = content(table.read().where("value LIKE 'v%'"))
+    assert added == [(0, "v0"), (0, "v1"), (0, "v2")][2 if key else 0 :]
+    assert table.read().count() == (5000 if key else 5003)
+
+
+def test_adding_costs_the_same_after_a_long_history(spark, folder, monkeypatch):
+    table, touched = folder.table("t"), []
+
+    def watch(function):
+        def watched(*arguments):
+            result = function(*arguments)
+            touched.extend(result if isinstance(result, list) else [result])
+            return result
+
+        monkeypatch.setattr(files, function.__name__, watched)
+
+    def cost_of_adding(tag):
+        touched.clear()
+        table.add(pairs(spark, (1, tag)), tag)
+        return len(touched)
+
+    watch(files._locate)
+    watch(files.glob)
+    early = [cost_of_adding(tag) for tag in "abc"][-1]
+    manifests = Path(table.path, "_manifests")
+    for version in range(3, 10_000):
+        (manifests / f"{version:010d}.json").hardlink_to(manifests / "0000000002.json")
+    after_a_restart, late = map(cost_of_adding, "de")
+    assert late == early and after_a_restart < early + 100
+    assert folder.table("t").read().count() == 5
+
+
+def test_a_tag_whose_write_was_stopped_can_be_written_later(spark, folder, monkeypatch):
+    table = folder.table("t")
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(files, "rename")
+        table.add(pairs(spark, (1, "lost")), "first")
+    assert table.add(pairs(spark, (2, "b")), "second") and table.add(pairs(spark, (1, "a")), "first")
+    assert content(table.read()) == [(1, "a"), (2, "b")]
+
+
 def test_folder_names_may_hold_special_characters(spark, folder):
     table = folder.child("run [1] {a,b} 100%").table("t")
     assert content(table.replace(pairs(spark, (1, "a")))) == content(table.read()) == [(1, "a")]
