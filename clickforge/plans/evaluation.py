@@ -58,10 +58,20 @@ def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.cv_summary(union_by_name([aucs, name_list(spark, KEY_NAME, keys)]), [KEY_NAME])
 
 
+def _blended(spark: SparkSession, data_dir: str) -> DataFrame:
+    blend = (F.col("user_id_score") + F.col("product_score")) / 2
+    return _scored(spark, data_dir, [USER, PRODUCT]).withColumn("score", blend)
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tenth of the ranking, whether the mean of user and product rate matches the clicks."""
+    rounded = _blended(spark, data_dir).withColumn("score", F.round("score", 9))
+    return metrics.calibration(rounded, LABEL, "score", F.col(_WEIGHT))
+
+
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold AUCs to within 0.001 for a many-valued score: the mean of user and product rate."""
-    blend = (F.col("user_id_score") + F.col("product_score")) / 2
-    scored = _scored(spark, data_dir, [USER, PRODUCT]).withColumn("score", blend)
+    scored = _blended(spark, data_dir)
     return metrics.approx_roc_auc(scored, LABEL, "score", [FOLD], F.col(_WEIGHT)).drop(UNSCORED)
 
 
