@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from clickforge import catalogue
 from clickforge.models.boosting import BoostingSettings
+from clickforge.operators.embeddings import SkipGram
 from clickforge.plans import ingest, prediction
 from clickforge.plans.features import MODEL_FAMILIES, OPTIONAL_FAMILIES, FeatureSettings
 from clickforge.runtime import build_session
@@ -23,6 +24,7 @@ def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
         legacy=options.legacy,
         origin_day=options.origin_day,
         scored_days=tuple(options.scored_days),
+        skip_gram=SkipGram(partitions=options.partitions),
     )
     boosting = {field.name: getattr(options, field.name) for field in fields(BoostingSettings)}
     settings = prediction.JobSettings(features, BoostingSettings(**boosting))

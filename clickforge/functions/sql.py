@@ -16,11 +16,6 @@ def text_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def position_sql(text: str, choices: Sequence[str]) -> str:
-    """SQL for the place of the SQL value ``text`` among ``choices``, from 1; 0 if it is absent."""
-    return f"array_position(array({', '.join(map(text_literal, choices))}), {text})"
-
-
 def same_values(left: str, right: str, columns: Sequence[str]) -> Column:
     """Join condition between two aliased tables, in which null equals null."""
     return F.expr(

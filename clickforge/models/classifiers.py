@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickforge.functions.sql import quoted
-from clickforge.models.matrix import FEATURES, PROBABILITY, training_partitions
+from clickforge.models.matrix import FEATURES, PROBABILITY, TRAINING_PARTITIONS
 from clickforge.models.store import ModelStore
 from clickforge.runtime import checkpointed
 
@@ -35,7 +35,7 @@ class ClassifierModel:
 
     def save(self, store: ModelStore) -> None:
         """Store the stages and the report."""
-        store.save(self.stages, self.report)
+        store.save(self.stages.write().session(store.spark).save, self.report)
 
     @classmethod
     def load(cls, store: ModelStore) -> "ClassifierModel":
@@ -77,6 +77,7 @@ class IndicatorRegression:
     penalty: float = 5.0
     most_iterations: int = 1000
     tolerance: float = 1e-9
+    partitions: int = TRAINING_PARTITIONS
 
     def fit(self, rows: DataFrame, validation: DataFrame | None = None) -> ClassifierModel:
         """Fit on ``rows``; ``validation`` is not used.
@@ -99,7 +100,7 @@ class IndicatorRegression:
             maxIter=self.most_iterations,
             tol=self.tolerance,
         )
-        compact = patterns.repartition(training_partitions(patterns))
+        compact = patterns.repartition(self.partitions)
         stages = Pipeline(stages=[encoder, regression]).fit(compact)
         iterations = stages.stages[-1].summary.totalIterations
         report = {"iterations": iterations, "converged": iterations < self.most_iterations}

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from clickforge.functions.sql import quoted
 from clickforge.operators.joins import ROW_ID
-from clickforge.runtime import shuffle_partitions
 
 FEATURES = "features"
 PROBABILITY = "probability"
@@ -18,7 +17,8 @@ PROBABILITY = "probability"
 # so a split can set the missing values apart.
 MISSING = -1e30
 
-_ROWS_PER_PARTITION = 100_000
+# Few tasks train best, as each sends a full set of statistics on every pass.
+TRAINING_PARTITIONS = 4
 
 
 def feature_array(names: Sequence[str], missing: float | None = None) -> Column:
@@ -34,25 +34,15 @@ def assembled(rows: DataFrame, features: Sequence[str], kept: Sequence[str]) ->
     return rows.select(*kept, array_to_vector(feature_array(features, MISSING)).alias(FEATURES))
 
 
-def training_partitions(rows: DataFrame) -> int:
-    """How many tasks to train with: few, as each sends a full set of statistics on every pass."""
-    spark = rows.sparkSession
-    most = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    return min(rows.count() // _ROWS_PER_PARTITION + 2, most)
-
-
 @contextlib.contextmanager
-def cached_for_training(rows: DataFrame, reorder: bool = True) -> Iterator[DataFrame]:
-    """``rows`` in :func:`training_partitions`, cached while the block runs.
+def cached_for_training(
+    rows: DataFrame, partitions: int = TRAINING_PARTITIONS
+) -> Iterator[DataFrame]:
+    """``rows`` dealt into ``partitions`` and sorted by id, cached while the block runs.
 
-    ``reorder`` deals and sorts them by id, which makes seeded row sampling repeatable. Rows of a
-    stored table have a fixed order already and are better spared that shuffle.
+    Seeded sampling then picks the same rows whatever files or cluster they came from.
     """
-    partitions = training_partitions(rows)
-    if reorder:
-        cached = rows.repartition(partitions, ROW_ID).sortWithinPartitions(ROW_ID).persist()
-    else:
-        cached = rows.coalesce(partitions).persist()
+    cached = rows.repartition(partitions, ROW_ID).sortWithinPartitions(ROW_ID).persist()
     try:
         # Fill the cache now, or fits that start together would each compute the same partitions.
         cached.count()

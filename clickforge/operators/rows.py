@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 from clickforge.functions import clock
 from clickforge.functions.keys import Key
 from clickforge.functions.sql import quoted
-from clickforge.runtime import shuffle_partitions
 
 
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
@@ -51,14 +50,6 @@ def distinct_keys(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.select(*map(quoted, columns)).distinct()
 
 
-def spread(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``rows`` over all shuffle partitions, for a next step that is heavy for the bytes it reads.
-
-    Adaptive execution goes by bytes and would leave such a step to very few tasks.
-    """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *map(quoted, columns))
-
-
 def split_by_label(rows: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
     """The rows to fit on, which have a label, and the rows to score, which have none."""
     return rows.where(F.col(label).isNotNull()), rows.where(F.col(label).isNull())

@@ -156,8 +156,8 @@ def _as_feature_shares(long_form: DataFrame, entity: str, value_type: str) -> Da
     return long_form.select(entity, F.col(KEY_NAME).alias("feature"), value, shares.RATIO)
 
 
-def _on_every_impression(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
-    return preset.new_columns(attach(rows, lookups), rows)
+def _on_every_impression(rows: DataFrame, maps: Sequence[shares.SparseShares]) -> DataFrame:
+    return preset.new_columns(attach(rows, [sparse.wide() for sparse in maps]), rows)
 
 
 def user_shares(spark: SparkSession, data_dir: str, wide: bool = False) -> DataFrame:
@@ -167,7 +167,7 @@ def user_shares(spark: SparkSession, data_dir: str, wide: bool = False) -> DataF
     """
     rows = _read_prepared(spark, data_dir)
     if wide:
-        return _on_every_impression(rows, user_share_lookups(rows))
+        return _on_every_impression(rows, user_share_maps(rows))
     return _as_feature_shares(shares.shares(rows, USER, USER_SHARE_FEATURES), USER, "string")
 
 
@@ -178,7 +178,7 @@ def product_shares(spark: SparkSession, data_dir: str, wide: bool = False) -> Da
     """
     rows = preset.read_impressions(spark, data_dir)
     if wide:
-        return _on_every_impression(rows, product_share_lookups(rows))
+        return _on_every_impression(rows, product_share_maps(rows))
     long_form = shares.shares(rows, PRODUCT, PRODUCT_SHARE_FEATURES)
     return _as_feature_shares(long_form, PRODUCT, "bigint")
 
@@ -190,7 +190,7 @@ def context_shares(spark: SparkSession, data_dir: str, wide: bool = False) -> Da
     """
     rows = preset.cleaned(preset.read_impressions(spark, data_dir))
     if wide:
-        return _on_every_impression(rows, context_share_lookups(rows))
+        return _on_every_impression(rows, context_share_maps(rows))
     columns = [key.name for key in CONTEXT_SHARE_FEATURES]
 
     def mix(entity: str) -> DataFrame:
@@ -201,24 +201,22 @@ def context_shares(spark: SparkSession, data_dir: str, wide: bool = False) -> Da
     return stack(dict(zip(CONTEXTS, map_concurrently(spark, mix, CONTEXTS.values()))), "context")
 
 
-def user_share_lookups(rows: DataFrame) -> list[Lookup]:
-    """Columns ``user_<feature>_<value>_ratio`` to attach to timed impressions."""
-    return shares.wide_share_lookups(rows, USER, USER_SHARE_FEATURES, "user")
+def user_share_maps(rows: DataFrame) -> list[shares.SparseShares]:
+    """The shares ``user_<feature>_<value>_ratio`` of timed impressions."""
+    return [shares.sparse_shares(rows, USER, USER_SHARE_FEATURES, "user")]
 
 
-def product_share_lookups(rows: DataFrame) -> list[Lookup]:
-    """Columns ``product_<feature>_<value>_ratio`` to attach to impressions."""
-    return shares.wide_share_lookups(rows, PRODUCT, PRODUCT_SHARE_FEATURES, "product")
+def product_share_maps(rows: DataFrame) -> list[shares.SparseShares]:
+    """The shares ``product_<feature>_<value>_ratio`` of impressions."""
+    return [shares.sparse_shares(rows, PRODUCT, PRODUCT_SHARE_FEATURES, "product")]
 
 
-def context_share_lookups(rows: DataFrame) -> list[Lookup]:
-    """Columns ``<context>_<feature>_<value>_ratio`` to attach to cleaned impressions."""
-    features = CONTEXT_SHARE_FEATURES
-    vocabulary = shares.share_vocabulary(rows, features)
+def context_share_maps(rows: DataFrame) -> list[shares.SparseShares]:
+    """The shares ``<context>_<feature>_<value>_ratio`` of cleaned impressions."""
+    vocabulary = shares.share_vocabulary(rows, CONTEXT_SHARE_FEATURES)
     return [
-        lookup
+        shares.sparse_shares(rows, entity, CONTEXT_SHARE_FEATURES, context, vocabulary)
         for context, entity in CONTEXTS.items()
-        for lookup in shares.wide_share_lookups(rows, entity, features, context, vocabulary)
     ]
 
 

@@ -17,6 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from clickforge.sources import files
 from clickforge.sources.stored import OutputFolder, StoredTable
 
+FLOOD_GUARD_SETTING = "spark.clickforge.floodGuard"
+
 # Deduplication has no time limit, so its state grows with the feed and must not live on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -89,8 +91,8 @@ def once_per_id(rows: DataFrame, column: str = "id") -> DataFrame:
     """Drop redelivered rows. There is no watermark: no row is lost or doubled for being late.
 
     Streaming deduplication sends all copies of an id to one task, without combining them first.
-    Copies that lie near each other are therefore dropped before the shuffle, so that a sender stuck
-    on one row cannot flood a task.
+    Where a sender may get stuck on one row, set ``spark.clickforge.floodGuard``: copies that lie near
+    each other are then dropped before the shuffle, at the price of a pass through Python.
     """
 
     def without_near_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +100,9 @@ def once_per_id(rows: DataFrame, column: str = "id") -> DataFrame:
             ids = batch.column(column)
             yield batch.take(pc.index_in(ids.unique(), ids))
 
-    return rows.mapInArrow(without_near_copies, rows.schema).dropDuplicates([column])
+    if rows.sparkSession.conf.get(FLOOD_GUARD_SETTING, "false").lower() == "true":
+        rows = rows.mapInArrow(without_near_copies, rows.schema)
+    return rows.dropDuplicates([column])
 
 
 @contextlib.contextmanager

@@ -5,14 +5,16 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 
+from clickforge.models import forest
 from clickforge.models.boosting import (
     BoostedModel,
     BoostedTrees,
     BoostingSettings,
     apply_patience,
+    forest_of,
     split_gains,
 )
 from clickforge.models.classifiers import Classifier
@@ -59,11 +61,12 @@ def test_patience_counts_from_the_latest_strict_gain(curve, best_and_last):
     assert apply_patience(curve, patience=2) == best_and_last
 
 
-def test_scores_are_mllibs_margins_on_top_of_the_prior(model, matrix):
-    margins = model.trees.transform(matrix, {model.trees.rawPredictionCol: "raw"})
-    margin = np.array(column(margins.withColumn("margin", vector_to_array("raw")[1]), "margin"))
-    expected = 1 / (1 + np.exp(-2 * margin - model.prior))
-    assert column(model.score(matrix), "probability") == pytest.approx(expected, abs=1e-12)
+def test_margins_from_the_node_table_are_twice_mllibs(spark, matrix):
+    trees = GBTClassifier(labelCol="label", maxIter=3, maxDepth=3).fit(fold_slice(matrix, 0)[0])
+    both = trees.transform(matrix).withColumns(
+        {"own": forest_of(spark, trees).margin(3), "mllib": 2 * vector_to_array("rawPrediction")[1]}
+    )
+    assert column(both, "own") == pytest.approx(column(both, "mllib"), abs=1e-12)
 
 
 def test_held_out_scores_find_the_signal_and_average_near_the_click_rate(model, matrix):
@@ -78,23 +81,31 @@ def test_gain_goes_to_the_signal_and_only_from_trees_in_use(spark, model, folder
     replace(model, rounds=3).save(store)
     signal, *noise = column(split_gains(store), "gain", "position")
     assert signal / (signal + sum(noise)) > 0.8
-    in_use = sum(tree.numNodes // 2 for tree in model.trees.trees[:3])
+    in_use = sum(np.bincount(model.forest.nodes["tree"])[:3] // 2)
     assert sum(column(split_gains(store), "splits", "position")) == in_use
 
 
-def test_the_curve_is_the_auc_of_each_shorter_model(model, matrix):
+@pytest.mark.parametrize("rows_per_band", [10**6, 200])
+def test_the_curve_is_the_auc_of_each_shorter_model(model, matrix, monkeypatch, rows_per_band):
+    monkeypatch.setattr(forest, "_ROWS_PER_BAND", rows_per_band)
     held_out = fold_slice(matrix, 0)[1]
     shorter = (replace(model, rounds=rounds).score(held_out) for rounds in range(1, 5))
     expected = [pairwise_auc(column(s, "label"), column(s, "probability")) for s in shorter]
-    assert model.auc_curve(held_out, "label") == pytest.approx(expected, abs=1e-12)
+    assert model.forest.auc_curve(held_out, "label", 4) == pytest.approx(expected, abs=1e-12)
+    assert model.forest.auc_curve(held_out.where("label = 0"), "label", 2) == [None, None]
 
 
 def test_boosting_stops_long_before_a_generous_limit(matrix):
     learner = BoostedTrees("label", replace(SETTINGS, rounds=10_000, patience=1))
-    model, curve = learner.fit_until_stale(*fold_slice(matrix, 0))
-    best = learner.best_of(model, curve)
-    assert len(curve) == best.rounds + 1 < 20
-    assert best.validation_auc == max(curve)
+    best = learner.fit(*fold_slice(matrix, 0))
+    assert len(best.validation_curve) == best.rounds + 1 < 20
+    assert best.validation_auc == max(best.validation_curve)
+
+
+def test_the_model_does_not_depend_on_how_its_rows_were_laid_out(model, matrix):
+    with cached_for_training(matrix.repartition(7).sortWithinPartitions("label")) as scrambled:
+        other = BoostedTrees("label", SETTINGS).fit(fold_slice(scrambled, 0)[0])
+    assert_same_rows(*(m.score(matrix).drop("features") for m in (other, model)))
 
 
 def test_a_stored_model_scores_like_the_fitted_one(spark, model, matrix, folder):

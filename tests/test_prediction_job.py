@@ -8,7 +8,9 @@ import pytest
 from clickforge import catalogue, cli, statements
 from clickforge.models.boosting import BoostedTrees, BoostingSettings
 from clickforge.plans import ingest, prediction, scoring, training
+from clickforge.plans.features import FeatureSettings, FeatureTable
 from clickforge.sources import delivery, files, submission
+from clickforge.sources.stored import OutputFolder
 from tests.support import Stopped, assert_same_rows, column, frame, only_match, run_sql, to_pandas
 
 
@@ -79,6 +81,23 @@ def test_the_command_line_predicts_from_three_flat_files(spark, tmp_path, folder
     assert pd.isna(scores[999])
 
 
+def test_folds_and_encodings_do_not_depend_on_the_cut_into_files(spark, tmp_path):
+    whole, cut = (Path(write_delivery(tmp_path / name)) for name in ("whole", "cut"))
+    header, *lines = (whole / "train.csv").read_text().splitlines()
+    lines += [*lines[:20], *(line.replace("Male", "Female") for line in lines[:20])]
+    (whole / "train.csv").write_text("\n".join([header, *lines]))
+    for start, name in enumerate(("train.csv", "train-a.csv", "train-b.csv")):
+        (cut / name).write_text("\n".join([header, *reversed(lines[start::3])]))
+
+    def features_of(input_dir):
+        features = FeatureSettings(families=("target_encodings",))
+        settings, output = prediction.JobSettings(features, BoostingSettings(rounds=1)), f"{input_dir}-out"
+        prediction.predict_clicks(spark, str(input_dir), output, settings)
+        return FeatureTable.load(OutputFolder(spark, str(only_match(output, "*/features-*")))).rows
+
+    assert_same_rows(features_of(cut), features_of(whole))
+
+
 @pytest.mark.parametrize(
     ("flaw", "message"),
     [({"kinds": ["train", "test"]}, "no valid template"), ({"labels": (0, "")}, "has isClick 1")],

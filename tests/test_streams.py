@@ -9,8 +9,17 @@ from clickforge.models.boosting import BoostingSettings
 from clickforge.plans.scoring import Scorer
 from clickforge.sources import delivery, inputs
 from clickforge.streaming import ingest, serving
+from clickforge.streaming.runner import FLOOD_GUARD_SETTING
 from tests import awkward
-from tests.support import assert_same_rows, column, pairwise_auc, run_sql, stopped_at, to_pandas
+from tests.support import (
+    assert_same_rows,
+    column,
+    only_match,
+    pairwise_auc,
+    run_sql,
+    stopped_at,
+    to_pandas,
+)
 
 TABLES = {
     "stream_clean_impressions": "clean_impressions",
@@ -62,10 +71,27 @@ def test_streamed_scores_equal_the_stored_models_scores(spark, awkward_dir, tmp_
     scores = run_with_stops(run, "scores", data_dir)
     feed, train = (inputs.read(spark, awkward_dir, name) for name in (inputs.FEED, inputs.TRAIN))
     new = feed.distinct().join(train, "id", "left_anti")
-    assert_same_rows(scores, Scorer.load(folder).score(new, "id", "is_click"))
+    scorer = Scorer.load(folder.child(only_match(folder.path, "model-*").name))
+    assert_same_rows(scores, scorer.score(new, "id", "is_click"))
     assert scores.where("probability > 0 AND probability < 1").count() == new.count()
 
 
+def test_serving_refits_when_the_train_rows_or_the_settings_change(spark, tmp_path, folder):
+    landing = Path(inputs.location(tmp_path, inputs.FEED))
+    landing.mkdir()
+    for number, (label, rounds) in enumerate([(0, 1), (1, 1), (1, 2)]):
+        if rounds == 1:
+            train = [{"id": n, "product": 1, "is_click": label} for n in range(10, 30)]
+            awkward.write_tables(tmp_path, {inputs.TRAIN: train})
+        awkward.write_table(landing / f"{number}.parquet", inputs.FEED, [{"id": number, "product": 1}])
+        encoded = serving.stream_target_encode(spark, str(tmp_path), folder.child("a").path)
+        settings = BoostingSettings(rounds=rounds)
+        scored = serving.stream_click_scoring(spark, str(tmp_path), folder.child("b").path, settings)
+    assert column(encoded, "product_is_click_mean") == [0, 1, 1]
+    first, second, third = column(scored, "probability")
+    assert first < 0.5 < second < third
+
+
 def test_streamed_scores_rank_the_clicks_of_new_impressions(spark, medium_dir):
     scores = serving.stream_click_scoring(spark, medium_dir, settings=BoostingSettings(rounds=2))
     labelled = to_pandas(scores).dropna()
@@ -82,7 +108,10 @@ def test_a_running_stream_takes_files_as_they_come_and_sheds_floods_of_copies(
     landing = Path(inputs.location(tmp_path, inputs.FEED))
     landing.mkdir()
     feed = inputs.read_stream(spark, str(tmp_path), inputs.FEED)
-    job, settings = ingest.clean_impressions_job(feed, folder), spark.conf.getAll
+    spark.conf.set(FLOOD_GUARD_SETTING, "true")
+    job = ingest.clean_impressions_job(feed, folder)
+    spark.conf.unset(FLOOD_GUARD_SETTING)
+    settings = spark.conf.getAll
     query = job.start(every="200 milliseconds")
     try:
         for number in (1, 2):
