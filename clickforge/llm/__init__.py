@@ -1,8 +1 @@
 """Preparing text corpora for language-model training: filter, deduplicate, score and tokenize."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code they run, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

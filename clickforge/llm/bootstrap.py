@@ -1,9 +1,9 @@
 """Growing a set of known identifiers through the contexts they share with unknown ones.
 
 Patterns and instances form a bipartite graph. A pattern is as trustworthy as the distinct instances
-it occurs with, and an instance as the best trusted pattern of each of its contexts, on average. Both
-scores are recomputed in turn, starting from the seeds, until no pattern or instance joins. Each step
-is a salted join and a pre-aggregated group-by over the whole graph.
+it occurs with, and an instance as the best trusted pattern of each of its contexts, on average.
+Both scores are recomputed in turn, starting from the seeds, until no pattern or instance joins.
+Each step is a salted join and a pre-aggregated group-by over the whole graph.
 """
 
 from dataclasses import dataclass
@@ -35,8 +35,8 @@ class BootstrapSettings:
 def discover(contexts: DataFrame, settings: BootstrapSettings = BootstrapSettings()) -> SideTable:
     """The ``value`` and ``confidence`` of every accepted instance that is no seed.
 
-    ``contexts`` has one row per occurrence: its ``value``, ``is_seed`` and its ``patterns``. Repeated
-    rows count once, so copies of a document add no evidence.
+    ``contexts`` has one row per occurrence: its ``value``, ``is_seed`` and its ``patterns``.
+    Repeated rows count once, so copies of a document add no evidence.
     """
     context = F.xxhash64("patterns").alias("context")
     edges = contexts.select("value", "is_seed", context, F.explode("patterns").alias("pattern"))

@@ -2,8 +2,8 @@
 
 Ids and decoded texts equal those of the ``tokenizers`` library when it adds no special tokens and
 skips none. The file's own normalizer, pre-tokenizer and decoder are used, since they carry the
-Unicode tables that the vocabulary was made with; the merging is :mod:`clickforge.llm.merges`. A task
-remembers the words it has seen, so that a repeated word costs one hash lookup.
+Unicode tables that the vocabulary was made with; the merging is :mod:`clickforge.llm.merges`. A
+task remembers the words it has seen, so that a repeated word costs one hash lookup.
 
 All functions work row by row, without a shuffle. A null text or id list counts as empty.
 """

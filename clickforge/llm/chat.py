@@ -68,9 +68,10 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``, with both strings escaped.
 
-    Returns ``conv_id``, ``part``, ``text`` and ``loss_spans``, whose ``start`` and exclusive ``end``
-    count code points within the part. A conversation of more than ``part_turns`` turns comes in
-    several parts, numbered from 0 and made by different tasks, whose texts add up to the whole.
+    Returns ``conv_id``, ``part``, ``text`` and ``loss_spans``, whose ``start`` and exclusive
+    ``end`` count code points within the part. A conversation of more than ``part_turns`` turns
+    comes in several parts, numbered from 0 and made by different tasks, whose texts add up to the
+    whole.
 
     Rows go by turn, nulls first, and ties by role and text; repeated rows are all rendered. A null
     role or text counts as empty, and the rows without a ``conv_id`` are one conversation.
@@ -87,9 +88,8 @@ def format_conversations(
     if long.bytes:
         many = written(measured.where("total IS NOT NULL"))
         placed = placed.unionByName(positions(many, ["conversation"], order, "place"))
-    parts = placed.groupBy(
-        F.col("conversation.id").alias("conv_id"), F.expr(f"place DIV {part_turns} AS part"), "total"
-    ).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("turns"))
+    key = map(F.expr, ("conversation.id AS conv_id", f"place DIV {part_turns} AS part", "total"))
+    parts = placed.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("turns"))
 
     def render(part: dict) -> dict:
         messages = [
@@ -105,8 +105,8 @@ def format_conversations(
 def read_back(formatted: DataFrame, escaping: Escaping = Escaping()) -> DataFrame:
     """Undo :data:`MARKED_TURNS`, to audit what a model will be trained on.
 
-    Returns ``conv_id``, ``part``, the ``turns`` as ``role`` and ``text``, the unescaped ``loss_text``
-    under the mask, and ``formatted_chars``.
+    Returns ``conv_id``, ``part``, the ``turns`` as ``role`` and ``text``, the unescaped
+    ``loss_text`` under the mask, and ``formatted_chars``.
     """
 
     def read(part: dict) -> dict:

@@ -59,11 +59,11 @@ def find_contamination(
 ) -> DataFrame:
     """One row for each item that a document contains, up to the threshold.
 
-    Returns ``doc_id``, ``item_id``, ``item_shingles``, ``shared_shingles`` and ``containment``. Case
-    and punctuation are ignored, and shingles are compared by 64-bit hash. A text shorter than a
-    shingle is one shingle, so such an item is found only in a document of just its words. Null and
-    wordless texts match nothing. Ids are passed through, null or not; a repeated document row is
-    reported again, a repeated item row is not.
+    Returns ``doc_id``, ``item_id``, ``item_shingles``, ``shared_shingles`` and ``containment``.
+    Case and punctuation are ignored, and shingles are compared by 64-bit hash. A text shorter than
+    a shingle is one shingle, so such an item is found only in a document of just its words. Null
+    and wordless texts match nothing. Ids are passed through, null or not; a repeated document row
+    is reported again, a repeated item row is not.
     """
     distinct = items.select(
         F.col(item_id).cast("long").alias("item_id"), F.col(text).cast("string").alias("text")
@@ -83,7 +83,9 @@ def find_contamination(
     return found.withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
 
 
-def remove_contaminated(documents: DataFrame, found: DataFrame, doc_id: str = "doc_id") -> DataFrame:
+def remove_contaminated(
+    documents: DataFrame, found: DataFrame, doc_id: str = "doc_id"
+) -> DataFrame:
     """``documents`` without those that :func:`find_contamination` has ``found``."""
     return SideTable(found.select(F.col("doc_id").alias(doc_id))).missing(documents, doc_id)
 

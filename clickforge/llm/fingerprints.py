@@ -1,7 +1,7 @@
 """Document fingerprints from prefix polynomial hashes.
 
-Entry ``i`` of a prefix array is the sum of ``(code point j + 1) * base**j`` over ``j < i``, modulo a
-prime. The hash of any span is a difference of two entries, so span equality costs a constant, and
+Entry ``i`` of a prefix array is the sum of ``(code point j + 1) * base**j`` over ``j < i``, modulo
+a prime. The hash of any span is a difference of two entries, so span equality costs a constant, and
 the longest common extension of two positions is a binary search over such tests. Three primes of 31
 bits make accidental equality negligible; the bases are fixed, so it is no defence against forgery.
 
@@ -92,8 +92,8 @@ def compare(text: Column | str, **others: Column | str) -> Column:
     """A struct of the ``fingerprint`` of ``text`` and, under each given name, how another compares.
 
     A comparison holds the other text's ``fingerprint``, the lengths of the ``prefix`` and the
-    ``suffix`` that both share, which do not overlap, and their ``likeness``: the share of the longer
-    text that these cover. It is 1 for equal texts only, two empty ones included.
+    ``suffix`` that both share, which do not overlap, and their ``likeness``: the share of the
+    longer text that these cover. It is 1 for equal texts only, two empty ones included.
     """
     names = list(others)
 

@@ -55,8 +55,8 @@ def jaccard_join(
     their Jaccard similarity is at least the threshold, ties included. ``component_id`` is the
     smallest id that links lead to, and ``n_links`` counts the directly linked documents.
 
-    Null and wordless texts link with nothing. Rows without an id are left out. Rows with the same id
-    are one document, which has the largest of their sets.
+    Null and wordless texts link with nothing. Rows without an id are left out. Rows with the same
+    id are one document, which has the largest of their sets.
     """
     return _groups(documents, settings, doc_id, text, count_links=True).drop("n_rows")
 
@@ -98,8 +98,8 @@ def _groups(
     chosen = SideTable(classes.rows.selectExpr("node AS doc_id")).matching(texts, "doc_id")
     own = classes.attach(_shingled(chosen, settings, 1), "digest").where("doc_id = node")
     distinct = own.dropDuplicates(["doc_id"]).select("doc_id", "copies", "size", "shingles")
-    with briefly_written(distinct) as sets, briefly_written(_in_families(sets, settings)) as related:
-        found = checkpointed(_links(related, settings, count_links))
+    with briefly_written(distinct) as sets, briefly_written(_in_families(sets, settings)) as kin:
+        found = checkpointed(_links(kin, settings, count_links))
 
     components = connected_components(found.select("doc_id", "reaches"))
     totals = found.groupBy(F.col("doc_id").alias("node")).agg(F.sum("links").alias("links"))
@@ -114,7 +114,7 @@ def _groups(
 
 
 def _shingled(texts: DataFrame, settings: JaccardSettings, share: float) -> DataFrame:
-    """Each set's ``size`` and ``digest``, and its ``shingles`` in the lowest ``share`` of hashes."""
+    """Each set's ``size``, ``digest`` and ``shingles`` in the lowest ``share`` of hashes."""
     width, highest = settings.shingle_words, int(min(share, 1) * 2**64) - 2**63 - 1
 
     def compute(ids: pa.Array, batch: pa.Array) -> dict:
@@ -183,8 +183,9 @@ def _links(sets: DataFrame, settings: JaccardSettings, count_links: bool) -> Dat
         return tile_links(sets.withColumn("settled", F.lit(False)), percent, block_rows)
     large = sets.groupBy(F.col("family").alias("doc_id")).count().where(F.col("count") > block_rows)
     firsts = SideTable(large).matching(sets, "doc_id").selectExpr("family", "shingles AS first")
-    overlap = F.array_size(F.array_intersect("shingles", "first"))
-    is_linked = (100 + percent) * overlap.cast("long") >= percent * (F.col("size") + F.size("first"))
-    marked = SideTable(firsts).attach(sets, "family").withColumn("settled", is_linked.eqNullSafe(True))
+    overlap = F.array_size(F.array_intersect("shingles", "first")).cast("long")
+    is_linked = (100 + percent) * overlap >= percent * (F.col("size") + F.size("first"))
+    paired = SideTable(firsts).attach(sets, "family")
+    marked = paired.withColumn("settled", is_linked.eqNullSafe(True))
     direct = marked.where("settled").selectExpr("doc_id", "family AS reaches", "0L AS links")
     return tile_links(marked.drop("first"), percent, block_rows).union(direct)

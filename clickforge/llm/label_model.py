@@ -1,8 +1,8 @@
 """A generative model of votes that learns, with few labels or none, whom to believe.
 
-Given the hidden class, a voter speaks up with a probability that may also depend on one other voter.
-The dependencies form the tree of greatest conditional mutual information (Chow and Liu, 1968), so
-voters that echo each other are not counted twice. Expectation maximisation fits tree and
+Given the hidden class, a voter speaks up with a probability that may also depend on one other
+voter. The dependencies form the tree of greatest conditional mutual information (Chow and Liu,
+1968), so voters that echo each other are not counted twice. Expectation maximisation fits tree and
 probabilities from the counts of vote combinations, whose number does not grow with the corpus.
 """
 
@@ -59,7 +59,7 @@ class LabelModel:
         return float(np.log(self.prior / (1 - self.prior)))
 
     def _weights(self) -> np.ndarray:
-        """By voter, its parent's vote and its own, the log-odds it adds. A root is its own parent."""
+        """By voter, its parent's vote and its own, the log-odds added. Roots parent themselves."""
         voters = np.arange(len(self.parents))
         pairs = self.joint[self.parents, voters]
         pairs[self.parents == voters] = pairs[self.parents == voters].sum(axis=2, keepdims=True)

@@ -81,8 +81,8 @@ class LanguageModel:
 
     def layers(self, parameters: np.ndarray) -> list[np.ndarray]:
         """Views of the embedding table and of the output layer."""
-        rows, buckets = parameters.reshape(-1, self.settings.dimensions), 1 << self.settings.bucket_bits
-        return [rows[:buckets], rows[buckets:]]
+        rows = parameters.reshape(-1, self.settings.dimensions)
+        return [rows[: -len(self.languages)], rows[-len(self.languages) :]]
 
     def examples(self, texts: pa.Array, targets: np.ndarray) -> Iterator[Example]:
         for letters, target in zip(_letters(texts), targets):
@@ -127,8 +127,10 @@ def fit_language_model(
         model = LanguageModel(languages, settings)
         if not languages:
             return model
-        numbered = sample.withColumn("target", F.array_position(F.lit([*languages]), sample.lang) - 1)
-        start = np.zeros((2**settings.bucket_bits + len(languages)) * settings.dimensions, np.float32)
+        number = F.array_position(F.lit([*languages]), F.col("lang")) - 1
+        numbered = sample.withColumn("target", number)
+        vectors = 2**settings.bucket_bits + len(languages)
+        start = np.zeros(vectors * settings.dimensions, np.float32)
         output = model.layers(start)[1]
         output[:] = np.random.default_rng(0).normal(0, settings.dimensions**-0.5, output.shape)
 
@@ -156,7 +158,8 @@ def _calibrated(model: LanguageModel, unseen: DataFrame) -> LanguageModel:
     truth = (len(table) * np.eye(count)[table["target"].to_numpy()] + 1 / count) / (len(table) + 1)
 
     def loss(scaled: LanguageModel) -> float:
-        return -np.sum(truth * np.log(scaled.probabilities(scores.reshape(-1, count), sizes) + 1e-300))
+        chances = scaled.probabilities(scores.reshape(-1, count), sizes)
+        return -np.sum(truth * np.log(chances + 1e-300))
 
     grid = product(np.geomspace(0.125, 8, 19).tolist(), (0, 10, 30, 100, 300))
     return min((replace(model, sharpness=a, half_trust=b) for a, b in grid), key=loss)

@@ -40,7 +40,7 @@ class Pieces:
         self._piece_at = np.array([piece_at.get(node, _NO_PIECE) for node in range(len(steps) + 1)])
 
     def ending_at(self, data: np.ndarray) -> np.ndarray:
-        """Row ``n``, column ``i``: the piece of ``n + 1`` bytes that ends with byte ``i``, if any."""
+        """Row ``n``, column ``i``: the piece of ``n + 1`` bytes that ends at byte ``i``, if any."""
         padded, rows = np.append(data, ord(" ")), []
         places, nodes = np.arange(len(data)), np.zeros(len(data), np.int64)
         while len(places):
@@ -87,7 +87,7 @@ class Lattices:
         return uses[:-1]
 
     def _arcs(self, depth: int) -> tuple[np.ndarray, ...]:
-        """The nodes ``depth`` bytes into a word; and per arc its origin, piece and log weight so far."""
+        """The nodes ``depth`` bytes into a word, and each arc's origin, piece and log weight."""
         count, lengths = self._at_least[depth], min(depth, len(self._ending_at))
         nodes = self._first_nodes[:count] + depth
         origins = nodes - np.arange(1, lengths + 1)[:, None]
@@ -153,7 +153,8 @@ def adapt(prior: LatticeModel, counts: WordCounts, passes: int = 2) -> LatticeMo
     return one sum per piece, so only a table of the vocabulary's size reaches the Spark driver.
     """
     given = np.exp(prior.log_weights) * len(prior.log_weights)
-    given[_END_PIECE] += sum(row["count"] for row in counts.table.where(F.col("word") == END).collect())
+    if ends := counts.table.where(F.col("word") == END).first():
+        given[_END_PIECE] += ends["count"]
     model = prior
     for _ in range(passes):
         totals = given + _expected_uses(model, counts)
@@ -163,7 +164,8 @@ def adapt(prior: LatticeModel, counts: WordCounts, passes: int = 2) -> LatticeMo
 
 def _expected_uses(model: LatticeModel, counts: WordCounts) -> np.ndarray:
     def expect(occurrences: pa.Array, words: pa.Array) -> dict:
-        uses = Lattices(words, model.pieces, model.log_weights).expected_uses(occurrences.to_numpy())
+        lattices = Lattices(words, model.pieces, model.log_weights)
+        uses = lattices.expected_uses(occurrences.to_numpy())
         return {"piece": np.flatnonzero(uses), "uses": uses[uses > 0]}
 
     words = counts.table.where(F.col("word") != END)

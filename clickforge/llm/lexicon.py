@@ -53,9 +53,9 @@ class Lexicon:
 def induce_terms(sample: DataFrame) -> list[str]:
     """The words and stems that explain why texts of a stored, bounded ``sample`` have ``label`` 1.
 
-    Terms are shortlisted by a likelihood-ratio test and then picked greedily, strongest first. Every
-    occurrence of a picked term halves the weight of its text, so the innocent words of a marked text
-    that was copied many times explain nothing more and are left out.
+    Terms are shortlisted by a likelihood-ratio test and then picked greedily, strongest first.
+    Every occurrence of a picked term halves the weight of its text, so the innocent words of a
+    marked text that was copied many times explain nothing more and are left out.
     """
     shortlist, marked_share = _shortlist(sample)
     if not shortlist.terms:
@@ -127,4 +127,5 @@ def _term_counts(labels: pa.Array, texts: pa.Array) -> dict:
         tables.append(pa.table({"term": stems, **counts}).filter(is_long_enough))
     grouped = pa.concat_tables(tables).group_by("term", use_threads=False)
     summed = grouped.aggregate([(side, "sum") for side in sides])
-    return {name.removesuffix("_sum"): summed[name].combine_chunks() for name in summed.column_names}
+    names = (name.removesuffix("_sum") for name in summed.column_names)
+    return {name: column.combine_chunks() for name, column in zip(names, summed.columns)}

@@ -1,8 +1,8 @@
 """Byte-pair merging of words, steered by a segment tree over the ranks of adjacent pairs.
 
-Leaf ``i`` of a word's tree holds ``rank * size + i`` for the pair that starts at symbol ``i``, and a
-node holds the minimum of its children. The root therefore names the leftmost pair of lowest rank. A
-merge changes three leaves, each at logarithmic cost, until the root shows no mergeable pair.
+Leaf ``i`` of a word's tree holds ``rank * size + i`` for the pair that starts at symbol ``i``, and
+a node holds the minimum of its children. The root therefore names the leftmost pair of lowest rank.
+A merge changes three leaves, each at logarithmic cost, until the root shows no mergeable pair.
 """
 
 from dataclasses import dataclass

@@ -1,11 +1,11 @@
 """Finding and masking personal data, in DataFrame operations alone.
 
-E-mail addresses, IP addresses, card numbers and phone numbers are recognised by their form. They are
-the seeds from which :mod:`clickforge.llm.bootstrap` learns the words that stand around personal
+E-mail addresses, IP addresses, card numbers and phone numbers are recognised by their form. They
+are the seeds from which :mod:`clickforge.llm.bootstrap` learns the words that stand around personal
 data in this corpus; other digit-bearing tokens in such surroundings become spans too.
 
-Only mentions are shuffled while the corpus is analysed, once for each distinct text, and the work on
-a text is linear in its length however many mentions it has.
+Only mentions are shuffled while the corpus is analysed, once for each distinct text, and the work
+on a text is linear in its length however many mentions it has.
 """
 
 from collections.abc import Callable
@@ -39,7 +39,8 @@ def _digits(value: Column) -> Column:
 
 
 def _is_address(value: Column) -> Column:
-    return F.forall(F.split(value, r"\."), lambda part: (part.try_cast("int") <= 255).eqNullSafe(True))
+    parts = F.split(value, r"\.")
+    return F.forall(parts, lambda part: (part.try_cast("int") <= 255).eqNullSafe(True))
 
 
 def _is_card(value: Column) -> Column:
@@ -75,7 +76,7 @@ DISCOVERED = Kind(
     lambda value: F.length(value) >= 6,
 )
 _KINDS = (*SEED_KINDS, DISCOVERED)
-_SPANS = "array<struct<start: long, rank: int, end: long, kind: string, byte_start: int, bytes: int>>"
+_SPANS = "array<struct<start long, rank int, end long, kind string, byte_start int, bytes int>>"
 
 
 def with_personal_data(
@@ -87,8 +88,8 @@ def with_personal_data(
     """Add or replace the column ``spans``: the personal data in ``text``, by start and then kind.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and its UTF-8
-    ``byte_start`` and ``bytes``. Spans of different kinds may overlap. Every row is kept, repeated or
-    not, and a null text has no spans.
+    ``byte_start`` and ``bytes``. Spans of different kinds may overlap. Every row is kept, repeated
+    or not, and a null text has no spans.
     """
     mentions = written(_mentions(documents.select(F.col(text).cast("string").alias("text"))))
     accepted = discover(mentions, settings)
@@ -158,12 +159,13 @@ def _mentions(texts: DataFrame) -> DataFrame:
     has_form = F.col("kind") != DISCOVERED.name
     start = F.col("end") - F.length(value)
     in_text = Window.partitionBy("digest").orderBy(start, "rank")
+    covered = F.max(F.when(has_form, F.col("end")).otherwise(0)).over(in_text)
     # A number that a neighbouring one keeps from matching is still known by its form.
     is_seed = reduce(
         or_, (value.rlike(rf"^{kind.pattern}\z") & kind.is_valid(value) for kind in SEED_KINDS)
     )
     return (
-        placed.withColumn("covered", F.max(F.when(has_form, F.col("end")).otherwise(0)).over(in_text))
+        placed.withColumn("covered", covered)
         .where(has_form | (F.col("end") > F.col("covered")))
         .select(
             "digest", "rank", "kind", "value", start.alias("start"), "end",
@@ -176,7 +178,7 @@ def _mentions(texts: DataFrame) -> DataFrame:
 
 
 def _matches(rank: int, kind: Kind) -> Column:
-    """The matches in ``text``. Spark gives no positions, so each has the length of the gap before."""
+    """The matches in ``text``. Spark gives no positions, so each notes the gap before it."""
 
     def described(match: Column, number: Column) -> Column:
         return F.struct(

@@ -1,10 +1,10 @@
 """A sort-merge range join between keys and the prefixes that they start with.
 
 In byte order, the keys with a given prefix fill one interval, and two such intervals are nested or
-apart. A sweep along the sorted ends of the intervals therefore keeps a stack: a start pushes, an end
-pops, and a key lies in just the intervals on the stack when the sweep reaches it. The sweep is cut
-into slices of equal size that hand their stack on, so neither side is broadcast and a frequent key
-spreads over many tasks.
+apart. A sweep along the sorted ends of the intervals therefore keeps a stack: a start pushes, an
+end pops, and a key lies in just the intervals on the stack when the sweep reaches it. The sweep is
+cut into slices of equal size that hand their stack on, so neither side is broadcast and a frequent
+key spreads over many tasks.
 """
 
 from pyspark.sql import DataFrame
@@ -21,8 +21,8 @@ def enclosing_prefixes(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Replace each probe's ``key`` by ``stack``: the entries of its prefixes, shortest first.
 
     ``probes`` has a ``key``, an ``id`` that spreads equal keys over slices, and any other columns.
-    ``prefixes`` has a distinct ``key`` and an ``entry``. Keys and entries are not null. The stack of
-    a probe without prefixes is empty or null.
+    ``prefixes`` has a distinct ``key`` and an ``entry``. Keys and entries are not null. The stack
+    of a probe without prefixes is empty or null.
     """
     own = probes.withColumns({"key": F.col("key").cast("binary"), "is_probe": F.lit(True)})
     changes = _stacks(prefixes).withColumn("is_probe", F.lit(False))

@@ -71,6 +71,6 @@ def averaged_sgd(
         results = sharded.groupBy("shard").applyInArrow(
             descend(parameters, averaging), "shard int, parameters binary"
         )
-        fitted = [np.frombuffer(row.parameters, parameters.dtype) for row in sorted(results.collect())]
+        fitted = [np.frombuffer(data, parameters.dtype) for _, data in sorted(results.collect())]
         parameters = np.mean(fitted or [parameters], axis=0)
     return parameters

@@ -1,10 +1,10 @@
 """The chat template language, a safe subset of Jinja, and its syntax tree.
 
 ``{{ value }}`` prints and ``{# ... #}`` is a comment. The tags are ``if``, ``elif``, ``else``,
-``for``, ``set`` and ``generation``, which marks the text that a model should learn to write. A ``-``
-inside a tag's braces strips the white space beside it. Expressions have strings, integers, lists,
-``true``, ``false``, ``none``, look-ups by dot or bracket, ``a if test else b``, and the operators and
-filters below. Nothing else can be called, and look-ups never reach Python attributes.
+``for``, ``set`` and ``generation``, which marks the text that a model should learn to write. A
+``-`` inside a tag's braces strips the white space beside it. Expressions have strings, integers,
+lists, ``true``, ``false``, ``none``, look-ups by dot or bracket, ``a if test else b``, and the
+operators and filters below. Nothing else can be called, and look-ups never reach Python attributes.
 """
 
 import operator
@@ -38,7 +38,9 @@ OPERATORS = (
     {"~": lambda left, right: as_text(left) + as_text(right)},
     {"%": lambda left, right: operator.index(left) % right},
 )
-FILTERS = {"trim": str.strip, "upper": str.upper, "lower": str.lower, "title": str.title, "length": len}
+FILTERS = {
+    "trim": str.strip, "upper": str.upper, "lower": str.lower, "title": str.title, "length": len,
+}
 
 _LITERALS = {"true": True, "false": False, "none": None}
 _ESCAPES = {"n": "\n", "t": "\t", "r": "\r"}

@@ -61,7 +61,9 @@ class Template:
         self._turns = _repetition(loops[0])
         self._closing = _closure(Block(statements[place + 1 :]))
 
-    def render(self, messages: Sequence[dict], first: int = 0, total: int | None = None) -> Rendering:
+    def render(
+        self, messages: Sequence[dict], first: int = 0, total: int | None = None
+    ) -> Rendering:
         """Render a conversation, or its part that starts with turn ``first`` of ``total``."""
         total = len(messages) if total is None else total
         scope, out = {}, Rendering()

@@ -4,8 +4,8 @@
 2. Word lists and patterns vote on every document (:mod:`clickforge.llm.voters`).
 3. A label model learns from all those votes how accurate and how correlated the voters are, and
    gives each unlabelled document a probability of being toxic (:mod:`clickforge.llm.label_model`).
-4. A logistic regression is fitted to those probabilities. It sees all words of a text as well as the
-   voters' evidence, so it also learns words that no list has.
+4. A logistic regression is fitted to those probabilities. It sees all words of a text as well as
+   the voters' evidence, so it also learns words that no list has.
 """
 
 import math

@@ -1,8 +1,8 @@
 """Allowing and blocking URLs by host and path rules, in DataFrame operations alone.
 
-With its labels reversed, ``www.example.com`` becomes ``com.example.www.``, and a host is a prefix of
-all its subdomains. One sweep (:mod:`clickforge.llm.prefix_sweep`) finds the ruled hosts above each
-URL, and a second one the rule paths under each of those. The rule list may be of any length.
+With its labels reversed, ``www.example.com`` becomes ``com.example.www.``, and a host is a prefix
+of all its subdomains. One sweep (:mod:`clickforge.llm.prefix_sweep`) finds the ruled hosts above
+each URL, and a second one the rule paths under each of those. The rule list may be of any length.
 """
 
 from string import ascii_lowercase, ascii_uppercase
@@ -26,19 +26,19 @@ def judge_urls(
 ) -> DataFrame:
     """Per page: ``page_id``, ``host``, ``path``, the deciding ``rule`` and its ``verdict``.
 
-    The host runs from the first ``://`` to a ``/``, ``?`` or ``#``, with A-Z lower-cased, and the path
-    from there to a ``?`` or ``#``. Both are empty for a null URL or one without ``://``.
+    The host runs from the first ``://`` to a ``/``, ``?`` or ``#``, with A-Z lower-cased, and the
+    path from there to a ``?`` or ``#``. Both are empty for a null URL or one without ``://``.
 
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains if the
     URL's path starts with its own; a null path fits all. The longest rule decides, between equally
-    long ones the longer host, and between equal ones ``block``. Rules without a host or with another
-    verdict are ignored. Where none fits, ``rule`` is null and the verdict is ``default``. Pages equal
-    in id, host and path give one row.
+    long ones the longer host, and between equal ones ``block``. Rules without a host or with
+    another verdict are ignored. Where none fits, ``rule`` is null and the verdict is ``default``.
+    Pages equal in id, host and path give one row.
     """
     host, path = (
         F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, group) for group in (1, 2)
     )
-    located = pages.select(F.col(page_id).alias("id"), _lower(host).alias("host"), path.alias("path"))
+    located = pages.select(page_id, _lower(host), path).toDF("id", "host", "path")
     decided = (
         rules.where(F.col("host").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
         .groupBy(_lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"))

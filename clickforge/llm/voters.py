@@ -33,7 +33,7 @@ _WORDS_PER_DENSE_HIT = 150
 
 
 class Panel:
-    """The word lists, the patterns, lists of ``induced`` terms, and two voters on the sum of abuse."""
+    """Word lists, patterns, lists of ``induced`` terms, and two voters on the sum of abuse."""
 
     def __init__(self, induced: Sequence[str] = ()):
         lists = {name: set(words.split()) for name, words in WORD_LISTS.items()}
@@ -45,7 +45,7 @@ class Panel:
         # Of terms that match the same word only the broadest stays, so that a word counts once.
         terms = sorted(set().union(*lists.values()))
         self._lexicon = Lexicon([t for t in terms if sum(covers(other, t) for other in terms) == 1])
-        self._members = np.array([[t in own for t in self._lexicon.terms] for own in lists.values()])
+        self._members = np.array([np.isin(self._lexicon.terms, [*own]) for own in lists.values()])
 
     def evidence(self, texts: pa.Array, words: Ragged) -> np.ndarray:
         """For each text and voter, how many reasons to speak up the voter has found."""

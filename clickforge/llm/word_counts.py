@@ -39,7 +39,8 @@ def count_words(documents: DataFrame, text: str = "text") -> WordCounts:
         tokens = pa.concat_arrays([spaced_words(texts).values, pa.repeat(END, len(texts))])
         return dict(zip(("word", "count"), pc.value_counts(tokens).flatten()))
 
-    partial = map_texts(documents, F.lit(0), text, count, "word string, count long", COUNTED_AT_ONCE)
+    schema = "word string, count long"
+    partial = map_texts(documents, F.lit(0), text, count, schema, COUNTED_AT_ONCE)
     table = written(partial.groupBy("word").agg(F.sum("count").alias("count")))
     return WordCounts(table, *table.selectExpr("coalesce(sum(count), 0)", "count(*)").first())
 
@@ -51,7 +52,7 @@ def unigram_scores(
     text: str = "text",
     frequent_words: int = 1 << 18,
 ) -> DataFrame:
-    """Per row, the ``kept`` columns and a struct ``unigram`` of ``n_tokens``, ``n_known``, ``score``.
+    """The ``kept`` columns and a struct ``unigram`` of ``n_tokens``, ``n_known``, ``score``.
 
     The score sums ``log10((count + 1) / (tokens + distinct + 1))`` over the text's tokens. The
     ``frequent_words`` commonest words are looked up within the tasks and only the others in a join,

@@ -9,7 +9,7 @@ from tests.llm import samples
 
 def plain_fingerprint(text):
     hashes = (
-        sum((ord(letter) + 1) * pow(base, place, prime) for place, letter in enumerate(text)) % prime
+        sum((ord(letter) + 1) * pow(base, at, prime) for at, letter in enumerate(text)) % prime
         for prime, base in zip(fingerprints.PRIMES, fingerprints.BASES)
     )
     return f"{len(text):08x}" + "".join(f"{value:08x}" for value in hashes)

@@ -88,7 +88,8 @@ def test_repeated_and_null_ids_long_texts_and_clashing_columns(spark):
         "0 AS doc_id", "*", "1 AS component_id", "2 AS size", "3 AS text"
     )
     assert rows_of(jaccard_join(documents, doc_id="number", text="body")) == [
-        (-5, 599_996, -5, 1), (1, 1, 1, 1), (2, 1, 1, 1), (3, 1, 3, 1), (6, 549_996, -5, 1), (7, 1, 3, 1),
+        (-5, 599_996, -5, 1), (1, 1, 1, 1), (2, 1, 1, 1),
+        (3, 1, 3, 1), (6, 549_996, -5, 1), (7, 1, 3, 1),
     ]
     kept = remove_near_duplicates(documents, doc_id="number", text="body")
     assert kept.columns == documents.columns

@@ -25,12 +25,13 @@ def test_odd_texts_and_unknown_scripts(spark, small_dir):
     assert model.languages == ("de", "en", "es", "fr")
     assert (fit_language_model(rows.repartition(5)).parameters == model.parameters).all()
 
-    texts = [*samples.ODD_TEXTS, "это предложение написано на другом языке", "der die und " * 200_000]
+    foreign = "это предложение написано на другом языке"
+    texts = [*samples.ODD_TEXTS, foreign, "der die und " * 200_000]
     guesses = dict(zip(texts, samples.applied(spark, texts, model.predict)))
     for text, guess in guesses.items():
         has_letter = any(letter.isalpha() for letter in text or "")
         assert guess.lang in model.languages if has_letter else guess == ("und", 0, True)
-    assert guesses[texts[-2]].rejected and guesses[texts[-1]].lang == "de"
+    assert guesses[foreign].rejected and guesses[texts[-1]].lang == "de"
 
 
 def test_a_model_without_examples_determines_nothing(spark):
@@ -40,7 +41,7 @@ def test_a_model_without_examples_determines_nothing(spark):
 
 
 def test_the_sample_is_bounded_per_class_and_keeps_rare_classes(spark):
-    rows = spark.range(5000).selectExpr("id", "CASE WHEN id < 3 THEN 0 WHEN id > 9 THEN 1 END AS kind")
+    rows = spark.range(5000).selectExpr("id", "if(id < 3, 0, if(id > 9, 1, NULL)) AS kind")
     sample = sample_per_class(rows.union(rows), "kind", "id", 50)
     counts = dict(sample.groupBy("kind").count().collect())
     assert counts.keys() == {0, 1} and counts[0] == 3 and 30 < counts[1] <= 50

@@ -106,7 +106,8 @@ def test_an_empty_table(spark):
 
 
 def test_the_job_counts_and_digests_the_known_kinds(spark, medium_dir):
-    texts = dict(tables.read(spark, medium_dir, tables.DOCUMENTS).select("doc_id", "text").collect())
+    documents = tables.read(spark, medium_dir, tables.DOCUMENTS)
+    texts = dict(documents.select("doc_id", "text").collect())
     rows = jobs.personal_data(spark, medium_dir).collect()
     assert len(rows) == len(texts) and any(row.n_card for row in rows)
     for row in rows:

@@ -11,7 +11,8 @@ from tests import support
 PAGES, RULES = "page_id long, url string", "host string, path string, verdict string"
 ODD_URLS = [
     None, "", "a/b", "://", "x://a", "x://A.b?/a/", "x://a#/b", "x://.a/", "x://a./", "x://ba/",
-    "x://a:80/", "x://É.a/\n/", "x://a/\U0010ffff\U0010ffff", "x://b/y://a/", "x://" + "a." * 5000 + "b/",
+    "x://a:80/", "x://É.a/\n/", "x://a/\U0010ffff\U0010ffff", "x://b/y://a/",
+    "x://" + "a." * 5000 + "b/",
 ]
 
 
