@@ -1,8 +1,9 @@
 """From raw documents to token ids: drop what should not be trained on, mask, then tokenize.
 
-A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All but
-the last return the columns they were given. A null text counts as empty: it duplicates and contains
-nothing, stays null when masked and has no tokens. An empty table passes through every stage.
+A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All
+but the last return the columns they were given. A null text counts as empty: it duplicates and
+contains nothing, stays null when masked and has no tokens. An empty table passes through every
+stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group linked by 80% of five-word shingles, and repeated rows once."""
+    """Keep the lowest id of each group linked by 80% of five-word shingles, and that once."""
     return jaccard.remove_near_duplicates(docs)
 
 
