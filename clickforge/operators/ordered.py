@@ -66,7 +66,7 @@ def previous_values(
 def filled_forward(
     rows: DataFrame, groups: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """Replace each null in ``columns`` by the column's latest earlier value in the group, if any."""
+    """Replace each null in ``columns`` by the column's latest earlier value in the group."""
     sliced, cut_groups = _slice(rows, groups, order)
     in_slice = Window.partitionBy(*groups, _SLICE).orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -81,7 +81,7 @@ def filled_forward(
         )
     )
     earlier = _across_slices(groups).rowsBetween(Window.unboundedPreceding, -1)
-    carried = ends.withColumns({name: F.last(name, True).over(earlier) for name in carries.values()})
+    carried = ends.withColumns({own: F.last(own, True).over(earlier) for own in carries.values()})
     return (
         left_join(result, broadcast_if_small(carried), [*groups, _SLICE], match_nulls=True)
         .withColumns({name: F.coalesce(name, carry) for name, carry in carries.items()})

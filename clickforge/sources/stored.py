@@ -147,7 +147,7 @@ class StoredTable:
     def _version_of(self, tag: str) -> int | None:
         """A tag notes the version it is about to write; the manifest says whether it got there."""
         claimed = sorted(map(int, files.names_in(self.spark, f"{self.path}/_tags/{tag}")))
-        return next((version for version in claimed if self._manifest(version).last_tag == tag), None)
+        return next((one for one in claimed if self._manifest(one).last_tag == tag), None)
 
     def _manifest(self, version: int) -> _Manifest:
         path = self._manifest_path(version)

@@ -91,8 +91,8 @@ def once_per_id(rows: DataFrame, column: str = "id") -> DataFrame:
     """Drop redelivered rows. There is no watermark: no row is lost or doubled for being late.
 
     Streaming deduplication sends all copies of an id to one task, without combining them first.
-    Where a sender may get stuck on one row, set ``spark.clickforge.floodGuard``: copies that lie near
-    each other are then dropped before the shuffle, at the price of a pass through Python.
+    Where a sender may get stuck on one row, set ``spark.clickforge.floodGuard``: copies that lie
+    near each other are then dropped before the shuffle, at the price of a pass through Python.
     """
 
     def without_near_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -91,7 +91,8 @@ def test_folds_and_encodings_do_not_depend_on_the_cut_into_files(spark, tmp_path
 
     def features_of(input_dir):
         features = FeatureSettings(families=("target_encodings",))
-        settings, output = prediction.JobSettings(features, BoostingSettings(rounds=1)), f"{input_dir}-out"
+        settings = prediction.JobSettings(features, BoostingSettings(rounds=1))
+        output = f"{input_dir}-out"
         prediction.predict_clicks(spark, str(input_dir), output, settings)
         return FeatureTable.load(OutputFolder(spark, str(only_match(output, "*/features-*")))).rows
 

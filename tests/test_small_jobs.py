@@ -35,7 +35,10 @@ TABLES = {
 
 @pytest.fixture(scope="module")
 def tiny_dir(tmp_path_factory):
-    named = {name: [dict(zip(inputs.COLUMNS[name], r)) for r in rows] for name, rows in TABLES.items()}
+    named = {
+        name: [dict(zip(inputs.COLUMNS[name], row)) for row in rows]
+        for name, rows in TABLES.items()
+    }
     return awkward.write_tables(tmp_path_factory.mktemp("tiny"), named)
 
 

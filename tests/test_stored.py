@@ -72,7 +72,8 @@ def test_compaction_keeps_rows_and_tags(spark, folder, monkeypatch):
 def test_compaction_leaves_a_large_write_in_place(spark, folder, monkeypatch, key):
     monkeypatch.setattr(stored, "_MOST_DELTAS", 2)
     table = folder.table("t", key)
-    large = table.replace(spark.range(5000).selectExpr("int(id) AS key", "md5(string(id)) AS value"))
+    many = spark.range(5000).selectExpr("int(id) AS key", "md5(string(id)) AS value")
+    large = table.replace(many)
     for n in range(3):
         table.add(pairs(spark, (0, f"v{n}")), f"batch-{n}")
     assert set(large.inputFiles()) < set(table.read().inputFiles())
@@ -114,7 +115,8 @@ def test_a_tag_whose_write_was_stopped_can_be_written_later(spark, folder, monke
     with monkeypatch.context() as patch, pytest.raises(AttributeError):
         patch.delattr(files, "rename")
         table.add(pairs(spark, (1, "lost")), "first")
-    assert table.add(pairs(spark, (2, "b")), "second") and table.add(pairs(spark, (1, "a")), "first")
+    assert table.add(pairs(spark, (2, "b")), "second")
+    assert table.add(pairs(spark, (1, "a")), "first")
     assert content(table.read()) == [(1, "a"), (2, "b")]
 
 

@@ -83,10 +83,11 @@ def test_serving_refits_when_the_train_rows_or_the_settings_change(spark, tmp_pa
         if rounds == 1:
             train = [{"id": n, "product": 1, "is_click": label} for n in range(10, 30)]
             awkward.write_tables(tmp_path, {inputs.TRAIN: train})
-        awkward.write_table(landing / f"{number}.parquet", inputs.FEED, [{"id": number, "product": 1}])
-        encoded = serving.stream_target_encode(spark, str(tmp_path), folder.child("a").path)
+        arrival = [{"id": number, "product": 1}]
+        awkward.write_table(landing / f"{number}.parquet", inputs.FEED, arrival)
+        encoded = serving.stream_target_encode(spark, str(tmp_path), f"{folder.path}/a")
         settings = BoostingSettings(rounds=rounds)
-        scored = serving.stream_click_scoring(spark, str(tmp_path), folder.child("b").path, settings)
+        scored = serving.stream_click_scoring(spark, str(tmp_path), f"{folder.path}/b", settings)
     assert column(encoded, "product_is_click_mean") == [0, 1, 1]
     first, second, third = column(scored, "probability")
     assert first < 0.5 < second < third
