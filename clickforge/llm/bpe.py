@@ -12,6 +12,7 @@ import json
 import re
 from collections.abc import Callable, Iterator
 from functools import cached_property
+from string import ascii_letters, ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,7 @@ from clickforge.llm.arrays import Ragged, runs
 from clickforge.llm.merges import MergeRules
 from clickforge.llm.text import BATCH_BYTES, as_column, record, text_function
 
-_ENCODED_AT_ONCE = 3 * BATCH_BYTES
-_REMEMBERED_BYTES = 8 << 20
+_REMEMBERED_BYTES = 6 << 20
 _UNSUPPORTED_OPTIONS = (
     "dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges",
 )
@@ -33,7 +33,11 @@ _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 # The first UTF-8 bytes of the white-space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _OPENS_WORD = np.array([byte > 32 and byte not in _WIDE_SPACE_LEADS for byte in range(256)])
-_CUT_PROBE = ("It's", " 12", " 3, ", " (or)\n", " Öl", " .", " ?")
+_IS_LETTER = np.array([chr(byte) in ascii_letters for byte in range(256)])
+_IS_STOP = np.array([byte in b".,;:!?" for byte in range(256)])
+_CUT_PROBE = ("It's", " 12", " 3, ", " (or)\n", " Öl", ".", " so", ",a", ":(", " ?")
+_PLAIN_LETTERS = ascii_lowercase + "ßàáâãäåæçèéêëìíîïñòóôõöøùúûüý"
+_PLAIN_WORD = re.compile(f" [{_PLAIN_LETTERS}]{{1,{len(_PLAIN_LETTERS)}}}")
 
 
 class BytePairCodec:
@@ -47,7 +51,7 @@ class BytePairCodec:
     def encode(self, text: Column | str) -> Column:
         """The token ids of ``text``. The string of a special token becomes that token."""
         encoder = _Encoder(self._vocabulary)
-        return text_function(encoder, "array<int>", _ENCODED_AT_ONCE)(text)
+        return text_function(encoder, "array<int>")(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of token ids. Null and unknown ids are left out."""
@@ -68,7 +72,7 @@ class BytePairCodec:
             ids = encoder(texts)
             return record(ids=ids, decoded=vocabulary.decode(ids))
 
-        return text_function(compute, "ids array<int>, decoded string", _ENCODED_AT_ONCE)(text)
+        return text_function(compute, "ids array<int>, decoded string")(text)
 
 
 class _Vocabulary:
@@ -81,11 +85,12 @@ class _Vocabulary:
         if model["type"] != "BPE" or refused:
             raise ValueError(f"Only plain BPE is supported, not {refused or model['type']}.")
         self._normalizer, self._splitter = stages.normalizer, stages.pre_tokenizer
-        self._decoder = stages.decoder
+        self._decoder, self._plain_spelling = stages.decoder, None
         if not self._splitter or self.words("".join(_CUT_PROBE)) != [
             word for chunk in _CUT_PROBE for word in self.words(chunk)
         ]:
-            raise ValueError("The pre-tokenizer must cut a text at the spaces between words.")
+            raise ValueError("The pre-tokenizer must cut a text at spaces and before punctuation.")
+        self._plain_spelling = self._learn_plain_spelling()
 
         ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         self.special_ids = {token["content"]: token["id"] for token in added}
@@ -96,9 +101,18 @@ class _Vocabulary:
         self._tokens = pa.array([tokens.get(number) for number in range(max(tokens) + 2)])
 
     def words(self, text: str) -> list[str]:
+        if self._plain_spelling and _PLAIN_WORD.fullmatch(text):
+            return [text.translate(self._plain_spelling)]
         normal = self._normalizer.normalize_str(text) if self._normalizer else text
         return [word for word, _ in self._splitter.pre_tokenize_str(normal)]
 
+    def _learn_plain_spelling(self) -> dict[int, str] | None:
+        """If the stages only respell a lower-case word letter by letter, the table that does so."""
+        space = "".join(self.words(" a")).removesuffix("a")
+        letters = {one: "".join(self.words(f" {one}"))[len(space) :] for one in _PLAIN_LETTERS}
+        table, probe = str.maketrans({" ": space, **letters}), f" {_PLAIN_LETTERS}"
+        return table if self.words(probe) == [probe.translate(table)] else None
+
     def encode_words(self, words: pa.Array) -> Ragged:
         """The ids of pre-tokenized words. Letters outside the vocabulary are left out."""
         spelling = Ragged.of_bytes(words).values.tobytes().decode().encode("utf-32-le")
@@ -149,7 +163,7 @@ class _Memo:
 
 
 class _Encoder:
-    """One task's way from texts over space-led chunks and pre-tokenized words to ids."""
+    """One task's way from texts over short chunks and pre-tokenized words to ids."""
 
     def __init__(self, vocabulary: _Vocabulary):
         self._vocabulary = vocabulary
@@ -169,7 +183,7 @@ class _Encoder:
         split = [self._special.split(text) for text in texts.to_pylist()]
         stretches = pa.array([part for parts in split for part in parts[::2]], pa.string())
         specials = [self._vocabulary.special_ids[part] for parts in split for part in parts[1::2]]
-        chunks = _space_led_chunks(stretches)
+        chunks = _chunks(stretches)
         plain = self._chunk_ids(chunks.values).joined(chunks)
 
         by_text = Ragged.of_sizes(stretches, [len(parts) // 2 + 1 for parts in split])
@@ -187,11 +201,12 @@ class _Encoder:
         return self._word_ids(by_chunk.values).joined(by_chunk)
 
 
-def _space_led_chunks(texts: pa.Array) -> Ragged:
-    """The texts cut before every space that a visible character follows; no word crosses a cut."""
+def _chunks(texts: pa.Array) -> Ragged:
+    """The texts cut where no word can cross: before a word's space and after its last letter."""
     raw = Ragged.of_bytes(texts)
     is_cut = np.zeros(len(raw.values) + 1, bool)
     is_cut[:-2] = (raw.values[:-1] == ord(" ")) & _OPENS_WORD.take(raw.values[1:])
+    is_cut[1:-1] |= _IS_LETTER.take(raw.values[:-1]) & _IS_STOP.take(raw.values[1:])
     is_cut[raw.offsets] = True
     cuts = np.flatnonzero(is_cut)
     return Ragged(Ragged(raw.values, cuts).to_strings(), np.searchsorted(cuts, raw.offsets))

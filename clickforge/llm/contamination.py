@@ -86,7 +86,10 @@ def find_contamination(
 def remove_contaminated(
     documents: DataFrame, found: DataFrame, doc_id: str = "doc_id"
 ) -> DataFrame:
-    """``documents`` without those that :func:`find_contamination` has ``found``."""
+    """``documents`` without those that :func:`find_contamination` has ``found``.
+
+    All rows with a found id go, and rows without an id stay.
+    """
     return SideTable(found.select(F.col("doc_id").alias(doc_id))).missing(documents, doc_id)
 
 

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickforge.llm.arrays import GOLDEN, Ragged, mix, ranges, runs
@@ -13,6 +13,8 @@ from clickforge.llm.arrays import GOLDEN, Ragged, mix, ranges, runs
 # Working arrays take tens of bytes per byte of text, so a task treats this much text at a time.
 BATCH_BYTES = 1 << 20
 
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_BYTES = 8 << 20
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _BLANK_ASCII_SYMBOLS = np.array(
     [byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8
@@ -30,7 +32,9 @@ def text_function(
             columns = [_filled(texts) for texts in (batch if isinstance(batch, tuple) else [batch])]
             for part in runs(sum(map(_weights, columns)), batch_bytes):
                 yield compute(*(texts[part] for texts in columns))
+            _release_memory()
 
+    _bound_transfers(SparkSession.active())
     function = F.arrow_udf(run, result_type)
     return lambda *texts: function(*(as_column(text).cast("string") for text in texts))
 
@@ -50,7 +54,9 @@ def map_texts(
             keys, texts = batch["key"], _filled(batch["text"])
             for part in runs(_weights(texts), batch_bytes):
                 yield pa.record_batch(compute(keys[part], texts[part]))
+            _release_memory()
 
+    _bound_transfers(rows.sparkSession)
     keyed = rows.select(
         as_column(key).cast("long").alias("key"), as_column(text).cast("string").alias("text")
     )
@@ -66,6 +72,18 @@ def record(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
 
 
+def _bound_transfers(spark: SparkSession) -> None:
+    """Unless the session says otherwise, have Spark hand texts to Python in small portions."""
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and the allocators would keep their peak for later stages."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _filled(texts: pa.Array) -> pa.StringArray:
     return texts.cast(pa.string()).fill_null("")
 
