@@ -17,8 +17,8 @@ PROBABILITY = "probability"
 # so a split can set the missing values apart.
 MISSING = -1e30
 
-# Few tasks train best, as each sends a full set of statistics on every pass.
-TRAINING_PARTITIONS = 4
+# Few tasks train best: on every pass, each receives all thresholds and sends all statistics.
+TRAINING_PARTITIONS = 2
 
 
 def feature_array(names: Sequence[str], missing: float | None = None) -> Column:
