@@ -150,7 +150,7 @@ def adapt(prior: LatticeModel, counts: WordCounts, passes: int = 2) -> LatticeMo
     """Shift the weights towards a corpus by expectation maximisation over all its distinct words.
 
     The pieces stay as they are, and ``prior`` keeps the say of one observation per piece. Tasks
-    return one sum per piece, so only a table of the vocabulary's size reaches the Spark driver.
+    return one sum per piece, so only a table of the vocabulary's size is collected.
     """
     given = np.exp(prior.log_weights) * len(prior.log_weights)
     if ends := counts.table.where(F.col("word") == END).first():

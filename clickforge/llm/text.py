@@ -32,11 +32,11 @@ def text_function(
             columns = [_filled(texts) for texts in (batch if isinstance(batch, tuple) else [batch])]
             for part in runs(sum(map(_weights, columns)), batch_bytes):
                 yield compute(*(texts[part] for texts in columns))
-            _release_memory()
+            release_memory()
 
     _bound_transfers(SparkSession.active())
     function = F.arrow_udf(run, result_type)
-    return lambda *texts: function(*(as_column(text).cast("string") for text in texts))
+    return lambda *texts: function(*map(_as_text, texts))
 
 
 def map_texts(
@@ -54,12 +54,10 @@ def map_texts(
             keys, texts = batch["key"], _filled(batch["text"])
             for part in runs(_weights(texts), batch_bytes):
                 yield pa.record_batch(compute(keys[part], texts[part]))
-            _release_memory()
+            release_memory()
 
     _bound_transfers(rows.sparkSession)
-    keyed = rows.select(
-        as_column(key).cast("long").alias("key"), as_column(text).cast("string").alias("text")
-    )
+    keyed = rows.select(as_column(key).cast("long").alias("key"), _as_text(text).alias("text"))
     return keyed.mapInArrow(run, schema)
 
 
@@ -78,12 +76,17 @@ def _bound_transfers(spark: SparkSession) -> None:
         spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
 
 
-def _release_memory() -> None:
-    """Workers outlive their tasks, and the allocators would keep their peak for later stages."""
+def release_memory() -> None:
+    """Hand back freed memory. Processes outlive a stage, and allocators would keep its peak."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
 
 
+def _as_text(text: Column | str) -> Column:
+    """Bytes that are not UTF-8, which Spark tolerates and Arrow does not, become U+FFFD."""
+    return F.make_valid_utf8(as_column(text).cast("string"))
+
+
 def _filled(texts: pa.Array) -> pa.StringArray:
     return texts.cast(pa.string()).fill_null("")
 

@@ -57,3 +57,8 @@ def test_extensions_from_any_positions(spark):
 
 def test_an_empty_table(spark):
     assert samples.applied(spark, [], fingerprints.fingerprint) == []
+
+
+def test_bytes_that_are_not_text_count_as_replacement_characters(spark):
+    broken = fingerprints.fingerprint(F.lit(b"a\xffb").cast("string"))
+    assert spark.range(1).select(broken).first()[0] == plain_fingerprint("a\ufffdb")
