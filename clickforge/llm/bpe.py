@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 from clickforge.llm.arrays import Ragged, runs
 from clickforge.llm.merges import MergeRules
-from clickforge.llm.text import BATCH_BYTES, as_column, record, text_function
+from clickforge.llm.text import BATCH_BYTES, as_column, record, release_memory, text_function
 
 _REMEMBERED_BYTES = 6 << 20
 _UNSUPPORTED_OPTIONS = (
@@ -41,12 +41,12 @@ _PLAIN_WORD = re.compile(f" [{_PLAIN_LETTERS}]{{1,{len(_PLAIN_LETTERS)}}}")
 
 
 class BytePairCodec:
-    """Column functions for one vocabulary. The file is read on the Spark driver only."""
+    """Column functions for one vocabulary. Executors do not need its file."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
-            description = json.load(file)
-        self._vocabulary = _Vocabulary(description, Tokenizer.from_file(path))
+            self._vocabulary = _Vocabulary(json.load(file))
+        release_memory()
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of ``text``. The string of a special token becomes that token."""
@@ -78,12 +78,14 @@ class BytePairCodec:
 class _Vocabulary:
     """What a ``tokenizer.json`` says about cutting, merging and decoding."""
 
-    def __init__(self, description: dict, stages: Tokenizer):
+    def __init__(self, description: dict):
         model, added = description["model"], description["added_tokens"]
         refused = [option for option in _UNSUPPORTED_OPTIONS if model.get(option)]
         refused += [key for key in _UNSUPPORTED_TOKEN_OPTIONS if any(one[key] for one in added)]
         if model["type"] != "BPE" or refused:
             raise ValueError(f"Only plain BPE is supported, not {refused or model['type']}.")
+        without_tokens = description | {"model": model | {"vocab": {}, "merges": []}}
+        stages = Tokenizer.from_str(json.dumps(without_tokens))
         self._normalizer, self._splitter = stages.normalizer, stages.pre_tokenizer
         self._decoder, self._plain_spelling = stages.decoder, None
         if not self._splitter or self.words("".join(_CUT_PROBE)) != [

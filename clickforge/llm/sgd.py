@@ -17,6 +17,7 @@ SHARDS = 8
 AVERAGINGS = 3
 _EPOCHS_PER_AVERAGING = 2
 _LEAST_STEPS = 2000
+_PARAMETER_PARTS = 32
 
 
 class Example(NamedTuple):
@@ -62,15 +63,19 @@ def averaged_sgd(
             order = np.random.default_rng(averaging).permutation(steps) % len(own)
             for done, number in enumerate(order):
                 step(local, own[number], 1 - (averaging + done / steps) / AVERAGINGS)
-            return pa.table({"shard": shard["shard"][:1], "parameters": [local.tobytes()]})
+            pieces = [piece.tobytes() for piece in np.array_split(local, _PARAMETER_PARTS)]
+            return pa.table({"part": np.arange(len(pieces)), "values": pieces})
 
         return on_shard
 
-    sharded = sample.select("text", "target", F.pmod(F.hash("text"), F.lit(SHARDS)).alias("shard"))
+    def average(copies: pa.Table) -> pa.Table:
+        values = [np.frombuffer(data, kind) for data in sorted(copies["values"].to_pylist())]
+        return pa.table({"part": copies["part"][:1], "values": [np.mean(values, axis=0).tobytes()]})
+
+    kind, schema = parameters.dtype, "part long, values binary"
+    shards = sample.withColumn("shard", F.pmod(F.hash("text"), F.lit(SHARDS))).groupBy("shard")
     for averaging in range(AVERAGINGS):
-        results = sharded.groupBy("shard").applyInArrow(
-            descend(parameters, averaging), "shard int, parameters binary"
-        )
-        fitted = [np.frombuffer(data, parameters.dtype) for _, data in sorted(results.collect())]
-        parameters = np.mean(fitted or [parameters], axis=0)
+        fitted = shards.applyInArrow(descend(parameters, averaging), schema)
+        if means := sorted(fitted.groupBy("part").applyInArrow(average, schema).collect()):
+            parameters = np.frombuffer(b"".join(values for _, values in means), kind)
     return parameters
