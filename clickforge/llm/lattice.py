@@ -53,32 +53,39 @@ class Pieces:
 
 
 class Lattices:
-    """The segmentations of many words, advanced together one byte at a time."""
+    """The segmentations of many words, advanced together one byte at a time.
+
+    Words are first cut into *stretches* wherever no piece crosses. That changes no sum, and lets a
+    text without spaces advance in many places at once.
+    """
 
     def __init__(self, words: pa.Array, pieces: Pieces, log_weights: np.ndarray):
         spelled = Ragged.of_bytes(pc.binary_join_element_wise(" ", words, ""))
         self._ending_at = pieces.ending_at(spelled.values)
+        cuts = _uncrossed(self._ending_at)
+        stretches = Ragged(spelled.values, cuts)
+        self._by_word = Ragged(cuts[:-1], np.searchsorted(cuts, spelled.offsets))
         self._log_weights = np.append(log_weights, -np.inf)
-        longest_first = np.argsort(-spelled.sizes, kind="stable")
-        self._first_bytes = spelled.offsets[longest_first]
-        # A word has one node more than it has bytes.
+        longest_first = np.argsort(-stretches.sizes, kind="stable")
+        self._first_bytes = cuts[longest_first]
+        # A stretch has one node more than it has bytes.
         self._first_nodes = self._first_bytes + longest_first
-        self._last_nodes = spelled.offsets[1:] + np.arange(len(spelled))
-        self._at_least = np.cumsum(np.bincount(spelled.sizes)[::-1])[::-1]
+        self._last_nodes = cuts[1:] + np.arange(len(stretches))
+        self._at_least = np.cumsum(np.bincount(stretches.sizes)[::-1])[::-1]
 
-        self._forward = np.zeros(len(spelled.values) + len(spelled))
+        self._forward = np.zeros(len(stretches.values) + len(stretches))
         for depth in range(1, len(self._at_least)):
             nodes, _, _, paths = self._arcs(depth)
             best = paths.max(axis=0)
             self._forward[nodes] = best + np.log(np.exp(paths - best).sum(axis=0))
 
     def log_likelihoods(self) -> np.ndarray:
-        return self._forward[self._last_nodes]
+        return self._by_word.sums(self._forward[self._last_nodes])
 
     def expected_uses(self, counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, on average, when the words occur ``counts`` times."""
         uses, flow = np.zeros(len(self._log_weights)), np.zeros(len(self._forward))
-        flow[self._last_nodes] = counts
+        flow[self._last_nodes] = counts[self._by_word.owners]
         for depth in range(len(self._at_least) - 1, 0, -1):
             nodes, origins, pieces, paths = self._arcs(depth)
             shares = np.exp(paths - self._forward[nodes]) * flow[nodes]
@@ -95,6 +102,15 @@ class Lattices:
         return nodes, origins, pieces, self._forward[origins] + self._log_weights[pieces]
 
 
+def _uncrossed(ending_at: np.ndarray) -> np.ndarray:
+    """The byte offsets that lie within none of the pieces, the start and the end included."""
+    is_crossed = np.zeros(ending_at.shape[-1] + 1, bool)
+    # From the longest pieces down, every mark spreads one byte towards the start of its piece.
+    for pieces in ending_at[:0:-1]:
+        is_crossed[:-1] |= is_crossed[1:] | (pieces != _NO_PIECE)
+    return np.flatnonzero(~is_crossed)
+
+
 @dataclass(frozen=True)
 class LatticeModel:
     """Natural logarithms of the pieces' probabilities. Piece 0 is the end of a text."""

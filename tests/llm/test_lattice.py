@@ -54,6 +54,17 @@ def test_long_words_and_texts_do_not_underflow(spark):
     assert text == pytest.approx(end + 1_000_000 * (one - end))
 
 
+def test_a_text_without_spaces_takes_no_step_per_byte(monkeypatch):
+    depths, arcs = [], lattice.Lattices._arcs
+    monkeypatch.setattr(
+        lattice.Lattices, "_arcs", lambda self, depth: depths.append(depth) or arcs(self, depth)
+    )
+    words = pa.array(["語", "語abaé語", "語" + "abaé語" * 100_000])
+    start, once, often = lattice.Lattices(words, TOY.pieces, TOY.log_weights).log_likelihoods()
+    assert often == pytest.approx(start + 100_000 * (once - start))
+    assert depths == [1, 2, 3]
+
+
 def test_expected_uses_equal_those_of_all_segmentations():
     words, expected = {"abab": 3, "aébaba": 2, "x": 1}, Counter()
     for word, count in words.items():
