@@ -12,7 +12,8 @@ import json
 import re
 from collections.abc import Callable, Iterator
 from functools import cached_property
-from string import ascii_letters, ascii_lowercase
+from itertools import chain
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,9 @@ _OPENS_WORD = np.array([byte > 32 and byte not in _WIDE_SPACE_LEADS for byte in
 _IS_LETTER = np.array([chr(byte) in ascii_letters for byte in range(256)])
 _IS_STOP = np.array([byte in b".,;:!?" for byte in range(256)])
 _CUT_PROBE = ("It's", " 12", " 3, ", " (or)\n", " Öl", ".", " so", ",a", ":(", " ?")
-_PLAIN_LETTERS = ascii_lowercase + "ßàáâãäåæçèéêëìíîïñòóôõöøùúûüý"
-_PLAIN_WORD = re.compile(f" [{_PLAIN_LETTERS}]{{1,{len(_PLAIN_LETTERS)}}}")
+# The letters of ASCII and Latin-1, with a change of case in either direction.
+_PLAIN_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = f"^ [{_PLAIN_LETTERS}]{{1,{len(_PLAIN_LETTERS)}}}$"
 
 
 class BytePairCodec:
@@ -87,9 +89,9 @@ class _Vocabulary:
         without_tokens = description | {"model": model | {"vocab": {}, "merges": []}}
         stages = Tokenizer.from_str(json.dumps(without_tokens))
         self._normalizer, self._splitter = stages.normalizer, stages.pre_tokenizer
-        self._decoder, self._plain_spelling = stages.decoder, None
-        if not self._splitter or self.words("".join(_CUT_PROBE)) != [
-            word for chunk in _CUT_PROBE for word in self.words(chunk)
+        self._decoder = stages.decoder
+        if not self._splitter or self._words("".join(_CUT_PROBE)) != [
+            word for chunk in _CUT_PROBE for word in self._words(chunk)
         ]:
             raise ValueError("The pre-tokenizer must cut a text at spaces and before punctuation.")
         self._plain_spelling = self._learn_plain_spelling()
@@ -102,27 +104,20 @@ class _Vocabulary:
         tokens = {number: token for token, number in (ids | self.special_ids).items()}
         self._tokens = pa.array([tokens.get(number) for number in range(max(tokens) + 2)])
 
-    def words(self, text: str) -> list[str]:
-        if self._plain_spelling and _PLAIN_WORD.fullmatch(text):
-            return [text.translate(self._plain_spelling)]
-        normal = self._normalizer.normalize_str(text) if self._normalizer else text
-        return [word for word, _ in self._splitter.pre_tokenize_str(normal)]
-
-    def _learn_plain_spelling(self) -> dict[int, str] | None:
-        """If the stages only respell a lower-case word letter by letter, the table that does so."""
-        space = "".join(self.words(" a")).removesuffix("a")
-        letters = {one: "".join(self.words(f" {one}"))[len(space) :] for one in _PLAIN_LETTERS}
-        table, probe = str.maketrans({" ": space, **letters}), f" {_PLAIN_LETTERS}"
-        return table if self.words(probe) == [probe.translate(table)] else None
-
-    def encode_words(self, words: pa.Array) -> Ragged:
-        """The ids of pre-tokenized words. Letters outside the vocabulary are left out."""
-        spelling = Ragged.of_bytes(words).values.tobytes().decode().encode("utf-32-le")
-        letters = Ragged.of_sizes(np.frombuffer(spelling, "<u4"), pc.utf8_length(words).to_numpy())
-        symbols = self._inner_ids.take(letters.values, mode="clip")
-        finals = letters.offsets[1:][letters.sizes > 0] - 1
-        symbols[finals] = self._final_ids.take(letters.values[finals], mode="clip")
-        return self._rules.apply(letters.holding(symbols).keep(symbols >= 0))
+    def encode(self, chunks: pa.Array) -> Ragged:
+        """The ids of pieces of text that no word crosses.
+
+        Most pieces are one plain word, and those are respelled all at once. Only the others go
+        through the normalizer and the pre-tokenizer, one by one.
+        """
+        is_plain = np.asarray(pc.match_substring_regex(chunks, _PLAIN_WORD))
+        if self._plain_spelling is None or not is_plain.any():
+            return self._encode_each(chunks)
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        letters = _code_points(chunks.take(plain))
+        ids = self._merged(self._plain_spelling.take(letters.values).joined(letters))
+        both = ids.followed_by(self._encode_each(chunks.take(others)))
+        return both.take(np.argsort(np.concatenate([plain, others]), kind="stable"))
 
     def decode(self, lists: pa.Array) -> pa.StringArray:
         ids, unknown = Ragged.of_lists(lists), len(self._tokens) - 1
@@ -134,6 +129,36 @@ class _Vocabulary:
             return pc.binary_join(tokens.to_lists(), " ")
         return pa.array(map(self._decoder.decode, tokens.to_lists().to_pylist()), pa.string())
 
+    def _words(self, text: str) -> list[str]:
+        normal = self._normalizer.normalize_str(text) if self._normalizer else text
+        return [word for word, _ in self._splitter.pre_tokenize_str(normal)]
+
+    def _learn_plain_spelling(self) -> Ragged | None:
+        """If the stages only respell a plain word letter by letter, each code point's spelling."""
+        space = "".join(self._words(" a")).removesuffix("a")
+        table = {one: "".join(self._words(f" {one}"))[len(space) :] for one in _PLAIN_LETTERS}
+        if self._words(f" {_PLAIN_LETTERS}") != [space + "".join(table.values())]:
+            return None
+        table[" "] = space
+        return _code_points(pa.array([table.get(chr(point), "") for point in range(0x100)]))
+
+    def _encode_each(self, chunks: pa.Array) -> Ragged:
+        split = [self._words(chunk) for chunk in chunks.to_pylist()]
+        words = Ragged.of_sizes(pa.array([*chain(*split)], pa.string()), [*map(len, split)])
+        return self._merged(_code_points(words.values)).joined(words)
+
+    def _merged(self, letters: Ragged) -> Ragged:
+        """The ids of pre-tokenized words. Letters outside the vocabulary are left out."""
+        symbols = self._inner_ids.take(letters.values, mode="clip")
+        finals = letters.offsets[1:][letters.sizes > 0] - 1
+        symbols[finals] = self._final_ids.take(letters.values[finals], mode="clip")
+        return self._rules.apply(letters.holding(symbols).keep(symbols >= 0))
+
+
+def _code_points(strings: pa.Array) -> Ragged:
+    spelling = Ragged.of_bytes(strings).values.tobytes().decode().encode("utf-32-le")
+    return Ragged.of_sizes(np.frombuffer(spelling, "<i4"), pc.utf8_length(strings).to_numpy())
+
 
 def _letter_ids(ids: dict[str, int], suffix: str) -> np.ndarray:
     """By code point, the id of the letter followed by ``suffix``; -1 if none, also at the end."""
@@ -174,11 +199,7 @@ class _Encoder:
 
     @cached_property
     def _chunk_ids(self) -> _Memo:
-        return _Memo(self._encode_chunks)
-
-    @cached_property
-    def _word_ids(self) -> _Memo:
-        return _Memo(self._vocabulary.encode_words)
+        return _Memo(self._vocabulary.encode)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         # Splitting leaves plain stretches at the even places and special tokens at the odd ones.
@@ -193,15 +214,6 @@ class _Encoder:
         ids = np.insert(plain.values, plain.offsets[:-1][follows_special], specials)
         return Ragged.of_sizes(ids, by_text.sums(plain.sizes + follows_special)).to_lists()
 
-    def _encode_chunks(self, chunks: pa.Array) -> Ragged:
-        words, counts = [], []
-        for chunk in chunks.to_pylist():
-            found = self._vocabulary.words(chunk)
-            words += found
-            counts.append(len(found))
-        by_chunk = Ragged.of_sizes(pa.array(words, pa.string()), counts)
-        return self._word_ids(by_chunk.values).joined(by_chunk)
-
 
 def _chunks(texts: pa.Array) -> Ragged:
     """The texts cut where no word can cross: before a word's space and after its last letter."""

@@ -23,7 +23,9 @@ def hard_texts():
     mixed = ["".join(chance.choices(FRAGMENTS, k=chance.randrange(60))) for _ in range(1500)]
     anything = ["".join(chr(chance.randrange(0xD800)) for _ in range(40)) for _ in range(200)]
     one_word = ["".join(chance.choices("aenthr", k=size)) for size in (*range(1, 140), 5000)]
-    return [*samples.ODD_TEXTS, *mixed, *anything, *one_word, "a" * 200_000, "the cat " * 500_000]
+    latin = [f" {chr(point)} Ab{chr(point)}cD {chr(point) * 2}e" for point in range(0x180)]
+    long = ["a" * 200_000, "the cat " * 500_000]
+    return [*samples.ODD_TEXTS, *mixed, *anything, *one_word, *latin, *long]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
