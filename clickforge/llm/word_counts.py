@@ -21,6 +21,7 @@ END = ""
 COUNTED_AT_ONCE = 4 * BATCH_BYTES
 
 _LONGEST_FREQUENT_WORD = 32
+_LEVELS_PER_DOUBLING = 16
 
 
 @dataclass(frozen=True)
@@ -45,6 +46,19 @@ def count_words(documents: DataFrame, text: str = "text") -> WordCounts:
     return WordCounts(table, *table.selectExpr("coalesce(sum(count), 0)", "count(*)").first())
 
 
+def commonest(counts: WordCounts, most: int) -> DataFrame:
+    """The end mark and the short words from the lowest count on that leaves at most ``most``.
+
+    That count is read off a histogram of a thousand levels at most, so no task has to rank words.
+    """
+    is_short = F.octet_length("word").between(1, _LONGEST_FREQUENT_WORD)
+    level = F.floor(_LEVELS_PER_DOUBLING * F.log2("count"))
+    histogram = counts.table.where(is_short).groupBy(level).count().collect()
+    levels, words = np.array(sorted(histogram, reverse=True), np.int64).reshape(-1, 2).T
+    too_low = int(levels[np.cumsum(words) > most].max(initial=-1))
+    return counts.table.where((is_short & (level > too_low)) | (F.col("word") == END))
+
+
 def unigram_scores(
     documents: DataFrame,
     counts: WordCounts,
@@ -54,12 +68,11 @@ def unigram_scores(
 ) -> DataFrame:
     """The ``kept`` columns and a struct ``unigram`` of ``n_tokens``, ``n_known``, ``score``.
 
-    The score sums ``log10((count + 1) / (tokens + distinct + 1))`` over the text's tokens. The
-    ``frequent_words`` commonest words are looked up within the tasks and only the others in a join,
+    The score sums ``log10((count + 1) / (tokens + distinct + 1))`` over the text's tokens. Up to
+    ``frequent_words`` common words are looked up within the tasks and only the others in a join,
     which spares most of the shuffle and changes no result. A null text counts as empty.
     """
-    short = counts.table.where(F.octet_length("word") <= _LONGEST_FREQUENT_WORD)
-    head = short.orderBy(F.col("word") != END, F.desc("count"), "word").limit(frequent_words + 1)
+    head = commonest(counts, frequent_words)
     head_words, head_counts = (column.combine_chunks() for column in head.toArrow().columns)
     head_logs = np.append(np.log10(head_counts.to_numpy() + 1.0), 0)
     end_log = head_logs[pc.index(head_words, END).as_py()]

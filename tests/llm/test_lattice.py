@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from clickforge.llm import jobs, lattice, tables
-from clickforge.llm.word_counts import count_words, unigram_scores
+from clickforge.llm.word_counts import END, commonest, count_words, unigram_scores
 from tests.llm import samples
 
 TOY = lattice.LatticeModel.of({b" a": 5, b"a": 3, b"b": 2, b"ab": 4, b"aba": 1, "é".encode(): 0.5})
@@ -65,6 +65,12 @@ def test_a_text_without_spaces_takes_no_step_per_byte(monkeypatch):
     assert depths == [1, 2, 3]
 
 
+@pytest.mark.parametrize(("most", "kept"), [(0, ""), (1, "a"), (2, "a"), (3, "abc"), (9, "abcd")])
+def test_the_commonest_words_are_bounded_and_ties_stay_together(spark, most, kept):
+    counts = count_words(samples.numbered(spark, ["a a a b b c c d " + f"{'x' * 99} " * 5]))
+    assert {row.word for row in commonest(counts, most).collect()} == {END, *kept}
+
+
 def test_expected_uses_equal_those_of_all_segmentations():
     words, expected = {"abab": 3, "aébaba": 2, "x": 1}, Counter()
     for word, count in words.items():
