@@ -7,47 +7,63 @@ into those of its words, and a batch builds each distinct word's lattice once.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from clickforge.llm.arrays import Ragged
+from clickforge.llm.arrays import Ragged, runs
 from clickforge.llm.text import map_texts, spaced_words, text_function
 from clickforge.llm.word_counts import COUNTED_AT_ONCE, END, WordCounts
 
 _END_PIECE, _NO_PIECE = 0, -1
+# Lattices take about a hundred bytes per byte, and are quickest within the processor cache.
+_LATTICE_BYTES = 1 << 17
 
 
 class Pieces:
-    """A trie over the spellings of pieces. A word's first piece starts with a space."""
+    """A trie over the spellings of pieces. A word's first piece starts with a space.
+
+    The child of ``node`` by ``byte`` is ``bases[node] + byte``, if ``node`` is that slot's parent.
+    """
 
     def __init__(self, spellings: list[bytes]):
-        steps, piece_at = {}, {}
-        for number, spelling in enumerate(spellings):
-            node = 0
-            for byte in spelling:
-                node = steps.setdefault(node << 8 | byte, len(steps) + 1)
-            piece_at[node] = number
+        followers = defaultdict(set)
+        for spelling in spellings:
+            for length, byte in enumerate(spelling):
+                followers[spelling[:length]].add(byte)
+        nodes, bases, free = {b"": 0}, {}, 256
+        for prefix, following in followers.items():
+            bases[prefix] = free - min(following)
+            nodes |= {prefix + bytes([byte]): bases[prefix] + byte for byte in following}
+            free = bases[prefix] + max(following) + 1
+
+        def by_node(values: dict[bytes, int], missing: int) -> np.ndarray:
+            table = np.full(free + 256, missing, np.int32)
+            table[[nodes[prefix] for prefix in values]] = list(values.values())
+            return table
+
         self.spellings = spellings
-        self._steps = pd.Index(list(steps))
-        self._piece_at = np.array([piece_at.get(node, _NO_PIECE) for node in range(len(steps) + 1)])
+        self._bases = by_node(bases, 0)
+        self._parents = by_node({prefix: nodes[prefix[:-1]] for prefix in nodes if prefix}, -1)
+        self._piece_at = by_node({piece: n for n, piece in enumerate(spellings)}, _NO_PIECE)
 
     def ending_at(self, data: np.ndarray) -> np.ndarray:
         """Row ``n``, column ``i``: the piece of ``n + 1`` bytes that ends at byte ``i``, if any."""
-        padded, rows = np.append(data, ord(" ")), []
-        places, nodes = np.arange(len(data)), np.zeros(len(data), np.int64)
+        padded, rows = np.append(data, np.uint8(ord(" "))), []
+        places, nodes = np.arange(len(data)), np.zeros(len(data), np.int32)
         while len(places):
-            nodes = self._steps.get_indexer(nodes << 8 | padded[places]) + 1
-            places, nodes = places[nodes > 0], nodes[nodes > 0]
+            children = self._bases.take(nodes) + padded.take(places)
+            alive = np.flatnonzero(self._parents.take(children) == nodes)
+            places, nodes = places.take(alive), children.take(alive)
             rows.append(np.full(len(data), _NO_PIECE, np.int32))
-            rows[-1][places] = self._piece_at[nodes]
+            rows[-1][places] = self._piece_at.take(nodes)
             places += 1
         return np.array(rows)
 
@@ -94,7 +110,7 @@ class Lattices:
         return uses[:-1]
 
     def _arcs(self, depth: int) -> tuple[np.ndarray, ...]:
-        """The nodes ``depth`` bytes into a word, and each arc's origin, piece and log weight."""
+        """The nodes ``depth`` bytes into a stretch, and each arc's origin, piece and log weight."""
         count, lengths = self._at_least[depth], min(depth, len(self._ending_at))
         nodes = self._first_nodes[:count] + depth
         origins = nodes - np.arange(1, lengths + 1)[:, None]
@@ -127,6 +143,11 @@ class LatticeModel:
         values = np.array(list(complete.values()))
         return cls(Pieces(list(complete)), np.log(values / values.sum()))
 
+    def lattices(self, words: pa.Array) -> Iterator[tuple[slice, Lattices]]:
+        """The lattices of ``words``, a portion at a time."""
+        for part in runs(Ragged.of_bytes(words).sizes, _LATTICE_BYTES):
+            yield part, Lattices(words[part], self.pieces, self.log_weights)
+
     def score(self, text: Column | str) -> Column:
         """The log10 probability of the words of ``text``, A-Z lower-cased, and of its end.
 
@@ -136,7 +157,9 @@ class LatticeModel:
         def compute(texts: pa.Array) -> pa.Array:
             words = spaced_words(texts)
             coded = words.values.dictionary_encode()
-            logs = Lattices(coded.dictionary, self.pieces, self.log_weights).log_likelihoods()
+            logs = np.empty(len(coded.dictionary))
+            for part, lattices in self.lattices(coded.dictionary):
+                logs[part] = lattices.log_likelihoods()
             totals = words.sums(logs[coded.indices.to_numpy()]) + self.log_weights[_END_PIECE]
             return pa.array(totals / math.log(10))
 
@@ -180,8 +203,8 @@ def adapt(prior: LatticeModel, counts: WordCounts, passes: int = 2) -> LatticeMo
 
 def _expected_uses(model: LatticeModel, counts: WordCounts) -> np.ndarray:
     def expect(occurrences: pa.Array, words: pa.Array) -> dict:
-        lattices = Lattices(words, model.pieces, model.log_weights)
-        uses = lattices.expected_uses(occurrences.to_numpy())
+        times = occurrences.to_numpy()
+        uses = sum(lattices.expected_uses(times[part]) for part, lattices in model.lattices(words))
         return {"piece": np.flatnonzero(uses), "uses": uses[uses > 0]}
 
     words = counts.table.where(F.col("word") != END)
