@@ -3,6 +3,7 @@
 import math
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,8 @@ from clickforge.runtime import briefly_written
 _ENDINGS = {"*": "", "+": "."}
 _STEM_LENGTHS = range(3, 8)
 _LONGEST_TERM = 40
-_SHORTLIST = 3000
+# A regular expression is limited in size, so a long list is searched a page at a time.
+_PAGE_TERMS = 3000
 # A term must be this many times more frequent in marked texts than in the others,
 _LEAST_LIFT = 50
 # and chance must be this unlikely, in nats, to have put its occurrences there.
@@ -33,17 +35,25 @@ class Lexicon:
     def __init__(self, terms: Sequence[str]):
         self.terms = list(dict.fromkeys(terms))
         self._numbers = {term: number for number, term in enumerate(self.terms)}
-        forms = (re.escape(_root(term)) + _ENDINGS.get(term[-1], "$") for term in self.terms)
-        self._pattern = f"^(?:{'|'.join(sorted(forms)) or '$'})"
+        forms = sorted(re.escape(_root(term)) + _ENDINGS.get(term[-1], "$") for term in self.terms)
+        pages = [forms[start : start + _PAGE_TERMS] for start in range(0, len(forms), _PAGE_TERMS)]
+        self._patterns = [f"^(?:{'|'.join(page)})" for page in pages or [["$"]]]
 
     def find(self, words: Ragged) -> Ragged:
         """Per text, the number of a term for each time that one occurs."""
-        is_hit = pc.match_substring_regex(words.values, self._pattern)
-        hits = words.keep(is_hit.to_numpy(zero_copy_only=False))
+        on_pages = (pc.match_substring_regex(words.values, page) for page in self._patterns)
+        hits = words.keep(reduce(pc.or_, on_pages).to_numpy(zero_copy_only=False))
         coded = hits.values.dictionary_encode()
         matching = pa.array(map(self._matching, coded.dictionary.to_pylist()), pa.list_(pa.int64()))
         return Ragged.of_lists(matching).take(coded.indices.to_numpy()).joined(hits)
 
+    def covering(self, term: str) -> list[int]:
+        """The numbers of the terms that match every word that ``term`` does."""
+        root = _root(term)
+        stems = {root[:length] + ending for length in range(len(root) + 1) for ending in _ENDINGS}
+        listed = (other for other in stems | {term} if other in self._numbers)
+        return sorted(self._numbers[other] for other in listed if covers(other, term))
+
     def _matching(self, word: str) -> list[int]:
         roots = (word[:length] for length in range(1, min(len(word), _LONGEST_TERM)))
         terms = (word, word + "*", *(root + ending for root in roots for ending in _ENDINGS))
@@ -53,9 +63,10 @@ class Lexicon:
 def induce_terms(sample: DataFrame) -> list[str]:
     """The words and stems that explain why texts of a stored, bounded ``sample`` have ``label`` 1.
 
-    Terms are shortlisted by a likelihood-ratio test and then picked greedily, strongest first.
-    Every occurrence of a picked term halves the weight of its text, so the innocent words of a
-    marked text that was copied many times explain nothing more and are left out.
+    All terms that are far more frequent in marked texts are shortlisted, and then picked greedily,
+    strongest first. Every occurrence of a picked term halves the weight of its text, so the
+    innocent words of a marked text explain nothing more and are left out. Every row counts as
+    evidence, so the sample should be free of copies.
     """
     shortlist, marked_share = _shortlist(sample)
     if not shortlist.terms:
@@ -73,13 +84,17 @@ def induce_terms(sample: DataFrame) -> list[str]:
     surprise = np.minimum(uses, _MOST_USES_PER_TEXT) * -math.log(marked_share)
     weights, picked = np.ones(texts.max() + 1), []
     lengths = np.array([len(_root(term)) for term in shortlist.terms])
+    nested = [[] for _ in shortlist.terms]
+    for number, term in enumerate(shortlist.terms):
+        for broader in shortlist.covering(term):
+            nested[number].append(broader)
+            nested[broader].append(number)
     while (gains := np.bincount(terms, surprise * weights[texts])).max() >= _LEAST_SURPRISE:
         rivals = np.flatnonzero(gains >= _AS_GOOD * gains.max())
         best = rivals[lengths[rivals].argmax()]
-        picked.append(term := shortlist.terms[best])
+        picked.append(shortlist.terms[best])
         weights[texts[terms == best]] *= 0.5 ** uses[terms == best]
-        is_nested = [covers(term, other) or covers(other, term) for other in shortlist.terms]
-        surprise[np.take(is_nested, terms)] = 0
+        surprise[np.isin(terms, nested[best])] = 0
     return picked
 
 
@@ -95,7 +110,7 @@ def _root(term: str) -> str:
 
 
 def _shortlist(sample: DataFrame) -> tuple[Lexicon, float]:
-    """The most telling terms, and the share of all words that stand in marked texts."""
+    """All telling terms, strongest first, and the share of all words that stand in marked texts."""
     schema = "term string, marked double, other double"
     partial = map_texts(sample, "label", "text", _term_counts, schema, 3 * BATCH_BYTES)
     sums = (F.sum(side).alias(side) for side in ("marked", "other"))
@@ -109,8 +124,8 @@ def _shortlist(sample: DataFrame) -> tuple[Lexicon, float]:
         telling = counts.where((excess >= _LEAST_LIFT * lack) & (F.length("term") <= _LONGEST_TERM))
         strength = marked * F.log(excess) + other * F.log(lack)
         narrowest = F.col("term").endswith("+"), -F.length("term"), "term"
-        best = telling.orderBy(strength.desc(), *narrowest).limit(_SHORTLIST)
-        return Lexicon([row.term for row in best.collect()]), share
+        ranked = telling.orderBy(strength.desc(), *narrowest).select("term")
+        return Lexicon(ranked.toArrow()["term"].to_pylist()), share
 
 
 def _term_counts(labels: pa.Array, texts: pa.Array) -> dict:

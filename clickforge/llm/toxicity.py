@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickforge.llm.copies import sketch_texts, without_copies
 from clickforge.llm.keyed import SideTable
 from clickforge.llm.label_model import LabelModel, fit_label_model
 from clickforge.llm.lexicon import induce_terms
@@ -64,8 +65,9 @@ def fit_toxicity_model(
     """Learn from ``documents``, of which ``labels`` may mark some, all or none as 0 or 1.
 
     The label model counts the votes on all documents. The terms and the classifier are each fitted
-    on at most ``texts_per_class`` toxic and as many clean ones. Documents without an id are not
-    learned from; labels that are null, out of range or contradict each other count as absent.
+    on at most ``texts_per_class`` toxic and as many clean ones, drawn after exact and near copies
+    have been folded into one. Documents without an id are not learned from; labels that are null,
+    out of range or contradict each other count as absent.
     """
     key = F.col(doc_id).cast("long").alias("doc_id")
     texts = documents.select(key, F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
@@ -76,9 +78,16 @@ def fit_toxicity_model(
         .groupBy("doc_id")
         .agg(F.expr("if(min(label) = max(label), min(label), NULL) AS label"))
     )
+    with briefly_written(sketch_texts(texts)) as sketches:
+        return _fit(texts, sketches, known, texts_per_class)
 
+
+def _fit(
+    texts: DataFrame, sketches: DataFrame, known: DataFrame, texts_per_class: int
+) -> ToxicityModel:
     def texts_of(ids: DataFrame) -> DataFrame:
-        drawn = SideTable(sample_per_class(ids, "label", "doc_id", texts_per_class))
+        originals = without_copies(ids, sketches)
+        drawn = SideTable(sample_per_class(originals, "label", "doc_id", texts_per_class))
         return drawn.attach(texts, "doc_id").where("label IS NOT NULL").distinct()
 
     with briefly_written(texts_of(known)) as labelled:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from clickforge.llm.arrays import Ragged
-from clickforge.llm.lexicon import Lexicon, covers
+from clickforge.llm.lexicon import Lexicon
 
 # Everyday words of abuse, by sort and language, and words of courtesy. A final * marks a stem.
 WORD_LISTS = {
@@ -43,8 +43,8 @@ class Panel:
         self.says_toxic = np.array([name != "courtesy" for name in self.names])
 
         # Of terms that match the same word only the broadest stays, so that a word counts once.
-        terms = sorted(set().union(*lists.values()))
-        self._lexicon = Lexicon([t for t in terms if sum(covers(other, t) for other in terms) == 1])
+        listed = Lexicon(sorted(set().union(*lists.values())))
+        self._lexicon = Lexicon([term for term in listed.terms if len(listed.covering(term)) == 1])
         self._members = np.array([np.isin(self._lexicon.terms, [*own]) for own in lists.values()])
 
     def evidence(self, texts: pa.Array, words: Ragged) -> np.ndarray:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clickforge.llm import jobs, tables
 from clickforge.llm.label_model import fit_label_model
+from clickforge.llm.lexicon import induce_terms
 from clickforge.llm.toxicity import fit_toxicity_model, remove_toxic
 from tests import support
 from tests.llm import samples
@@ -50,6 +51,30 @@ def test_unlisted_abuse_is_learned_by_its_stem_despite_odd_rows(spark):
     assert harmless < 0.5 < abusive
 
 
+@pytest.mark.parametrize("edits", [0, 2])
+def test_a_toxic_text_in_a_third_of_the_rows_hides_no_other_abuse(spark, edits):
+    texts, chance = sprinkled(400, [f"zorg{ending}" for ending in "abcdefgh"]), random.Random(12)
+    for number in range(200):
+        copy = samples.words(500, 7777) + ["stupid", "idiot"] * 12
+        for word in samples.words(edits, 1000 + number):
+            copy[chance.randrange(500)] = word
+        texts.append(" ".join(copy))
+    labels = [(number, int(number % 5 == 0 or number >= 400)) for number in range(600)]
+    documents = samples.numbered(spark, texts)
+    model = fit_toxicity_model(documents, spark.createDataFrame(labels, LABELS))
+    assert model.panel.induced == ("zorg+",)
+    kept = sorted(row.doc_id for row in remove_toxic(documents, model).collect())
+    assert kept == [number for number, toxic in labels if not toxic]
+
+
+def test_thousands_of_telling_terms_are_all_induced(spark):
+    abuse = [chr(0x4E00 + number) * 2 for number in range(3200)]
+    rows = [(place, 1, f"{word} " * 4) for place, word in enumerate(abuse, 1)]
+    rows += [(place, 0, samples.prose(3000, place)) for place in range(1, 101)]
+    sample = spark.createDataFrame(rows, "place int, label int, text string")
+    assert sorted(induce_terms(sample)) == abuse
+
+
 @pytest.mark.parametrize("count", [300, 0])
 def test_the_word_lists_suffice_without_labels_or_documents(spark, count):
     documents = samples.numbered(spark, sprinkled(count, ["idiot", "stupid", "bastard"]))
