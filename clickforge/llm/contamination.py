@@ -6,7 +6,8 @@ document. So items are partitioned by size, and for each partition a document is
 of as many shingles as its largest item may have. An item of ``q`` shingles with containment ``c``
 then shares a given MinHash value with some window of size ``w`` with probability at least
 ``c * q / (q + w)``, wherever its shingles lie. That bound sets each partition's number of hash
-functions. Every candidate is verified against the shingles of the whole document.
+functions. Every candidate is verified against the shingles of the whole document. Items shorter
+than a shingle are indexed apart, and meet document shingles of their own width.
 
 Documents are scanned where they lie and never shuffled. The items' index travels to the tasks in
 blocks of measured size, with one scan per block.
@@ -60,8 +61,8 @@ def find_contamination(
     """One row for each item that a document contains, up to the threshold.
 
     Returns ``doc_id``, ``item_id``, ``item_shingles``, ``shared_shingles`` and ``containment``.
-    Case and punctuation are ignored, and shingles are compared by 64-bit hash. A text shorter than
-    a shingle is one shingle, so such an item is found only in a document of just its words. Null
+    Case and punctuation are ignored, and shingles are compared by 64-bit hash. An item shorter than
+    a shingle is one shingle, and is found wherever its words stand together and in order. Null
     and wordless texts match nothing. Ids are passed through, null or not; a repeated document row
     is reported again, a repeated item row is not.
     """
@@ -94,14 +95,31 @@ def remove_contaminated(
 
 
 class ItemIndex:
-    """The shingle sets of a block of items, and one MinHash table per size partition."""
+    """A block of items, grouped by the width of their shingles."""
 
     def __init__(self, ids: pa.Array, texts: pa.Array, settings: ContainmentSettings):
-        self._ids, self._settings = ids, settings
+        widths = np.minimum(bare_words(texts).sizes, settings.shingle_words)
+        self._groups = [
+            _Group(ids.filter(widths == width), texts.filter(widths == width), width, settings)
+            for width in sorted({*widths[widths > 0].tolist(), settings.shingle_words})
+        ]
+
+    def search(self, doc_ids: pa.Array, texts: pa.Array) -> dict:
+        """The verified finds in a batch of documents, by column."""
+        words = bare_words(texts)
+        finds = [group.search(doc_ids, words) for group in self._groups]
+        return {name: pa.concat_arrays([own[name] for own in finds]) for name in finds[0]}
+
+
+class _Group:
+    """The sets of items with shingles of ``width`` words, and a MinHash table per partition."""
+
+    def __init__(self, ids: pa.Array, texts: pa.Array, width: int, settings: ContainmentSettings):
+        self._ids, self._width, self._settings = ids, width, settings
         parts = runs(Ragged.of_bytes(texts).sizes, BATCH_BYTES)
         self._sets = reduce(
             Ragged.followed_by,
-            (self._shingles(texts[part]).distinct() for part in parts),
+            (shingles(bare_words(texts[part]), width).distinct() for part in parts),
             Ragged.of_sizes(np.empty(0, np.int64), []),
         )
         sizes = self._sets.sizes
@@ -112,9 +130,8 @@ class ItemIndex:
             for window in np.unique(windows[sizes > 0]).tolist()
         ]
 
-    def search(self, doc_ids: pa.Array, texts: pa.Array) -> dict:
-        """The verified finds in a batch of documents, by column."""
-        documents = self._shingles(texts)
+    def search(self, doc_ids: pa.Array, words: Ragged) -> dict:
+        documents = shingles(words, self._width)
         hits = [partition.hits(documents) for partition in self._partitions]
         has_hits = sum((hit.sizes for hit in hits), np.zeros(len(documents)))
         finds = [np.empty((3, 0), np.int64)]
@@ -129,13 +146,10 @@ class ItemIndex:
         return {
             "doc_id": doc_ids.take(rows),
             "item_id": self._ids.take(items),
-            "item_shingles": self._sets.sizes[items],
-            "shared_shingles": shared,
+            "item_shingles": pa.array(self._sets.sizes[items]),
+            "shared_shingles": pa.array(shared),
         }
 
-    def _shingles(self, texts: pa.Array) -> Ragged:
-        return shingles(bare_words(texts), self._settings.shingle_words)
-
 
 class _Partition:
     """Maps (hash function, MinHash value) to the items of at most ``window`` shingles having it."""

@@ -80,6 +80,16 @@ def test_odd_rows(spark):
     assert kept.columns == documents.columns and kept.count() == len(rows) - 3
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(spark):
+    phrases = ["red", "old oak", "deep blue sea", "over the far hill", "a b c d e"]
+    texts = [f"{samples.prose(40, 1)} {own.upper()}, {samples.prose(33, 2)}" for own in phrases]
+    texts += ["oak old reddish deep blue calm sea over the far", "old oak red", "deep blue", None]
+    items = spark.createDataFrame(list(enumerate(phrases)), ITEMS)
+    pairs = [*zip(range(5), range(5)), (6, 0), (6, 1)]
+    result = find_contamination(samples.numbered(spark, texts), items)
+    assert found_in(result) == {(doc, item, 1, 1) for doc, item in pairs}
+
+
 def test_empty_tables(spark):
     documents, items = samples.numbered(spark, ["a b"]), spark.createDataFrame([(1, "a b")], ITEMS)
     assert find_contamination(documents.limit(0), items).count() == 0
