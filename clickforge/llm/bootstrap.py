@@ -6,6 +6,7 @@ Both scores are recomputed in turn, starting from the seeds, until no pattern or
 Each step is a salted join and a pre-aggregated group-by over the whole graph.
 """
 
+import itertools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,16 +21,16 @@ _SCORE = "decimal(10, 9)"
 
 @dataclass(frozen=True)
 class BootstrapSettings:
-    """The scores that a pattern and an instance need, and how often both are recomputed at most.
+    """The scores that a pattern and an instance need, which keep discoveries from drifting.
 
     Every pattern starts with ``doubt`` failures, so that a few lucky seeds do not make it trusted.
-    The limit on ``passes`` is what keeps discoveries from drifting far from the seeds.
+    Discovery runs until nothing joins, unless a caller asks for at most so many ``passes``.
     """
 
     pattern_confidence: float = 0.8
     instance_confidence: float = 0.5
     doubt: float = 1.0
-    passes: int = 3
+    passes: int | None = None
 
 
 def discover(contexts: DataFrame, settings: BootstrapSettings = BootstrapSettings()) -> SideTable:
@@ -44,7 +45,7 @@ def discover(contexts: DataFrame, settings: BootstrapSettings = BootstrapSetting
     pairs = edges.select("pattern", "value", "is_seed").distinct()
 
     scored, sizes = pairs.withColumn("confidence", F.lit(0).cast(_SCORE)), None
-    for _ in range(max(settings.passes, 1)):
+    for _ in itertools.count() if settings.passes is None else range(max(settings.passes, 1)):
         support = F.expr("sum(if(is_seed, 1, coalesce(confidence, 0)))")
         trusted = SideTable(
             scored.groupBy("pattern")

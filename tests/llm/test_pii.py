@@ -5,7 +5,7 @@ import random
 import re
 
 from clickforge.llm import jobs, pii, tables
-from clickforge.llm.bootstrap import BootstrapSettings
+from clickforge.llm.bootstrap import BootstrapSettings, discover
 from tests.llm import samples
 
 FRAGMENTS = [
@@ -77,6 +77,19 @@ def test_patterns_lead_from_seeds_to_identifiers_and_on_to_new_patterns(spark):
     assert discovered(spark, texts) == first | {"ZZ-77777"}
 
 
+def test_discovery_follows_a_long_chain_of_patterns_to_its_end(spark):
+    # A value has a pattern of its own, which all values one step nearer to the seeds share.
+    steps = [[f"{step}-{number}" for number in range(60)] for step in range(6)]
+    rows = [
+        (value, own is steps[0], [f"{cue} _" for cue in (value, *following)])
+        for own, following in zip(steps, [*steps[1:], []])
+        for value in own
+    ]
+    contexts = spark.createDataFrame(rows, "value string, is_seed boolean, patterns array<string>")
+    accepted = {row.value for row in discover(contexts).rows.collect()}
+    assert accepted == {value for own in steps[1:] for value in own}
+
+
 def test_copies_of_one_seed_make_no_pattern_trusted(spark):
     texts = [f"{'x' * number}. See ann@example.com" for number in range(50)] + ["See ISO-9001"]
     assert discovered(spark, texts) == set()
