@@ -1,6 +1,7 @@
 """Feature columns as one numeric vector per row, laid out for training."""
 
 import contextlib
+import math
 from collections.abc import Iterator, Sequence
 
 from pyspark.ml.functions import array_to_vector
@@ -17,8 +18,12 @@ PROBABILITY = "probability"
 # so a split can set the missing values apart.
 MISSING = -1e30
 
-# Few tasks train best: on every pass, each receives all thresholds and sends all statistics.
+ROWS_PER_TASK_SETTING = "spark.clickforge.rowsPerTrainingTask"
+
+# A small log trains best in few tasks: on every pass, each receives all thresholds and sends all
+# statistics. A larger one gets as many as keep each task's share bounded.
 TRAINING_PARTITIONS = 2
+_ROWS_PER_TASK = 50_000
 
 
 def feature_array(names: Sequence[str], missing: float | None = None) -> Column:
@@ -38,10 +43,13 @@ def assembled(rows: DataFrame, features: Sequence[str], kept: Sequence[str]) ->
 def cached_for_training(
     rows: DataFrame, partitions: int = TRAINING_PARTITIONS
 ) -> Iterator[DataFrame]:
-    """``rows`` dealt into ``partitions`` and sorted by id, cached while the block runs.
+    """``rows`` dealt into at least ``partitions`` and sorted by id, cached while the block runs.
 
-    Seeded sampling then picks the same rows whatever files or cluster they came from.
+    The number grows with the count of rows and not with their layout, so seeded sampling picks the
+    same rows whatever files or cluster they came from.
     """
+    per_task = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(_ROWS_PER_TASK)))
+    partitions = max(partitions, math.ceil(rows.count() / per_task))
     cached = rows.repartition(partitions, ROW_ID).sortWithinPartitions(ROW_ID).persist()
     try:
         # Fill the cache now, or fits that start together would each compute the same partitions.

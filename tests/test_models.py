@@ -108,6 +108,12 @@ def test_the_model_does_not_depend_on_how_its_rows_were_laid_out(model, matrix):
     assert_same_rows(*(m.score(matrix).drop("features") for m in (other, model)))
 
 
+@pytest.mark.parametrize("count, files, tasks", [(100, 5, 2), (240_000, 1, 5), (240_000, 7, 5)])
+def test_training_tasks_grow_with_the_rows_and_not_with_their_files(spark, count, files, tasks):
+    with cached_for_training(spark.range(count, numPartitions=files)) as cached:
+        assert (cached.count(), cached.rdd.getNumPartitions()) == (count, tasks)
+
+
 def test_a_stored_model_scores_like_the_fitted_one(spark, model, matrix, folder):
     store, kept = ModelStore(spark, folder.path), replace(model, rounds=3, details={"note": [1]})
     kept.save(store)
