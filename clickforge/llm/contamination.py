@@ -9,28 +9,30 @@ then shares a given MinHash value with some window of size ``w`` with probabilit
 functions. Every candidate is verified against the shingles of the whole document. Items shorter
 than a shingle are indexed apart, and meet document shingles of their own width.
 
-Documents are scanned where they lie and never shuffled. The items' index travels to the tasks in
-blocks of measured size, with one scan per block.
+Documents are scanned where they lie and never shuffled. Tasks shingle and MinHash the items, whose
+index is then broadcast in blocks of measured size, with one scan per block. A block's finds are
+written and its index released before the next is loaded.
 """
 
 import math
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickforge.llm.arrays import Ragged, find, mix, ranges, runs
+from clickforge.llm.arrays import Ragged, find, mix, ranges
 from clickforge.llm.keyed import SideTable
-from clickforge.llm.text import BATCH_BYTES, bare_words, map_texts, shingles
+from clickforge.llm.text import bare_words, map_texts, release_memory, shingles
 from clickforge.operators.ordered import total_before
-from clickforge.runtime import checkpointed
+from clickforge.runtime import checkpointed, written
 
 _SMALLEST_WINDOW = 8
 _BYTES_PER_ITEM = 128
 _SCHEMA = "doc_id long, item_id long, item_shingles long, shared_shingles long"
+_ITEM_SCHEMA = "item_id long, width long, shingles array<long>, minima array<int>"
 
 
 @dataclass(frozen=True)
@@ -75,9 +77,18 @@ def find_contamination(
     blocks = checkpointed(placed.withColumn("block", F.expr(f"offset DIV {settings.block_bytes}")))
 
     def search(number: int) -> DataFrame:
-        block = blocks.where(F.col("block") == number).select("item_id", "text").toArrow()
-        index = ItemIndex(*(column.combine_chunks() for column in block.columns), settings)
-        return map_texts(documents, doc_id, text, index.search, _SCHEMA)
+        block = blocks.where(F.col("block") == number)
+        hashed = map_texts(block, "item_id", "text", partial(_hash_items, settings), _ITEM_SCHEMA)
+        index = documents.sparkSession.sparkContext.broadcast(ItemIndex(hashed.toArrow(), settings))
+
+        def finds(doc_ids: pa.Array, texts: pa.Array) -> dict:
+            return index.value.search(doc_ids, texts)
+
+        try:
+            return written(map_texts(documents, doc_id, text, finds, _SCHEMA))
+        finally:
+            index.destroy()
+            release_memory()
 
     numbers = sorted(row.block for row in blocks.select("block").distinct().collect())
     found = reduce(DataFrame.unionByName, map(search, numbers or [0]))
@@ -95,12 +106,12 @@ def remove_contaminated(
 
 
 class ItemIndex:
-    """A block of items, grouped by the width of their shingles."""
+    """A block of items, as :func:`_hash_items` gives them, grouped by their shingles' width."""
 
-    def __init__(self, ids: pa.Array, texts: pa.Array, settings: ContainmentSettings):
-        widths = np.minimum(bare_words(texts).sizes, settings.shingle_words)
+    def __init__(self, items: pa.Table, settings: ContainmentSettings):
+        widths = items["width"].to_numpy()
         self._groups = [
-            _Group(ids.filter(widths == width), texts.filter(widths == width), width, settings)
+            _Group(items.filter(pa.array(widths == width)), width, settings)
             for width in sorted({*widths[widths > 0].tolist(), settings.shingle_words})
         ]
 
@@ -114,21 +125,15 @@ class ItemIndex:
 class _Group:
     """The sets of items with shingles of ``width`` words, and a MinHash table per partition."""
 
-    def __init__(self, ids: pa.Array, texts: pa.Array, width: int, settings: ContainmentSettings):
-        self._ids, self._width, self._settings = ids, width, settings
-        parts = runs(Ragged.of_bytes(texts).sizes, BATCH_BYTES)
-        self._sets = reduce(
-            Ragged.followed_by,
-            (shingles(bare_words(texts[part]), width).distinct() for part in parts),
-            Ragged.of_sizes(np.empty(0, np.int64), []),
-        )
-        sizes = self._sets.sizes
-        windows = 2 ** np.ceil(np.log2(np.maximum(sizes, _SMALLEST_WINDOW))).astype(np.int64)
-        windows[sizes == 0] = 0
-        self._partitions = [
-            _Partition(self._sets, np.flatnonzero(windows == window), window, settings)
-            for window in np.unique(windows[sizes > 0]).tolist()
-        ]
+    def __init__(self, items: pa.Table, width: int, settings: ContainmentSettings):
+        self._ids, self._width, self._settings = items["item_id"].combine_chunks(), width, settings
+        self._sets = Ragged.of_lists(items["shingles"].combine_chunks())
+        minima, sizes = Ragged.of_lists(items["minima"].combine_chunks()), self._sets.sizes
+        windows, self._partitions = _windows(sizes), []
+        for window in np.unique(windows).tolist():
+            own = np.flatnonzero(windows == window)
+            multipliers = _multipliers(int(sizes[own].min()), window, settings)
+            self._partitions.append(_Partition(minima, own, window, multipliers))
 
     def search(self, doc_ids: pa.Array, words: Ragged) -> dict:
         documents = shingles(words, self._width)
@@ -154,18 +159,10 @@ class _Group:
 class _Partition:
     """Maps (hash function, MinHash value) to the items of at most ``window`` shingles having it."""
 
-    def __init__(self, sets: Ragged, items: np.ndarray, window: int, settings: ContainmentSettings):
-        own = sets.take(items)
-        smallest = int(own.sizes.min())
-        least_chance = settings.threshold_percent / 100 * smallest / (smallest + window)
-        functions = math.ceil(math.log(settings.miss_rate) / math.log1p(-least_chance))
-        self._window = window
-        # Shingles are hashes already; an odd multiplier permutes their low 32 bits.
-        self._multipliers = mix(np.arange(functions)).astype(np.uint32) | np.uint32(1)
-
-        low_bits = own.values.astype(np.uint32)
-        minima = [np.minimum.reduceat(low_bits * by, own.offsets[:-1]) for by in self._multipliers]
-        keys = np.concatenate([_keys(number, values) for number, values in enumerate(minima)])
+    def __init__(self, minima: Ragged, items: np.ndarray, window: int, multipliers: np.ndarray):
+        self._window, self._multipliers, functions = window, multipliers, len(multipliers)
+        values, starts = minima.values.view(np.uint32), minima.offsets[items]
+        keys = np.concatenate([_keys(n, values[starts + n]) for n in range(functions)])
         self._keys, counts = np.unique(keys, return_counts=True)
         self._holders = Ragged.of_sizes(np.tile(items, functions)[np.argsort(keys)], counts)
         # Spares most windows the binary search.
@@ -195,5 +192,48 @@ class _Partition:
         return self._holders.take(entries).values
 
 
+def _hash_items(settings: ContainmentSettings, ids: pa.Array, texts: pa.Array) -> dict:
+    """Per item: its shingles' width, their set, and all MinHash values its partition may need."""
+    words = bare_words(texts)
+    widths = np.minimum(words.sizes, settings.shingle_words)
+    rows, sets, minima = [], [], []
+    for width in np.unique(widths).tolist():
+        chosen = np.flatnonzero(widths == width)
+        shingled = shingles(words.take(chosen), max(width, 1)).distinct()
+        windows = _windows(shingled.sizes)
+        for window in np.unique(windows).tolist():
+            members = np.flatnonzero(windows == window)
+            smallest = window // 2 + 1 if window > _SMALLEST_WINDOW else 1
+            rows.append(chosen[members])
+            sets.append(shingled.take(members))
+            minima.append(_minhashes(sets[-1], _multipliers(smallest, window, settings)))
+    order = np.concatenate(rows)
+    return {
+        "item_id": ids.take(order),
+        "width": widths[order],
+        "shingles": reduce(Ragged.followed_by, sets).to_lists(),
+        "minima": reduce(Ragged.followed_by, minima).to_lists(),
+    }
+
+
+def _windows(sizes: np.ndarray) -> np.ndarray:
+    return 2 ** np.ceil(np.log2(np.maximum(sizes, _SMALLEST_WINDOW))).astype(np.int64)
+
+
+def _multipliers(smallest: int, window: int, settings: ContainmentSettings) -> np.ndarray:
+    """The hash functions that items of ``smallest`` shingles need; larger ones need a prefix."""
+    least_chance = settings.threshold_percent / 100 * smallest / (smallest + window)
+    functions = math.ceil(math.log(settings.miss_rate) / math.log1p(-least_chance))
+    # Shingles are hashes already; an odd multiplier permutes their low 32 bits.
+    return mix(np.arange(functions)).astype(np.uint32) | np.uint32(1)
+
+
+def _minhashes(sets: Ragged, multipliers: np.ndarray) -> Ragged:
+    low_bits, is_filled = sets.values.astype(np.uint32), sets.sizes > 0
+    starts = sets.offsets[:-1][is_filled]
+    minima = np.column_stack([np.minimum.reduceat(low_bits * by, starts) for by in multipliers])
+    return Ragged.of_sizes(minima.ravel().view(np.int32), is_filled * len(multipliers))
+
+
 def _keys(function: int, minima: np.ndarray) -> np.ndarray:
     return minima.astype(np.int64) | function << 32

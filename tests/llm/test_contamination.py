@@ -2,6 +2,7 @@ import random
 import re
 
 import pytest
+from pyspark import Broadcast, SparkContext
 
 from clickforge.llm import jobs, tables
 from clickforge.llm.contamination import (
@@ -68,6 +69,23 @@ def test_finds_equal_brute_force(spark, block_bytes):
     assert len(expected) > 300 and found_in(result) == expected
 
 
+def test_each_block_is_released_before_the_next_is_loaded(spark, monkeypatch):
+    events = []
+
+    def record(owner, name):
+        method = getattr(owner, name)
+        monkeypatch.setattr(owner, name, lambda *args: events.append(name) or method(*args))
+
+    record(SparkContext, "broadcast")
+    record(Broadcast, "destroy")
+    texts = [samples.prose(20, number) for number in range(3)]
+    items = spark.createDataFrame(list(enumerate(texts)), ITEMS)
+    settings = ContainmentSettings(block_bytes=100)
+    result = find_contamination(samples.numbered(spark, texts), items, settings)
+    assert events == ["broadcast", "destroy"] * 3
+    assert found_in(result) == {(number, number, 16, 16) for number in range(3)}
+
+
 def test_odd_rows(spark):
     passage = "one two three four five six"
     items = [(1, passage), (1, passage), (None, passage), (2, None), (3, "?!"), (4, "X")]
