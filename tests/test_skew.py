@@ -124,3 +124,16 @@ def test_thirty_two_count_keys_cost_one_join_per_cube(spark, small_dir):
 def test_a_salted_join_reads_only_the_columns_it_needs(spark, small_dir, as_if_large):
     plan = plan_of(click_rates.trailing_click_rate(spark, small_dir))
     assert "ReadSchema: struct<id:bigint,date_text:string,user_id:bigint>" in plan
+
+
+def test_many_values_pass_through_the_joins_as_arrays(skewed):
+    def lookup(kind):
+        values = (f"{kind}(nullif(id, {n})) AS {kind}_{n}" for n in range(40))
+        return Lookup(skewed.where("id < 50").selectExpr("id AS key", *values), ["key"])
+
+    rows, lookups = skewed.where("id < 300"), [lookup(kind) for kind in ("int", "double", "string")]
+    joined = attach(rows, lookups)
+    for one in lookups:
+        rows = joins.left_join(rows, one.table, one.on)
+    assert plan_of(joined).count("double_39#") <= 2
+    assert_same_rows(joined, rows)
