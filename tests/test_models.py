@@ -1,6 +1,7 @@
 """Boosted trees, the patience rule and cross-validation with any learner."""
 
 import random
+import threading
 from dataclasses import replace
 
 import numpy as np
@@ -18,7 +19,7 @@ from clickforge.models.boosting import (
     split_gains,
 )
 from clickforge.models.classifiers import Classifier
-from clickforge.models.cross_validation import cross_validate
+from clickforge.models.cross_validation import cross_validate, fit_folds
 from clickforge.models.matrix import assembled, cached_for_training
 from clickforge.models.store import ModelStore
 from clickforge.operators.folds import fold_slice
@@ -159,3 +160,16 @@ def test_cross_validation_resumes_and_scores_each_row_by_the_right_models(matrix
     ]
     assert column(result.predictions, "probability") == pytest.approx(expected)
     assert result.summary.first().folds == 3
+
+
+def test_fits_that_fill_the_cluster_run_one_after_another(spark, matrix, folder, monkeypatch):
+    def fit(rows, validation):
+        threads.add(threading.get_ident())
+        return WatchedLearner().fit(rows, validation)
+
+    learner, threads = WatchedLearner(), set()
+    per_task = max(1, 700 // spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr("clickforge.models.matrix._ROWS_PER_TASK", per_task)
+    monkeypatch.setattr(learner, "fit", fit)
+    assert len(fit_folds(matrix, learner, 3, folder)) == 3
+    assert len(threads) == 1
