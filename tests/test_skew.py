@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickforge.functions.keys import cross, in_cube
-from clickforge.operators import aggregates, joins, ordered, sequences
+from clickforge.operators import aggregates, joins, ordered, sequences, shares
 from clickforge.operators.folds import with_folds
 from clickforge.operators.lookups import Lookup, attach, bundle, lookup_join
 from clickforge.plans import click_rates, statistics
@@ -137,3 +137,18 @@ def test_many_values_pass_through_the_joins_as_arrays(skewed):
         rows = joins.left_join(rows, one.table, one.on)
     assert plan_of(joined).count("double_39#") <= 2
     assert_same_rows(joined, rows)
+
+
+@pytest.fixture
+def small_tasks(spark):
+    spark.conf.set("spark.clickforge.rowsPerShuffleTask", SIZE // 20)
+    yield
+    spark.conf.unset("spark.clickforge.rowsPerShuffleTask")
+
+
+def test_share_tasks_grow_with_the_rows(spark, small_tasks):
+    for size, tasks in ((SIZE // 2, 10), (SIZE, 20)):
+        rows = spark.range(size).selectExpr("id DIV 4 AS user", "id % 2 AS item")
+        ratios = shares.shares(rows, "user", ["item"])
+        assert ratios.rdd.getNumPartitions() == tasks
+        assert ratios.groupBy("ratio").count().collect() == [(0.5, size // 2)]
