@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickforge.operators.joins import ROW_ID
 from clickforge.operators.lookups import Lookup, attach
 from clickforge.operators.ordered import SLICES_PER_PARTITION
-from clickforge.runtime import shuffle_partitions
+from clickforge.runtime import partitioned, shuffle_partitions, tasks_for
 
 FOLD = "fold"
 
@@ -27,22 +27,23 @@ def with_folds(
     """
     if folds < 2:
         raise ValueError("Cross-validation needs at least two folds.")
-    digits = math.ceil(math.log(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), 16))
+    tasks = tasks_for(rows.sparkSession, rows.count())
+    slices = SLICES_PER_PARTITION * (tasks or shuffle_partitions(rows.sparkSession))
+    digits = math.ceil(math.log(slices, 16))
     id_text = F.col(row_id).cast("string")
-    draws = {f"_{name}_draw": F.md5(F.concat(F.lit(f"{seeds[name]}:"), id_text)) for name in seeds}
-    slices = {f"_{name}_slice": F.substring(draw, 1, digits) for name, draw in zip(seeds, draws)}
-    shuffled = rows.withColumns(draws).withColumns(slices)
-
-    starts, numbers = {}, {}
-    for name, draw, part in zip(seeds, draws, slices):
-        start = f"_{name}_start"
+    dealt = rows
+    for name, seed in seeds.items():
+        draw, part = F.md5(F.concat(F.lit(f"{seed}:"), id_text)), f"_{name}_slice"
+        sliced, start = {part: F.substring(draw, 1, digits)}, f"_{name}_start"
         before = F.sum("count").over(Window.partitionBy(label).orderBy(part)) - F.col("count")
-        sizes = shuffled.groupBy(part, label).count()
-        starts[start] = Lookup(sizes.select(part, label, before.alias(start)), [part, label])
+        sizes = rows.withColumns(sliced).groupBy(part, label).count()
+        starts = Lookup(sizes.select(part, label, before.alias(start)), [part, label])
+        # Digests do not compress, so they are worked out again after the shuffle.
+        shuffled = partitioned(attach(dealt.withColumns(sliced), [starts]), tasks, part, label)
         place = F.row_number().over(Window.partitionBy(part, label).orderBy(draw, row_id)) - 1
-        numbers[name] = ((F.col(start) + place) % folds).cast("int")
-    dealt = attach(shuffled, list(starts.values())).withColumns(numbers)
-    return dealt.drop(*draws, *slices, *starts)
+        number = ((F.col(start) + place) % folds).cast("int")
+        dealt = shuffled.withColumn(name, number).drop(part, start)
+    return dealt
 
 
 def fold_slice(rows: DataFrame, number: int, fold: str = FOLD) -> tuple[DataFrame, DataFrame]:

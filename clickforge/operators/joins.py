@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickforge.functions.sql import quoted
-from clickforge.operators.rows import distinct_keys
-from clickforge.runtime import checkpointed, shuffle_partitions
+from clickforge.operators.rows import distinct_keys, not_null
+from clickforge.runtime import checkpointed, partitioned, shuffle_partitions, tasks_for
 
 BROADCAST_SETTING = "spark.clickforge.broadcastBytes"
 _BROADCAST_BYTES = 64 * 1024 * 1024
@@ -72,6 +72,29 @@ def left_join(
     return joined.drop(*own_names.values())
 
 
+def _left_join_in_tasks(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], match_nulls: bool, tasks: int
+) -> DataFrame:
+    """:func:`left_join` in a set number of tasks.
+
+    Both sides are dealt and sorted by one hash of the keys, which are compared where it matches.
+    """
+    own_names = {name: f"_other_{place}" for place, name in enumerate(on)}
+    keys, others = list(map(quoted, on)), list(own_names.values())
+    common = rows.select(keys).union(table.select(keys)).schema
+    left, right = (
+        F.xxhash64(*(F.col(name).cast(field.dataType) for name, field in zip(side, common)))
+        for side in (keys, others)
+    )
+    table = (table if match_nulls else not_null(table, *on)).withColumnsRenamed(own_names)
+    # As plain equalities, these would have both sides shuffled once more.
+    is_same = F.array_min(F.array(*(F.equal_null(key, own) for key, own in zip(keys, others))))
+    joined = partitioned(rows, tasks, left).join(
+        partitioned(table, tasks, right).hint("merge"), (left == right) & is_same, "left"
+    )
+    return joined.drop(*others)
+
+
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The keys, null included, that are too frequent for one task, and how many salts each needs.
 
@@ -86,12 +109,18 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
 
 
 def salted_left_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], hot: DataFrame, match_nulls: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    hot: DataFrame,
+    match_nulls: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Shuffle join in which the rows of each of the :func:`hot_keys` are spread over many tasks.
 
     Only the hot entries of ``table`` are copied. The salt is a hash of the row's own ``id``, or of
     the whole row if it has none, so a retried task sends every row to the same place again.
+    Spark chooses the number of ``tasks`` unless it is given.
     """
 
     def with_salts(side: DataFrame) -> DataFrame:
@@ -103,8 +132,10 @@ def salted_left_join(
     salts = F.coalesce(_SALTS, F.lit(1))
     spread = with_salts(rows).withColumn(_SALT, F.pmod(row_hash, salts)).drop(_SALTS)
     copies = with_salts(table).withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    joined = left_join(spread, copies.drop(_SALTS).hint("merge"), [*on, _SALT], match_nulls)
-    return joined.drop(_SALT)
+    copies, keys = copies.drop(_SALTS), [*on, _SALT]
+    if tasks:
+        return _left_join_in_tasks(spread, copies, keys, match_nulls, tasks).drop(_SALT)
+    return left_join(spread, copies.hint("merge"), keys, match_nulls).drop(_SALT)
 
 
 def rows_matching(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from clickforge.functions.sql import quoted
 from clickforge.operators import joins
 from clickforge.operators.rows import not_null, union_by_name
-from clickforge.runtime import checkpointed, map_concurrently
+from clickforge.runtime import checkpointed, map_concurrently, tasks_for
 
 # Beyond this many values, a chain of joins spends its time copying the fields it has so far.
 _MOST_LOOSE_VALUES = 64
@@ -120,12 +120,14 @@ def attach(
 
     joined = rows
     measured = map_concurrently(rows.sparkSession, measure, lookups)
+    is_shuffled = any(step.hot is not None for step in measured)
+    tasks = tasks_for(rows.sparkSession, rows.count()) if is_shuffled else None
     for step in sorted(measured, key=lambda step: (step.hot is None, len(step.lookup.values))):
         table, on, match_nulls = step.lookup.table, step.lookup.on, step.lookup.match_nulls
         if step.hot is None:
             joined = joins.left_join(joined, F.broadcast(table), on, match_nulls)
         else:
-            joined = joins.salted_left_join(joined, table, on, step.hot, match_nulls)
+            joined = joins.salted_left_join(joined, table, on, step.hot, match_nulls, tasks)
     sql_of = dict(values)
     appended = (f"{sql_of[name]} AS {quoted(name)}" for name in order or sql_of)
     return joined.selectExpr(*map(quoted, rows.columns), *appended)

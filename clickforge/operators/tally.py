@@ -16,7 +16,7 @@ from clickforge.functions.sql import quoted, text_literal
 from clickforge.operators.joins import broadcast_if_small, left_join, rows_matching
 from clickforge.operators.lookups import Lookup, attach
 from clickforge.operators.rows import distinct_keys, not_null, union_by_name
-from clickforge.runtime import checkpointed, map_concurrently
+from clickforge.runtime import checkpointed, map_concurrently, partitioned, tasks_for
 
 KEY_NAME = "key_name"
 KEY_VALUE = "key_value"
@@ -65,8 +65,11 @@ def key_lookups(
         cells = _cells(rows, cube, sums, per)
         if not _is_plain(cube):
             cells = checkpointed(cells)
-        totals = extend(_roll_up(cells, cube, list(sums), per))
-        return _cube_lookup(cells.drop(*sums), cube, totals, features, per)
+        totals = _roll_up(cells, cube, list(sums), per)
+        if per and _is_plain(cube) and (tasks := tasks_for(rows.sparkSession, rows.count())):
+            # Such a tally grows with the rows, and its features are windows within a key value.
+            totals = partitioned(totals, tasks, KEY_VALUE)
+        return _cube_lookup(cells.drop(*sums), cube, extend(totals), features, per)
 
     return map_concurrently(rows.sparkSession, lookup_of, cubes(keys))
 

@@ -152,3 +152,21 @@ def test_share_tasks_grow_with_the_rows(spark, small_tasks):
         ratios = shares.shares(rows, "user", ["item"])
         assert ratios.rdd.getNumPartitions() == tasks
         assert ratios.groupBy("ratio").count().collect() == [(0.5, size // 2)]
+
+
+@pytest.mark.parametrize("match_nulls", [False, True])
+def test_join_tasks_grow_with_the_rows(skewed, as_if_large, small_tasks, match_nulls):
+    counts = skewed.groupBy(F.col("key").cast("int").alias("key")).count()
+    joined = attach(skewed, [Lookup(counts, ["key"], match_nulls)])
+    assert joined.rdd.getNumPartitions() == 20
+    assert largest_share(joined, "count") < 0.3
+    assert_same_rows(joined, joins.left_join(skewed, counts, ["key"], match_nulls))
+
+
+def test_fold_tasks_grow_with_the_rows(skewed, small_tasks):
+    rows = skewed.withColumn("label", (F.col("key") > 0).cast("int"))
+    folded = with_folds(rows, "label", 5, {"a": 1, "b": 2})
+    place = "row_number() OVER (PARTITION BY label ORDER BY md5('{}:' || id)) - 1"
+    fold = f"if(label IS NULL, NULL, ({place}) % 5) AS {{}}"
+    assert folded.rdd.getNumPartitions() == 20
+    assert_same_rows(folded, rows.selectExpr("*", fold.format(1, "a"), fold.format(2, "b")))
