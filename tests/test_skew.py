@@ -170,3 +170,12 @@ def test_fold_tasks_grow_with_the_rows(skewed, small_tasks):
     fold = f"if(label IS NULL, NULL, ({place}) % 5) AS {{}}"
     assert folded.rdd.getNumPartitions() == 20
     assert_same_rows(folded, rows.selectExpr("*", fold.format(1, "a"), fold.format(2, "b")))
+
+
+def test_a_sieve_loses_no_match_and_spares_most_other_rows(spark):
+    rows = spark.range(SIZE).selectExpr("id", "nullif(id, 0) AS key")
+    wanted = rows.where("id % 10 = 0").selectExpr("int(key) AS key")
+    candidates, others = joins.sieved(rows, wanted, ["key"])
+    assert others.where("id % 10 = 0").isEmpty()
+    assert candidates.count() < 0.15 * SIZE
+    assert_same_rows(candidates.union(others), rows)
