@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickforge.functions.sql import quoted
-from clickforge.models.matrix import FEATURES, PROBABILITY, TRAINING_PARTITIONS
+from clickforge.models.matrix import COPIES, FEATURES, PROBABILITY, TRAINING_PARTITIONS
 from clickforge.models.store import ModelStore
 from clickforge.runtime import checkpointed
 
@@ -84,7 +84,8 @@ class IndicatorRegression:
 
         Equal rows are merged into one weighted row, so iterations stay quick as the log grows.
         """
-        patterns = checkpointed(rows.groupBy(INDICATORS, self.label).count())
+        copies = F.sum(COPIES) if COPIES in rows.columns else F.count("*")
+        patterns = checkpointed(rows.groupBy(INDICATORS, self.label).agg(copies.alias("count")))
         size = patterns.agg(F.sum("count")).collect()[0][0]
         if not size:
             raise ValueError("There are no labelled rows to fit on.")
