@@ -96,6 +96,22 @@ def test_the_curve_is_the_auc_of_each_shorter_model(model, matrix, monkeypatch,
     assert model.forest.auc_curve(held_out.where("label = 0"), "label", 2) == [None, None]
 
 
+def test_the_curve_counts_equal_margins_across_batches(spark, model, matrix, monkeypatch):
+    def tallied(rows, *arguments):
+        shipped.append(map_in_arrow(rows, *arguments))
+        return shipped[-1]
+
+    expected = model.forest.auc_curve(matrix, "label", 4)
+    shipped, map_in_arrow = [], type(matrix).mapInArrow
+    monkeypatch.setattr(type(matrix), "mapInArrow", tallied)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+    try:
+        assert model.forest.auc_curve(matrix, "label", 4) == expected
+        assert shipped[0].count() <= 4 * 2 * matrix.rdd.getNumPartitions()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_boosting_stops_long_before_a_generous_limit(matrix):
     learner = BoostedTrees("label", replace(SETTINGS, rounds=10_000, patience=1))
     best = learner.fit(*fold_slice(matrix, 0))
